@@ -53,7 +53,13 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
     ``line_error``: NULL for a usable envelope, else the first failing test
     ('unparseable', 'no_source', 'bad_op', 'no_image').
     """
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    # Raw control characters inside strings (a tab typed into an id) are read as
+    # themselves, as lenient JSON readers do; anything else malformed is corrupt.
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+        "allowUnquotedControlChars": "true",
+    }
     parsed = feed.select(
         "feed_offset",
         F.col("value"),
