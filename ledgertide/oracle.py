@@ -208,7 +208,7 @@ RECORD_PROJECTION_SQL = _with("", f"SELECT {TARGET}, file_no, pos, row_no FROM s
 _VO = "(SELECT id AS vo_id, order_type, company_id, brand_id FROM virtual_order WHERE order_type <> 2)"
 _PO = "(SELECT DISTINCT id AS po_id FROM pay_order WHERE pay_cate = 200100)"
 _OWNERS = """owners AS (
-  SELECT company_id, arg_min(brand_owner_id, id) AS brand_owner_id FROM brand_partner
+  SELECT company_id, arg_min_null(brand_owner_id, id) AS brand_owner_id FROM brand_partner
   WHERE company_id IS NOT NULL GROUP BY company_id
 )"""
 
