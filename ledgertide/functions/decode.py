@@ -19,7 +19,11 @@ EPOCH_MILLIS_TEXT = r"^-?[0-9]{1,15}$"
 # A zone-less date-time written as yyyy-MM-dd HH:mm:ss.
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+
+
+def epoch_ntz() -> Column:
+    """The zone-less epoch, 1970-01-01 00:00:00."""
+    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
 
 
 def int_from_text(text: Column) -> Column:
@@ -37,7 +41,7 @@ def epoch_millis_to_timestamp(millis: Column) -> Column:
 
     Adding to a TIMESTAMP_NTZ literal never consults the session time zone.
     """
-    return F.timestamp_add("MILLISECOND", millis, EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", millis, epoch_ntz())
 
 
 def timestamp_from_text(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgertide.functions.decode import EPOCH_NTZ
+from ledgertide.functions.decode import epoch_ntz
 
 
 def truncate_to_second(ts: Column) -> Column:
@@ -14,7 +14,7 @@ def truncate_to_second(ts: Column) -> Column:
     ``date_trunc`` returns a zoned timestamp and would move times in daylight-saving
     gaps, so the fraction is removed by zone-free arithmetic instead.
     """
-    micros = F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts)
+    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
     return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(1_000_000)), ts)
 
 
