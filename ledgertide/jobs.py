@@ -101,7 +101,6 @@ def _sync(spark, base_dir, job: str, make_flow, tables: list[str]) -> DataFrame:
     decoded = _decoded_for(spark, base_dir, tables)
     try:
         target = KeyedTarget(spark, f"{folder}/target")
-        target.initialize(spark.createDataFrame([], PROFIT_RECORD))
         run_flow(spark, make_flow(decoded), target, f"{folder}/rejects", 1)
     finally:
         decoded.unpersist()

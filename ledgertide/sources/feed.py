@@ -134,6 +134,19 @@ def op_filter(decoded: DataFrame, ops: list[str] | None = None) -> DataFrame:
     return decoded.filter(F.col("op").isin(*(ops or UPSERT_OPS)))
 
 
+def spread_for_parse(feed: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Give the JSON parse at least ``min_tasks`` tasks (default: the cluster's cores).
+
+    Parsing is the costliest step of every job. A large feed already arrives in many
+    splits and is left alone; a small one stored in few row groups would otherwise be
+    parsed by one task, so its raw lines are dealt round-robin first.
+    """
+    want = min_tasks or feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() >= want:
+        return feed
+    return feed.repartition(want)
+
+
 def read_feed(spark, path: str) -> DataFrame:
     """Batch read of a feed table stored as Parquet (``feed_offset``, ``value``)."""
-    return spark.read.parquet(path).select("feed_offset", "value")
+    return spread_for_parse(spark.read.parquet(path).select("feed_offset", "value"))

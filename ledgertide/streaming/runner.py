@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.operators.sinks import KeyedTarget
 from ledgertide.plans.settlement import FlowResult
-from ledgertide.sources.feed import decode_feed
+from ledgertide.sources.feed import decode_feed, spread_for_parse
 
 FEED_SCHEMA = T.StructType([
     T.StructField("feed_offset", T.LongType()),
@@ -50,7 +50,7 @@ def apply_batch(batch: DataFrame, batch_id: int, flow: Callable[[DataFrame], Flo
 
     The decoded batch is persisted so that rows and rejects parse each line once.
     """
-    decoded = decode_feed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_feed(spread_for_parse(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = flow(decoded)
         result.rejects.write.mode("overwrite").parquet(f"{rejects_path.rstrip('/')}/batch={batch_id}")
