@@ -31,7 +31,8 @@ from ledgertide.schemas import (
 from ledgertide.session import run_dir, ship_package
 from ledgertide.sources import catalog as cat
 from ledgertide.sources.changelog import (
-    changelog, current_rows, latest_per_key, readable_changes, snapshot_then_tail, value_rejects,
+    changelog, current_rows, late_changes, latest_per_key, readable_changes, readable_keys,
+    snapshot_then_tail, value_rejects,
 )
 from ledgertide.sources.dimensions import read_parquet_table
 from ledgertide.sources.feed import (
@@ -276,26 +277,9 @@ def acct_profit_current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes first delivered after a newer change of the same row was."""
-    from pyspark.sql import Window
-
-    decoded = decoded_feed(spark, base_dir)
-    parts = []
-    for table in CAPTURE_LIST:
-        firsts = (
-            readable_changes(decoded, table)
-            .groupBy("id", *POSITION).agg(F.min("feed_offset").alias("first_offset"))
-            .withColumn("source_table", F.lit(table.split(".")[1]))
-        )
-        parts.append(firsts)
-    firsts = parts[0].unionByName(parts[1])
-    newer = (Window.partitionBy("source_table", "id")
-             .orderBy(*[F.col(c).desc() for c in POSITION])
-             .rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        firsts.withColumn("_newer_first", F.min("first_offset").over(newer))
-        .filter(F.col("first_offset") > F.col("_newer_first"))
-        .select("source_table", "id", *POSITION, "first_offset")
-    )
+    keys = readable_keys(decoded_feed(spark, base_dir), CAPTURE_LIST)
+    firsts = keys.groupBy("source_table", "id", *POSITION).agg(F.min("feed_offset").alias("first_offset"))
+    return late_changes(firsts, ["source_table", "id"])
 
 
 # ----------------------------------------------------------------------------- filters

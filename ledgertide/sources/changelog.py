@@ -48,6 +48,22 @@ def readable_changes(decoded: DataFrame, table: str, schema: T.StructType | None
     return typed_changes(decoded, table, schema).filter(F.col("bad_fields") == 0).drop("bad_fields")
 
 
+def readable_keys(decoded: DataFrame, tables: list[str]) -> DataFrame:
+    """Key, position and delivery of the readable changes of several tables, in one pass.
+
+    Columns: ``source_table`` (bare name), ``id``, the position and ``feed_offset``.
+    Each line is tested only against its own table's declared schema.
+    """
+    lines = capture_filter(decoded, tables).filter(F.col("line_error").isNull())
+    img = image(lines)
+    qualified = F.concat_ws(".", F.col("source_db"), F.col("source_table"))
+    readable = None
+    for table in tables:
+        test = unreadable_count(img, CAPTURED[table]) == 0
+        readable = F.when(qualified == table, test) if readable is None else readable.when(qualified == table, test)
+    return lines.filter(readable).select("source_table", img["id"].alias("id"), *POSITION, "feed_offset")
+
+
 def value_rejects(decoded: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Lines of ``table`` with a declared field present but unreadable: ``feed_offset``, reason."""
     return (
@@ -106,13 +122,43 @@ def current_rows(decoded: DataFrame, table: str, schema: T.StructType | None = N
 def snapshot_then_tail(changes: DataFrame) -> DataFrame:
     """Replay order of a changelog: snapshot reads first, then later changes by position.
 
-    ``step`` is the 1-based rank of a change among the changes of its id. The window is
-    per id, so each id's changes are ranked in one task; ids are spread by hashing.
+    ``step`` is the 1-based rank of a change among the changes of its id. Ranking a
+    whole id in one window would put a very hot id into one task, so changes are
+    ranked within (id, binlog file) - a group bounded by the size of one binlog file -
+    and each file's offset is the running count of the id's changes in earlier files,
+    taken over a one-row-per-(id, file) summary.
     """
-    w = Window.partitionBy("id").orderBy(*[F.col(c) for c in POSITION])
-    return changes.select(
+    per_file = changes.groupBy("id", "file_no").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("id").orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select(
+        "id", "file_no", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    in_file = Window.partitionBy("id", "file_no").orderBy("pos", "row_no")
+    ranked = changes.select("id", "file_no", "_op", F.row_number().over(in_file).alias("_rank"))
+    return ranked.join(offsets, ["id", "file_no"]).select(
         "id",
-        F.row_number().over(w).cast("int").alias("step"),
+        (F.col("_offset") + F.col("_rank")).cast("int").alias("step"),
         "_op",
         F.when(F.col("_op") == "r", "snapshot").otherwise("tail").alias("phase"),
     )
+
+
+def late_changes(firsts: DataFrame, key: list[str]) -> DataFrame:
+    """Changes first delivered after a change of the same key with a greater position.
+
+    ``firsts`` holds one row per change: ``key`` columns, the position and
+    ``first_offset`` (its earliest delivery). A change is late when some newer change
+    of its key arrived earlier. The minimum first delivery of newer changes is taken
+    within the change's binlog file by a window over (key, file) - bounded by a file's
+    size - and across later files from a one-row-per-(key, file) summary.
+    """
+    newer_in_file = (Window.partitionBy(*key, "file_no")
+                     .orderBy(F.col("pos").desc(), F.col("row_no").desc())
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    per_file = firsts.groupBy(*key, "file_no").agg(F.min("first_offset").alias("_file_min"))
+    later_files = Window.partitionBy(*key).orderBy(F.col("file_no").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = per_file.select(*key, "file_no", F.min("_file_min").over(later_files).alias("_later_min"))
+    with_in_file = firsts.withColumn("_in_file_min", F.min("first_offset").over(newer_in_file))
+    joined = with_in_file.join(carry, [*key, "file_no"])
+    newest_earlier = F.least(F.col("_in_file_min"), F.col("_later_min"))
+    return joined.filter(F.col("first_offset") > newest_earlier).select(*firsts.columns)
