@@ -22,7 +22,7 @@ from ledgertide.operators import filters, lookups
 from ledgertide.operators.enrich import code_mapping, remark_choice
 from ledgertide.operators.sinks import BASE_FLOW, KeyedTarget
 from ledgertide.operators.user import JsonLinesFileWriter, custom_filter, custom_flat_map, write_with
-from ledgertide.plans import account, settlement
+from ledgertide.plans import account, reports, settlement
 from ledgertide.plans.settlement import FlowResult
 from ledgertide.schemas import (
     ACCT_PROFIT, ACCT_TABLE, BRAND_PARTNER, PAY_ORDER, POSITION, PROFIT_RECORD, SETTLE_PROFIT,
@@ -564,6 +564,45 @@ def account_replace_vs_mirror_diff(spark: SparkSession, base_dir: str) -> DataFr
                  ("replace_biz_type", "mirror_biz_type"))
 
 
+# ----------------------------------------------------------------------------- reports
+
+def change_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes and deliveries of the captured tables per op and event hour."""
+    return reports.change_volume(decoded_feed(spark, base_dir), CAPTURE_LIST)
+
+
+def rejects_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined lines of the four sync jobs per table and reason, written as a table.
+
+    The four flows share one decode of the feed, kept for the duration of the write.
+    """
+    decoded = _decoded_for(spark, base_dir, CAPTURE_LIST)
+    vo, po, bp = dimensions(spark, base_dir)
+    path = f"{run_dir(spark, 'rejects_summary')}/summary"
+    try:
+        reports.rejects_summary({
+            "settlement_replace": settlement.settlement_replace(decoded).rejects,
+            "settlement_mirror": settlement.settlement_mirror(decoded).rejects,
+            "account_replace": account.account_replace(decoded, vo, po, bp).rejects,
+            "account_mirror": account.account_mirror(decoded, vo, po, bp).rejects,
+        }).write.parquet(path)
+    finally:
+        decoded.unpersist()
+    return spark.read.parquet(path)
+
+
+def target_change_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What both mirror flows would insert, update or delete in the existing target."""
+    folder = run_dir(spark, "target_change_preview")
+    target = _prior_target(spark, base_dir, folder, flows=["settle", "acct"])
+    decoded = decoded_feed(spark, base_dir)
+    vo, po, bp = dimensions(spark, base_dir)
+    target.write_batch(settlement.settlement_mirror_changes(decoded), 1, "settle")
+    target.write_batch(account.account_mirror_changes(decoded, vo, po, bp), 1, "acct")
+    prior = read_parquet_table(spark, base_dir, "profit_record_prior", PROFIT_RECORD)
+    return reports.change_preview(prior, target.current())
+
+
 # ----------------------------------------------------------------------------- dimensions and catalog
 
 def jdbc_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,6 +78,8 @@ env0 AS (
     CASE WHEN regexp_full_match(j->>'$.source.pos', '{INT_RE}') THEN try_cast(j->>'$.source.pos' AS BIGINT) END AS pos,
     CASE WHEN regexp_full_match(j->>'$.source.row', '{INT_RE}') THEN try_cast(j->>'$.source.row' AS INTEGER) END AS row_no,
     CASE WHEN regexp_full_match(j->>'$.ts_ms', '{INT_RE}') THEN try_cast(j->>'$.ts_ms' AS BIGINT) END AS ts_ms,
+    CASE WHEN regexp_full_match(j->>'$.source.ts_ms', '{INT_RE}')
+         THEN try_cast(j->>'$.source.ts_ms' AS BIGINT) END AS event_ms,
     coalesce(j->>'$.source.snapshot' = 'true', false) AS snapshot
   FROM objs
 ),
@@ -418,6 +420,26 @@ ACCOUNT_REPLACE_VS_MIRROR_DIFF_SQL = _with(
 FROM acct_replace r FULL OUTER JOIN acct_mirror m ON r.id = m.id
 WHERE r.id IS NULL OR m.id IS NULL OR r.biz_type IS DISTINCT FROM m.biz_type""")
 
+CHANGE_VOLUME_SQL = _with("", """SELECT source_table, op,
+  make_timestamp((event_ms - ((event_ms % 3600000) + 3600000) % 3600000) * 1000) AS event_hour,
+  count(DISTINCT (row_id, file_no, pos, row_no)) AS changes, count(*) AS lines
+FROM env
+WHERE line_error IS NULL AND source_db || '.' || source_table IN ('shop.settle_profit', 'ledger.acct_profit')
+GROUP BY ALL""")
+
+_CHANGED = " OR ".join(f"p.{c} IS DISTINCT FROM n.{c}" for c in PROFIT_RECORD.fieldNames() if c != "id")
+
+TARGET_CHANGE_PREVIEW_SQL = _with(SETTLEMENT_MIRROR_CTE + "," + _OWNERS + "," + _account_mirror_cte(False) + f""",
+new_target AS (
+  SELECT {TARGET} FROM settle_mirror
+  UNION ALL SELECT {TARGET} FROM acct_mirror WHERE id NOT IN (SELECT id FROM settle_mirror)
+  UNION ALL SELECT {TARGET} FROM profit_record_prior
+  WHERE id NOT IN (SELECT id FROM settle WHERE id IS NOT NULL) AND id NOT IN (SELECT id FROM acct WHERE id IS NOT NULL)
+)""", f"""SELECT coalesce(p.id, n.id) AS id,
+  CASE WHEN p.id IS NULL THEN 'inserted' WHEN n.id IS NULL THEN 'deleted' ELSE 'updated' END AS status
+FROM profit_record_prior p FULL OUTER JOIN new_target n ON p.id = n.id
+WHERE p.id IS NULL OR n.id IS NULL OR {_CHANGED}""")
+
 JDBC_TABLE_SCAN_SQL = "SELECT id, order_type, company_id, brand_id, add_time FROM virtual_order"
 JDBC_QUERY_SCAN_SQL = "SELECT id, order_type, company_id, brand_id FROM virtual_order WHERE order_type <> 2"
 TABLE_DISCOVERY_SQL = """SELECT table_schema, table_name FROM source_catalog
@@ -479,6 +501,8 @@ def oracle_queries() -> dict[str, str]:
         "custom_sink": SETTLEMENT_REPLACE_SQL,
         "replace_vs_mirror_diff": REPLACE_VS_MIRROR_DIFF_SQL,
         "account_replace_vs_mirror_diff": ACCOUNT_REPLACE_VS_MIRROR_DIFF_SQL,
+        "change_volume": CHANGE_VOLUME_SQL,
+        "target_change_preview": TARGET_CHANGE_PREVIEW_SQL,
         "jdbc_table_scan": JDBC_TABLE_SCAN_SQL,
         "jdbc_query_scan": JDBC_QUERY_SCAN_SQL,
         "table_discovery": TABLE_DISCOVERY_SQL,

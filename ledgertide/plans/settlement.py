@@ -45,18 +45,20 @@ def line_rejects(decoded: DataFrame, table: str) -> DataFrame:
     Unparseable lines and lines without a source belong to no table and are always
     listed; bad ops, missing images and unreadable values only for ``table``.
     """
-    no_table = decoded.filter(F.col("line_error").isin("unparseable", "no_source"))
-    own = capture_filter(decoded, [table]).filter(F.col("line_error").isin("bad_op", "no_image"))
-    lines = no_table.unionByName(own).select(
-        "feed_offset", F.col("line_error").alias("reason"),
-        F.lit(None).cast("string").alias("source_table"), F.col("row_id").alias("id"), *POSITION,
+    no_table = decoded.filter(F.col("line_error").isin("unparseable", "no_source")).select(
+        "feed_offset", F.col("line_error").alias("reason"), F.lit(None).cast("string").alias("source_table"),
+        F.col("row_id").alias("id"), *POSITION,
+    )
+    own = capture_filter(decoded, [table]).filter(F.col("line_error").isin("bad_op", "no_image")).select(
+        "feed_offset", F.col("line_error").alias("reason"), F.lit(table).alias("source_table"),
+        F.col("row_id").alias("id"), *POSITION,
     )
     bad_values = value_rejects(decoded, table).select(
-        "feed_offset", "reason", F.lit(None).cast("string").alias("source_table"),
+        "feed_offset", "reason", F.lit(table).alias("source_table"),
         F.lit(None).cast("string").alias("id"),
         *[F.lit(None).cast(t).alias(c) for c, t in zip(POSITION, ["int", "bigint", "int"])],
     )
-    return lines.unionByName(bad_values).withColumn("source_table", F.lit(table))
+    return no_table.unionByName(own).unionByName(bad_values)
 
 
 def _change_rejects(changes: DataFrame, reason, table: str) -> DataFrame:

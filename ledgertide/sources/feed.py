@@ -49,7 +49,8 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
     """Parse every feed line once and flatten its envelope.
 
     Returns one row per line with ``feed_offset``, the envelope columns of
-    :data:`ENVELOPE_COLUMNS`, the text-leaf ``before`` and ``after`` images and
+    :data:`ENVELOPE_COLUMNS`, ``event_ms`` (the change's event time in the source), the
+    text-leaf ``before`` and ``after`` images and
     ``line_error``: NULL for a usable envelope, else the first failing test
     ('unparseable', 'no_source', 'bad_op', 'no_image').
     """
@@ -93,6 +94,7 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
         bigint_from_text(src["pos"]).alias("pos"),
         int_from_text(src["row"]).alias("row_no"),
         bigint_from_text(e["ts_ms"]).alias("ts_ms"),
+        bigint_from_text(src["ts_ms"]).alias("event_ms"),
         F.coalesce(src["snapshot"] == "true", F.lit(False)).alias("snapshot"),
         has_before.alias("has_before"),
         has_after.alias("has_after"),

@@ -62,6 +62,8 @@ JOBS = {
     "custom_sink": jobs.custom_sink,
     "replace_vs_mirror_diff": jobs.replace_vs_mirror_diff,
     "account_replace_vs_mirror_diff": jobs.account_replace_vs_mirror_diff,
+    "change_volume": jobs.change_volume,
+    "target_change_preview": jobs.target_change_preview,
     "jdbc_table_scan": jobs.jdbc_table_scan,
     "jdbc_query_scan": jobs.jdbc_query_scan,
     "table_discovery": jobs.table_discovery,
