@@ -1,15 +1,16 @@
 """Dimension lookups of the account flow, written as equi-joins.
 
-None of these forces a join strategy. Adaptive execution measures each filtered
-dimension at run time and broadcasts it only when it is below the broadcast threshold;
-larger ones are sort-merge joined, with skewed keys (a hot company, NULL order numbers)
-split by the skew-join rule.
+Each dimension is filtered and pruned to the few columns a lookup needs, then measured
+(:func:`sized`): it is broadcast only when its measured size is below a limit, so the
+change side is never shuffled for it; above the limit a sort-merge join is used, and
+adaptive execution splits skewed keys (a hot company, blank or NULL order numbers).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgertide.codes import ACCOUNT, AccountCodes
 from ledgertide.functions.text import is_not_blank
@@ -17,6 +18,36 @@ from ledgertide.operators.filters import joinable_virtual_orders, physical_pay_o
 
 VO_COLUMNS = ["order_type", "company_id", "brand_id"]
 
+# Largest measured dimension side that is broadcast to every task.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Per-row cost of a broadcast hash relation beyond the values themselves.
+ROW_OVERHEAD_BYTES = 48
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes ``df`` takes as a broadcast relation: its values plus a per-row overhead.
+
+    Runs one aggregate over the (already filtered and pruned) side and returns a
+    single number to the driver.
+    """
+    per_row = F.lit(ROW_OVERHEAD_BYTES)
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            per_row = per_row + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        else:
+            per_row = per_row + F.lit(8)
+    total = df.agg(F.sum(per_row.cast("long"))).first()[0]
+    return int(total or 0)
+
+
+def sized(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """``df`` hinted for broadcast when its measured size is within ``limit``, else for a
+    sort-merge join, so the join strategy never rests on an estimate."""
+    limit = BROADCAST_LIMIT_BYTES if limit is None else limit
+    if measured_bytes(df) <= limit:
+        return F.broadcast(df)
+    return df.hint("merge")
+
 
 def virtual_order_side(virtual_order: DataFrame, codes: AccountCodes = ACCOUNT) -> DataFrame:
     """Joinable virtual orders as ``_vo_id`` plus ``vo_order_type``, ``vo_company_id``, ``vo_brand_id``."""
@@ -36,13 +67,13 @@ def join_virtual_order(changes: DataFrame, virtual_order: DataFrame, how: str =
 
     ``how='inner'`` keeps matches only; ``how='left'`` keeps misses with NULL order columns.
     """
-    vo = virtual_order_side(virtual_order, codes)
+    vo = sized(virtual_order_side(virtual_order, codes))
     return changes.join(vo, changes["out_no"] == vo["_vo_id"], how)
 
 
 def join_pay_order(changes: DataFrame, pay_order: DataFrame, codes: AccountCodes = ACCOUNT) -> DataFrame:
     """Changes with a physical-goods pay order; takes no pay-order column, never duplicates."""
-    po = physical_pay_orders(pay_order, codes).select(F.col("id").alias("_po_id"))
+    po = sized(physical_pay_orders(pay_order, codes).select(F.col("id").alias("_po_id")))
     usable = changes.filter(is_not_blank(F.col("pay_order_no")))
     return usable.join(po, usable["pay_order_no"] == po["_po_id"], "left_semi")
 
@@ -63,7 +94,7 @@ def first_match_owner(brand_partner: DataFrame) -> DataFrame:
 def with_owner(changes: DataFrame, owners: DataFrame, company_column: str = "biz_company_id",
                alias: str = "bp_brand_owner_id") -> DataFrame:
     """Left-join the first-match owner of ``company_column``; NULL when the company has none."""
-    o = owners.select(F.col("company_id").alias("_bp_company_id"), F.col("brand_owner_id").alias(alias))
+    o = sized(owners.select(F.col("company_id").alias("_bp_company_id"), F.col("brand_owner_id").alias(alias)))
     return changes.join(o, changes[company_column] == o["_bp_company_id"], "left").drop("_bp_company_id")
 
 
@@ -75,8 +106,8 @@ def with_branch(changes: DataFrame, virtual_order: DataFrame, pay_order: DataFra
     order number is not blank and names a physical-goods payment, else NULL (dropped by
     callers). The virtual order's columns come along as ``vo_*``.
     """
-    vo = virtual_order_side(virtual_order, codes)
-    po = physical_payment_side(pay_order, codes)
+    vo = sized(virtual_order_side(virtual_order, codes))
+    po = sized(physical_payment_side(pay_order, codes))
     joined = (
         changes.join(vo, changes["out_no"] == vo["_vo_id"], "left")
         .join(po, F.col("pay_order_no") == po["_po_id"], "left")

@@ -46,3 +46,15 @@ def test_latest_per_key_combines_before_the_shuffle(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     plan = _plan(jobs.latest_per_key_job(spark, base))
     assert "partial_max_by" in plan or "max_by" in plan
+
+
+def test_broadcast_only_within_the_measured_limit(spark):
+    from ledgertide.operators.lookups import measured_bytes, sized
+
+    changes = spark.createDataFrame([("1", "a"), ("2", "b")], "k STRING, v STRING")
+    dim = spark.createDataFrame([("1", "x"), ("3", "yy")], "k STRING, w STRING")
+    assert measured_bytes(dim) == 2 * 48 + 1 + 1 + 1 + 2
+    small = _plan(changes.join(sized(dim), "k", "left"))
+    assert "BroadcastHashJoin" in small
+    big = _plan(changes.join(sized(dim, limit=10), "k", "left"))
+    assert "SortMergeJoin" in big and "BroadcastHashJoin" not in big
