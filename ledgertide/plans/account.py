@@ -34,12 +34,13 @@ from ledgertide.operators.lookups import (
 )
 from ledgertide.plans.settlement import FlowResult, _change_rejects, line_rejects
 from ledgertide.schemas import ACCT_TABLE, POSITION, PROFIT_RECORD, TARGET_COLUMNS, UPSERT_OPS
-from ledgertide.sources.changelog import latest_per_key, readable_changes
+from ledgertide.sources.changelog import latest_per_key, readable_changes, typed_changes
 
 
-def account_changes(decoded: DataFrame, ops: list[str] | None = None) -> DataFrame:
+def account_changes(decoded: DataFrame, ops: list[str] | None = None,
+                    typed: DataFrame | None = None) -> DataFrame:
     """Readable account changes, restricted to ``ops`` when given."""
-    changes = readable_changes(decoded, ACCT_TABLE)
+    changes = readable_changes(decoded, ACCT_TABLE, typed=typed)
     return changes.filter(F.col("_op").isin(*ops)) if ops else changes
 
 
@@ -77,7 +78,8 @@ def account_replace(decoded: DataFrame, virtual_order: DataFrame, pay_order: Dat
     attribution rule needs it (physical branch, or an attributed order type); NULL
     ``profit_time`` on a row to be written; with ``corrected``, NULL ``add_time`` too.
     """
-    changes = account_changes(decoded, UPSERT_OPS)
+    typed = typed_changes(decoded, ACCT_TABLE)
+    changes = account_changes(decoded, UPSERT_OPS, typed)
     state_rejects = _change_rejects(
         changes, F.when(F.col("profit_state").isNull(), F.lit("null_profit_state")), ACCT_TABLE)
     eligible = changes.filter(account_eligible(codes))
@@ -115,13 +117,13 @@ def account_replace(decoded: DataFrame, virtual_order: DataFrame, pay_order: Dat
         "feed_offset",
     )
     rows = latest_per_key(written).drop("feed_offset").withColumn("_deleted", F.lit(False))
-    all_rejects = line_rejects(decoded, ACCT_TABLE).unionByName(state_rejects).unionByName(rejects)
+    all_rejects = line_rejects(decoded, ACCT_TABLE, typed).unionByName(state_rejects).unionByName(rejects)
     return FlowResult(rows, all_rejects)
 
 
-def current_account_rows(decoded: DataFrame) -> DataFrame:
+def current_account_rows(decoded: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Per id the latest readable account change (any op), with its position."""
-    return latest_per_key(account_changes(decoded))
+    return latest_per_key(account_changes(decoded, typed=typed))
 
 
 def mirror_qualifies(codes: AccountCodes = ACCOUNT):
@@ -186,13 +188,13 @@ def mirror_branches(current: DataFrame, virtual_order: DataFrame, pay_order: Dat
 
 def account_mirror_changes(decoded: DataFrame, virtual_order: DataFrame, pay_order: DataFrame,
                            brand_partner: DataFrame, codes: AccountCodes = ACCOUNT,
-                           corrected: bool = False) -> DataFrame:
+                           corrected: bool = False, typed: DataFrame | None = None) -> DataFrame:
     """Per touched id: the mirror row (the virtual enrichment wins) or a tombstone.
 
     The current rows are already one per id, so both lookups run as left joins on the
     qualifying rows and the branch is chosen per row, without a second reduction.
     """
-    current = current_account_rows(decoded).filter(F.col("id").isNotNull())
+    current = current_account_rows(decoded, typed).filter(F.col("id").isNotNull())
     qualifies = mirror_qualifies(codes)
     gone = current.filter(~F.coalesce(qualifies, F.lit(False))).select(
         *[F.col("id") if c == "id" else F.lit(None).cast(PROFIT_RECORD[c].dataType).alias(c)
@@ -228,5 +230,6 @@ def account_mirror_changes(decoded: DataFrame, virtual_order: DataFrame, pay_ord
 def account_mirror(decoded: DataFrame, virtual_order: DataFrame, pay_order: DataFrame,
                    brand_partner: DataFrame, codes: AccountCodes = ACCOUNT,
                    corrected: bool = False) -> FlowResult:
-    rows = account_mirror_changes(decoded, virtual_order, pay_order, brand_partner, codes, corrected)
-    return FlowResult(rows, line_rejects(decoded, ACCT_TABLE))
+    typed = typed_changes(decoded, ACCT_TABLE)
+    rows = account_mirror_changes(decoded, virtual_order, pay_order, brand_partner, codes, corrected, typed)
+    return FlowResult(rows, line_rejects(decoded, ACCT_TABLE, typed))

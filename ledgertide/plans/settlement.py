@@ -23,7 +23,7 @@ from ledgertide.functions.text import blank_default
 from ledgertide.functions.time import truncate_to_second
 from ledgertide.operators.filters import settlement_api_ok, settlement_sql_ok
 from ledgertide.schemas import POSITION, SETTLE_TABLE, TARGET_COLUMNS, UPSERT_OPS
-from ledgertide.sources.changelog import latest_per_key, readable_changes, value_rejects
+from ledgertide.sources.changelog import latest_per_key, readable_changes, typed_changes, value_rejects
 from ledgertide.sources.feed import capture_filter
 
 # Fields whose NULL makes the API job fail on a qualifying change.
@@ -39,7 +39,7 @@ class FlowResult(NamedTuple):
     rejects: DataFrame
 
 
-def line_rejects(decoded: DataFrame, table: str) -> DataFrame:
+def line_rejects(decoded: DataFrame, table: str, typed: DataFrame | None = None) -> DataFrame:
     """Lines a flow capturing ``table`` cannot use, with their reason.
 
     Unparseable lines and lines without a source belong to no table and are always
@@ -53,7 +53,7 @@ def line_rejects(decoded: DataFrame, table: str) -> DataFrame:
         "feed_offset", F.col("line_error").alias("reason"), F.lit(table).alias("source_table"),
         F.col("row_id").alias("id"), *POSITION,
     )
-    bad_values = value_rejects(decoded, table).select(
+    bad_values = value_rejects(decoded, table, typed=typed).select(
         "feed_offset", "reason", F.lit(table).alias("source_table"),
         F.lit(None).cast("string").alias("id"),
         *[F.lit(None).cast(t).alias(c) for c, t in zip(POSITION, ["int", "bigint", "int"])],
@@ -74,7 +74,8 @@ def settlement_replace(decoded: DataFrame, codes: SettlementCodes = SETTLEMENT)
     type matches. A qualifying change with a NULL required field is quarantined. Times
     are cut to the second and a blank circle gets the default circle.
     """
-    changes = readable_changes(decoded, SETTLE_TABLE).filter(F.col("_op").isin(*UPSERT_OPS))
+    typed = typed_changes(decoded, SETTLE_TABLE)
+    changes = readable_changes(decoded, SETTLE_TABLE, typed=typed).filter(F.col("_op").isin(*UPSERT_OPS))
     qualifying = changes.filter(settlement_api_ok(codes))
     missing = None
     for name in REPLACE_REQUIRED:
@@ -93,16 +94,17 @@ def settlement_replace(decoded: DataFrame, codes: SettlementCodes = SETTLEMENT)
         "feed_offset",
     )
     rows = latest_per_key(written).drop("feed_offset").withColumn("_deleted", F.lit(False))
-    return FlowResult(rows, line_rejects(decoded, SETTLE_TABLE).unionByName(rejects))
+    return FlowResult(rows, line_rejects(decoded, SETTLE_TABLE, typed).unionByName(rejects))
 
 
-def settlement_mirror_changes(decoded: DataFrame, codes: SettlementCodes = SETTLEMENT) -> DataFrame:
+def settlement_mirror_changes(decoded: DataFrame, codes: SettlementCodes = SETTLEMENT,
+                              typed: DataFrame | None = None) -> DataFrame:
     """Mirror policy: per touched id its latest change, as a live row or a tombstone.
 
     Live rows are copied unchanged (times keep milliseconds, blanks stay); ids whose
     latest change is a delete or does not qualify get ``_deleted = true``.
     """
-    changes = readable_changes(decoded, SETTLE_TABLE).filter(F.col("id").isNotNull())
+    changes = readable_changes(decoded, SETTLE_TABLE, typed=typed).filter(F.col("id").isNotNull())
     latest = latest_per_key(changes.select(*TARGET_COLUMNS, "_op", *POSITION, "feed_offset"))
     live = (F.col("_op") != "d") & F.coalesce(settlement_sql_ok(codes), F.lit(False))
     return latest.select(*TARGET_COLUMNS, *POSITION, (~live).alias("_deleted"))
@@ -110,7 +112,8 @@ def settlement_mirror_changes(decoded: DataFrame, codes: SettlementCodes = SETTL
 
 def settlement_mirror(decoded: DataFrame, codes: SettlementCodes = SETTLEMENT) -> FlowResult:
     """Mirror policy rows (live and tombstones) with the flow's quarantined lines."""
-    return FlowResult(settlement_mirror_changes(decoded, codes), line_rejects(decoded, SETTLE_TABLE))
+    typed = typed_changes(decoded, SETTLE_TABLE)
+    return FlowResult(settlement_mirror_changes(decoded, codes, typed), line_rejects(decoded, SETTLE_TABLE, typed))
 
 
 def live(rows: DataFrame) -> DataFrame:

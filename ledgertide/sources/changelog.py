@@ -43,9 +43,14 @@ def typed_changes(decoded: DataFrame, table: str, schema: T.StructType | None =
     )
 
 
-def readable_changes(decoded: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """Readable changes of ``table``, redelivered copies still included."""
-    return typed_changes(decoded, table, schema).filter(F.col("bad_fields") == 0).drop("bad_fields")
+def readable_changes(decoded: DataFrame, table: str, schema: T.StructType | None = None,
+                     typed: DataFrame | None = None) -> DataFrame:
+    """Readable changes of ``table``, redelivered copies still included.
+
+    Pass ``typed`` (from :func:`typed_changes`) to reuse an already built decode.
+    """
+    typed = typed if typed is not None else typed_changes(decoded, table, schema)
+    return typed.filter(F.col("bad_fields") == 0).drop("bad_fields")
 
 
 def readable_keys(decoded: DataFrame, tables: list[str]) -> DataFrame:
@@ -64,13 +69,11 @@ def readable_keys(decoded: DataFrame, tables: list[str]) -> DataFrame:
     return lines.filter(readable).select("source_table", img["id"].alias("id"), *POSITION, "feed_offset")
 
 
-def value_rejects(decoded: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
+def value_rejects(decoded: DataFrame, table: str, schema: T.StructType | None = None,
+                  typed: DataFrame | None = None) -> DataFrame:
     """Lines of ``table`` with a declared field present but unreadable: ``feed_offset``, reason."""
-    return (
-        typed_changes(decoded, table, schema)
-        .filter(F.col("bad_fields") > 0)
-        .select("feed_offset", F.lit("bad_value").alias("reason"))
-    )
+    typed = typed if typed is not None else typed_changes(decoded, table, schema)
+    return typed.filter(F.col("bad_fields") > 0).select("feed_offset", F.lit("bad_value").alias("reason"))
 
 
 def changelog(decoded: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
