@@ -18,8 +18,6 @@ new path and never touches the path it reads.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,10 +97,10 @@ class KeyedTarget:
             .parquet(f"{self.path}/flow=*/batch=*")
         )
 
-    def current(self) -> DataFrame:
-        """The current target: one live row per key, resolved as the module describes."""
+    def _winners(self) -> DataFrame:
+        """Per key the winning stored row as ``_w``: its columns, ``_deleted``, position, flow."""
         stored = self.stored()
-        payload = F.struct(*self.columns, "_deleted")
+        payload = F.struct(*self.columns, "_deleted", *STORED_POSITION, "flow")
         order = F.struct(*[F.col(c) for c in STORED_POSITION], F.col("batch"))
         per_flow = [
             F.max_by(F.when(F.col("flow") == f, payload), F.when(F.col("flow") == f, order)).alias(f"_f{i}")
@@ -116,29 +114,29 @@ class KeyedTarget:
             touched = touched | c.isNotNull()
         live = [F.when(~c["_deleted"], c) for c in writers]
         winner = F.coalesce(*live, F.when(~touched, base))
-        return (
-            reduced.select(winner.alias("_w"))
-            .filter(F.col("_w").isNotNull() & ~F.col("_w._deleted"))
-            .select(*[F.col("_w")[c].alias(c) for c in self.columns])
-        )
+        return reduced.select(winner.alias("_w")).filter(F.col("_w").isNotNull() & ~F.col("_w._deleted"))
+
+    def current(self) -> DataFrame:
+        """The current target: one live row per key, resolved as the module describes."""
+        return self._winners().select(*[F.col("_w")[c].alias(c) for c in self.columns])
 
     def compact(self, new_path: str) -> "KeyedTarget":
-        """Rewrite the current rows as a single batch at ``new_path`` and return it.
+        """Rewrite the current rows at ``new_path`` and return the compacted target.
 
-        Tombstones and shadowed rows are dropped. ``new_path`` must not lie inside this
-        target, so the path being read is never overwritten.
+        Tombstones and shadowed rows are dropped; each surviving row keeps its flow and
+        position, so changes written later still compare by position. ``new_path`` must
+        not lie inside this target, so the path being read is never overwritten.
         """
         new_path = new_path.rstrip("/")
         if new_path == self.path or new_path.startswith(self.path + "/") or self.path.startswith(new_path + "/"):
             raise ValueError("compaction must write to a new path outside the target")
-        out = KeyedTarget(self.spark, new_path, self.schema, self.key, self.flows[:-1])
-        out.write_batch(self.current(), 0, BASE_FLOW)
-        return out
-
-
-def apply_to_target(target: KeyedTarget, rows: DataFrame, flow: str | None = None,
-                    batch_id: int | None = None) -> int:
-    """Append one batch of ``rows`` to ``target``; returns the batch id used."""
-    batch = batch_id if batch_id is not None else uuid.uuid4().int % (2**62)
-    target.write_batch(rows, batch, flow)
-    return batch
+        winners = self._winners().select(
+            *[F.col("_w")[c].alias(c) for c in self.columns],
+            *[F.col("_w")[c].alias(c) for c in STORED_POSITION],
+            F.lit(False).alias("_deleted"),
+            F.col("_w.flow").alias("flow"),
+            F.lit(0).cast("long").alias("batch"),
+        )
+        # One pass writes every flow's batch 0 in the target layout.
+        winners.write.partitionBy("flow", "batch").parquet(new_path)
+        return KeyedTarget(self.spark, new_path, self.schema, self.key, self.flows[:-1])

@@ -29,8 +29,6 @@ from ledgertide.sources.feed import capture_filter
 # Fields whose NULL makes the API job fail on a qualifying change.
 REPLACE_REQUIRED = ["from_user_type", "user_type", "amount", "state", "profit_time", "add_time"]
 
-REJECT_COLUMNS = ["feed_offset", "reason", "source_table", "id", *POSITION]
-
 
 class FlowResult(NamedTuple):
     """Rows for the target (16 columns, the position, ``_deleted``) and quarantined lines."""

@@ -17,8 +17,6 @@ from ledgertide.functions.decode import decode_struct, unreadable_count
 from ledgertide.schemas import CAPTURED, POSITION
 from ledgertide.sources.feed import capture_filter
 
-CHANGE_META = ["_op", *POSITION]
-
 
 def image(decoded: DataFrame):
     """The row image of a change: ``before`` for a delete, ``after`` otherwise."""

@@ -102,12 +102,3 @@ def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> Non
     if query.exception() is not None:
         raise query.exception()
 
-
-def lines_for(tables: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter keeping decoded lines of ``tables`` and lines that name no table."""
-    def keep(decoded: DataFrame) -> DataFrame:
-        return decoded.filter(
-            F.col("line_error").isin("unparseable", "no_source")
-            | F.concat_ws(".", F.col("source_db"), F.col("source_table")).isin(*tables)
-        )
-    return keep

@@ -58,5 +58,8 @@ def test_compaction_is_stable_and_writes_elsewhere(spark, scratch):
     c2 = c1.compact(f"{scratch}/c2")
     assert _state(t) == _state(c1) == _state(c2) == {"k2": 2, "k3": 3}
     assert c1.stored().count() == 2
+    # Positions survive compaction: a late, older change still loses.
+    c2.write_batch(_rows(spark, [("k2", 99, 1, False)]), 7)
+    assert _state(c2) == {"k2": 2, "k3": 3}
     with pytest.raises(ValueError):
         t.compact(f"{scratch}/t/inner")
