@@ -8,6 +8,8 @@ adaptive execution splits skewed keys (a hot company, blank or NULL order number
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,23 +32,44 @@ def measured_bytes(df: DataFrame) -> int:
     Runs one aggregate over the (already filtered and pruned) side and returns a
     single number to the driver.
     """
+    return measured_bytes_many([df])[0]
+
+
+def _row_bytes(df: DataFrame):
     per_row = F.lit(ROW_OVERHEAD_BYTES)
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType):
             per_row = per_row + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
         else:
             per_row = per_row + F.lit(8)
-    total = df.agg(F.sum(per_row.cast("long"))).first()[0]
-    return int(total or 0)
+    return per_row.cast("long")
+
+
+def measured_bytes_many(dfs: list[DataFrame]) -> list[int]:
+    """Broadcast sizes of several sides, measured together in one Spark job."""
+    parts = [df.agg(F.sum(_row_bytes(df)).alias("b")).select(F.lit(i).alias("i"), "b")
+             for i, df in enumerate(dfs)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    sizes = {r["i"]: int(r["b"] or 0) for r in union.collect()}
+    return [sizes[i] for i in range(len(dfs))]
+
+
+def _hint(df: DataFrame, size: int, limit: int | None) -> DataFrame:
+    limit = BROADCAST_LIMIT_BYTES if limit is None else limit
+    return F.broadcast(df) if size <= limit else df.hint("merge")
 
 
 def sized(df: DataFrame, limit: int | None = None) -> DataFrame:
     """``df`` hinted for broadcast when its measured size is within ``limit``, else for a
     sort-merge join, so the join strategy never rests on an estimate."""
-    limit = BROADCAST_LIMIT_BYTES if limit is None else limit
-    if measured_bytes(df) <= limit:
-        return F.broadcast(df)
-    return df.hint("merge")
+    return _hint(df, measured_bytes(df), limit)
+
+
+def sized_many(dfs: list[DataFrame], limit: int | None = None) -> list[DataFrame]:
+    """:func:`sized` for several sides, with one measuring job for all of them."""
+    return [_hint(df, size, limit) for df, size in zip(dfs, measured_bytes_many(dfs))]
 
 
 def virtual_order_side(virtual_order: DataFrame, codes: AccountCodes = ACCOUNT) -> DataFrame:
@@ -98,16 +121,34 @@ def with_owner(changes: DataFrame, owners: DataFrame, company_column: str = "biz
     return changes.join(o, changes[company_column] == o["_bp_company_id"], "left").drop("_bp_company_id")
 
 
-def with_branch(changes: DataFrame, virtual_order: DataFrame, pay_order: DataFrame,
-                codes: AccountCodes = ACCOUNT) -> DataFrame:
-    """Attach the enrichment branch of each change in one pass of two left joins.
+class LookupSides(NamedTuple):
+    """The pruned, filtered and measured dimension sides of the account lookups."""
 
-    ``branch`` is 'virtual' when the virtual order matches, else 'physical' when the pay
-    order number is not blank and names a physical-goods payment, else NULL (dropped by
-    callers). The virtual order's columns come along as ``vo_*``.
-    """
-    vo = sized(virtual_order_side(virtual_order, codes))
-    po = sized(physical_payment_side(pay_order, codes))
+    virtual_orders: DataFrame
+    physical_payments: DataFrame
+    owners: DataFrame
+
+
+def lookup_sides(virtual_order: DataFrame, pay_order: DataFrame, brand_partner: DataFrame,
+                 codes: AccountCodes = ACCOUNT) -> LookupSides:
+    """Prepare the three lookup sides and choose each one's join strategy in one job."""
+    owners = first_match_owner(brand_partner).select(
+        F.col("company_id").alias("_bp_company_id"), F.col("brand_owner_id").alias("bp_brand_owner_id"))
+    return LookupSides(*sized_many([
+        virtual_order_side(virtual_order, codes),
+        physical_payment_side(pay_order, codes),
+        owners,
+    ]))
+
+
+def with_owner_side(changes: DataFrame, owners: DataFrame, company_column: str = "biz_company_id") -> DataFrame:
+    """Left-join a prepared owner side (``_bp_company_id``, ``bp_brand_owner_id``)."""
+    return changes.join(owners, changes[company_column] == owners["_bp_company_id"], "left").drop("_bp_company_id")
+
+
+def with_branch_sides(changes: DataFrame, sides: LookupSides) -> DataFrame:
+    """:func:`with_branch` over prepared lookup sides."""
+    vo, po = sides.virtual_orders, sides.physical_payments
     joined = (
         changes.join(vo, changes["out_no"] == vo["_vo_id"], "left")
         .join(po, F.col("pay_order_no") == po["_po_id"], "left")
@@ -117,3 +158,15 @@ def with_branch(changes: DataFrame, virtual_order: DataFrame, pay_order: DataFra
         .when(is_not_blank(F.col("pay_order_no")) & F.col("_po_id").isNotNull(), F.lit("physical"))
     )
     return joined.withColumn("branch", branch).drop("_vo_id", "_po_id")
+
+
+def with_branch(changes: DataFrame, virtual_order: DataFrame, pay_order: DataFrame,
+                codes: AccountCodes = ACCOUNT) -> DataFrame:
+    """Attach the enrichment branch of each change in one pass of two left joins.
+
+    ``branch`` is 'virtual' when the virtual order matches, else 'physical' when the pay
+    order number is not blank and names a physical-goods payment, else NULL (dropped by
+    callers). The virtual order's columns come along as ``vo_*``.
+    """
+    vo, po = sized_many([virtual_order_side(virtual_order, codes), physical_payment_side(pay_order, codes)])
+    return with_branch_sides(changes, LookupSides(vo, po, None))

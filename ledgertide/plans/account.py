@@ -29,8 +29,11 @@ from ledgertide.operators.lookups import (
     first_match_owner,
     join_pay_order,
     join_virtual_order,
+    lookup_sides,
     with_branch,
+    with_branch_sides,
     with_owner,
+    with_owner_side,
 )
 from ledgertide.plans.settlement import FlowResult, _change_rejects, line_rejects
 from ledgertide.schemas import ACCT_TABLE, POSITION, PROFIT_RECORD, TARGET_COLUMNS, UPSERT_OPS
@@ -51,8 +54,8 @@ def attributed(changes: DataFrame, virtual_order: DataFrame, pay_order: DataFram
     Drops changes that match neither lookup. Contributor, owner and remark are taken as
     stored here; blank handling is the caller's.
     """
-    owners = first_match_owner(brand_partner)
-    enriched = with_owner(with_branch(changes, virtual_order, pay_order, codes), owners)
+    sides = lookup_sides(virtual_order, pay_order, brand_partner, codes)
+    enriched = with_owner_side(with_branch_sides(changes, sides), sides.owners)
     enriched = enriched.filter(F.col("branch").isNotNull())
     ot, ut = F.col("vo_order_type"), F.col("user_type")
     virtual = F.col("branch") == "virtual"
@@ -201,9 +204,11 @@ def account_mirror_changes(decoded: DataFrame, virtual_order: DataFrame, pay_ord
           for c in TARGET_COLUMNS],
         *POSITION, F.lit(True).alias("_deleted"),
     )
-    candidates = with_branch(current.filter(qualifies), virtual_order, pay_order, codes)
     if corrected:
-        candidates = with_owner(candidates, first_match_owner(brand_partner))
+        sides = lookup_sides(virtual_order, pay_order, brand_partner, codes)
+        candidates = with_owner_side(with_branch_sides(current.filter(qualifies), sides), sides.owners)
+    else:
+        candidates = with_branch(current.filter(qualifies), virtual_order, pay_order, codes)
     ot, ut = F.col("vo_order_type"), F.col("user_type")
     virtual = F.col("branch") == "virtual"
     if corrected:
