@@ -36,7 +36,7 @@ from ledgertide.sources.changelog import (
 )
 from ledgertide.sources.dimensions import read_parquet_table
 from ledgertide.sources.feed import (
-    capture_filter, decode_feed, envelopes, op_filter, read_feed, route_by_table,
+    capture_filter, decode_feed, envelopes, op_filter, read_feed, route_by_table, spread_for_parse,
 )
 
 CAPTURE_LIST = [SETTLE_TABLE, ACCT_TABLE]
@@ -571,6 +571,13 @@ def change_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.change_volume(decoded_feed(spark, base_dir), CAPTURE_LIST)
 
 
+def capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capture delay of the captured tables' changes per event hour."""
+    path = f"{base_dir.rstrip('/')}/change_feed.parquet"
+    feed = spread_for_parse(spark.read.parquet(path).select("feed_offset", "value", "captured_at"))
+    return reports.capture_lag(decode_feed(feed), CAPTURE_LIST)
+
+
 def rejects_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined lines of the four sync jobs per table and reason, written as a table.
 

@@ -53,20 +53,20 @@ def _bad(img: str, name: str, data_type: T.DataType) -> str:
 ENVELOPES_CTE = f"""
 raw AS (
   -- Raw tabs, line feeds and carriage returns inside strings are read as themselves.
-  SELECT feed_offset,
+  SELECT feed_offset, captured_at,
     replace(replace(replace(value, chr(9), '\\t'), chr(10), '\\n'), chr(13), '\\r') AS value
   FROM change_feed
 ),
 lines AS (
-  SELECT feed_offset, value,
+  SELECT feed_offset, captured_at, value,
          CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_obj
   FROM raw
 ),
 objs AS (
-  SELECT feed_offset, CAST(CASE WHEN is_obj THEN value END AS JSON) AS j FROM lines WHERE is_obj
+  SELECT feed_offset, captured_at, CAST(CASE WHEN is_obj THEN value END AS JSON) AS j FROM lines WHERE is_obj
 ),
 env0 AS (
-  SELECT feed_offset, j,
+  SELECT feed_offset, captured_at, j,
     j->>'$.op' AS op,
     coalesce(json_type(j, '$.source') = 'OBJECT', false) AS has_source,
     coalesce(json_type(j, '$.before') = 'OBJECT', false) AS has_before,
@@ -427,6 +427,15 @@ FROM env
 WHERE line_error IS NULL AND source_db || '.' || source_table IN ('shop.settle_profit', 'ledger.acct_profit')
 GROUP BY ALL""")
 
+CAPTURE_LAG_SQL = _with("", """SELECT source_table,
+  make_timestamp((event_ms - ((event_ms % 3600000) + 3600000) % 3600000) * 1000) AS event_hour,
+  count(*) AS lines, avg(epoch_us(captured_at) // 1000 - event_ms) AS mean_lag_ms,
+  max(epoch_us(captured_at) // 1000 - event_ms) AS max_lag_ms
+FROM env
+WHERE line_error IS NULL AND event_ms IS NOT NULL
+  AND source_db || '.' || source_table IN ('shop.settle_profit', 'ledger.acct_profit')
+GROUP BY ALL""")
+
 _CHANGED = " OR ".join(f"p.{c} IS DISTINCT FROM n.{c}" for c in PROFIT_RECORD.fieldNames() if c != "id")
 
 TARGET_CHANGE_PREVIEW_SQL = _with(SETTLEMENT_MIRROR_CTE + "," + _OWNERS + "," + _account_mirror_cte(False) + f""",
@@ -502,6 +511,7 @@ def oracle_queries() -> dict[str, str]:
         "replace_vs_mirror_diff": REPLACE_VS_MIRROR_DIFF_SQL,
         "account_replace_vs_mirror_diff": ACCOUNT_REPLACE_VS_MIRROR_DIFF_SQL,
         "change_volume": CHANGE_VOLUME_SQL,
+        "capture_lag": CAPTURE_LAG_SQL,
         "target_change_preview": TARGET_CHANGE_PREVIEW_SQL,
         "jdbc_table_scan": JDBC_TABLE_SCAN_SQL,
         "jdbc_query_scan": JDBC_QUERY_SCAN_SQL,

@@ -30,6 +30,21 @@ def change_volume(decoded: DataFrame, tables: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("changes"), F.sum("_lines").alias("lines"))
 
 
+def capture_lag(decoded: DataFrame, tables: list[str]) -> DataFrame:
+    """Delay from a change's event time in the source to its capture, per table and hour.
+
+    ``decoded`` must carry the feed's ``captured_at`` (an instant); the lag of a line is
+    its capture instant (floored to the millisecond) minus its event time. Lines, mean and maximum
+    lag per captured table and event hour, aggregated map-side first.
+    """
+    lines = capture_filter(decoded, tables).filter(
+        F.col("line_error").isNull() & F.col("event_ms").isNotNull())
+    hour = epoch_millis_to_timestamp(F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(HOUR_MS)))
+    lag = F.unix_millis(F.col("captured_at")) - F.col("event_ms")
+    return lines.groupBy("source_table", hour.alias("event_hour")).agg(
+        F.count(F.lit(1)).alias("lines"), F.avg(lag).alias("mean_lag_ms"), F.max(lag).alias("max_lag_ms"))
+
+
 def rejects_summary(rejects: dict[str, DataFrame]) -> DataFrame:
     """Quarantined lines per job, table and reason, from each job's rejects table."""
     out = None

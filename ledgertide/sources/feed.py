@@ -48,7 +48,8 @@ ENVELOPE_COLUMNS = [
 def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFrame:
     """Parse every feed line once and flatten its envelope.
 
-    Returns one row per line with ``feed_offset``, the envelope columns of
+    Other feed columns (a capture time, say) are carried along unchanged. Returns one
+    row per line with ``feed_offset``, the envelope columns of
     :data:`ENVELOPE_COLUMNS`, ``event_ms`` (the change's event time in the source), the
     text-leaf ``before`` and ``after`` images and
     ``line_error``: NULL for a usable envelope, else the first failing test
@@ -56,6 +57,7 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
     """
     # Raw control characters inside strings (a tab typed into an id) are read as
     # themselves, as lenient JSON readers do; anything else malformed is corrupt.
+    carried = [c for c in feed.columns if c not in ("feed_offset", "value")]
     options = {
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT,
@@ -63,6 +65,7 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
     }
     parsed = feed.select(
         "feed_offset",
+        *carried,
         F.col("value"),
         F.from_json("value", envelope_schema(row_fields), options).alias("e"),
     )
@@ -87,6 +90,7 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
     )
     return parsed.select(
         "feed_offset",
+        *carried,
         op.alias("op"),
         src["db"].alias("source_db"),
         src["table"].alias("source_table"),

@@ -23,8 +23,9 @@ def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
+    if isinstance(v, float):
+        # Sums of floats differ in the last bits between engines; compare to 1e-6.
+        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, bool):

@@ -63,6 +63,7 @@ JOBS = {
     "replace_vs_mirror_diff": jobs.replace_vs_mirror_diff,
     "account_replace_vs_mirror_diff": jobs.account_replace_vs_mirror_diff,
     "change_volume": jobs.change_volume,
+    "capture_lag": jobs.capture_lag,
     "target_change_preview": jobs.target_change_preview,
     "jdbc_table_scan": jobs.jdbc_table_scan,
     "jdbc_query_scan": jobs.jdbc_query_scan,
