@@ -526,7 +526,8 @@ def custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     ship_package(spark)
     write_with(rows, lambda: JsonLinesFileWriter(folder.removeprefix("file:")))
     delivered = spark.read.schema(PROFIT_RECORD).json(folder)
-    return delivered.select(*[F.col(f.name).cast(f.dataType) for f in PROFIT_RECORD.fields])
+    # A retried task delivers its rows again (at least once); copies are identical rows.
+    return delivered.select(*[F.col(f.name).cast(f.dataType) for f in PROFIT_RECORD.fields]).dropDuplicates()
 
 
 # ----------------------------------------------------------------------------- reconciliation
