@@ -30,13 +30,15 @@ from ledgertide.schemas import (
 )
 from ledgertide.session import run_dir, ship_package
 from ledgertide.sources import catalog as cat
+from ledgertide.sources import store
 from ledgertide.sources.changelog import (
     changelog, current_rows, late_changes, latest_per_key, readable_changes, readable_keys,
     snapshot_then_tail, value_rejects,
 )
 from ledgertide.sources.dimensions import read_parquet_table
 from ledgertide.sources.feed import (
-    capture_filter, decode_feed, envelopes, op_filter, read_feed, route_by_table, spread_for_parse,
+    ENVELOPE_COLUMNS, capture_filter, decode_feed, envelopes, op_filter, read_feed, route_by_table,
+    spread_for_parse,
 )
 
 CAPTURE_LIST = [SETTLE_TABLE, ACCT_TABLE]
@@ -565,6 +567,21 @@ def account_replace_vs_mirror_diff(spark: SparkSession, base_dir: str) -> DataFr
                  ("replace_biz_type", "mirror_biz_type"))
 
 
+# ----------------------------------------------------------------------------- decoded store
+
+def feed_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode the feed once into a store partitioned by source table; read it back.
+
+    Returns the stored envelope fields and each line's test result; the stored row
+    images are what the flows read instead of parsing the JSON again.
+    """
+    decoded = decoded_feed(spark, base_dir)
+    path = f"{run_dir(spark, 'feed_store')}/decoded"
+    store.store_decoded(decoded, path)
+    stored = store.read_decoded(spark, path, decoded.columns)
+    return stored.select(*ENVELOPE_COLUMNS, "line_error")
+
+
 # ----------------------------------------------------------------------------- reports
 
 def change_volume(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -137,6 +137,13 @@ ENVELOPE_SCAN_SQL = _with("", """SELECT feed_offset, op, source_db, source_table
   snapshot, has_before, has_after, row_id
 FROM env WHERE line_error IS NULL OR line_error IN ('bad_op', 'no_image')""")
 
+FEED_STORE_SQL = _with("", """SELECT feed_offset, op, source_db, source_table, file_no, pos, row_no, ts_ms,
+  snapshot, has_before, has_after, row_id, line_error
+FROM env
+UNION ALL
+SELECT feed_offset, NULL, NULL, NULL, NULL, NULL, NULL, NULL, false, false, false, NULL, 'unparseable'
+FROM lines WHERE NOT is_obj""")
+
 MALFORMED_RECORDS_SQL = _with("", """SELECT feed_offset, 'unparseable' AS reason FROM lines WHERE NOT is_obj
 UNION ALL SELECT feed_offset, line_error FROM env WHERE line_error IS NOT NULL
 UNION ALL SELECT feed_offset, 'bad_value' FROM settle_lines WHERE bad_fields > 0
@@ -460,6 +467,7 @@ def oracle_queries() -> dict[str, str]:
     return {
         "cdc_envelope_scan": ENVELOPE_SCAN_SQL,
         "malformed_records": MALFORMED_RECORDS_SQL,
+        "feed_store": FEED_STORE_SQL,
         "cdc_op_filter": OP_FILTER_SQL,
         "cdc_capture_filter": CAPTURE_FILTER_SQL,
         "route_by_table": ROUTE_BY_TABLE_SQL,

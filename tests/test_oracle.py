@@ -12,6 +12,7 @@ from compare import compare
 JOBS = {
     "cdc_envelope_scan": jobs.envelope_scan,
     "malformed_records": jobs.malformed_records,
+    "feed_store": jobs.feed_store,
     "cdc_op_filter": jobs.op_filter_job,
     "cdc_capture_filter": jobs.capture_filter_job,
     "route_by_table": jobs.route_by_table_job,
