@@ -197,7 +197,7 @@ def after_image(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settlement upsert lines replaced by their typed after row (unreadable -> NULL)."""
     decoded = decoded_feed(spark, base_dir)
     lines = op_filter(capture_filter(decoded, [SETTLE_TABLE]).filter(F.col("has_after")))
-    return lines.select("feed_offset", *decode_struct(F.col("after"), SETTLE_PROFIT))
+    return lines.select("feed_offset", *decode_struct("after", SETTLE_PROFIT))
 
 
 def json_typed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,9 +207,8 @@ def json_typed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = decoded_feed(spark, base_dir)
     lines = op_filter(capture_filter(decoded, [SETTLE_TABLE]).filter(F.col("has_after")))
     names = ["biz_type", "amount", "user_type"]
-    bad = sum((unreadable(F.col("after")[n], SETTLE_PROFIT[n].dataType).cast("int") for n in names),
-              F.lit(0))
-    return lines.select("feed_offset", *[int_from_text(F.col("after")[n]).alias(n) for n in names],
+    bad = sum((unreadable(f"after.{n}", SETTLE_PROFIT[n].dataType).cast("int") for n in names), F.lit(0))
+    return lines.select("feed_offset", *[int_from_text(f"after.{n}").alias(n) for n in names],
                         bad.cast("int").alias("bad_fields"))
 
 
@@ -224,8 +223,8 @@ def epoch_to_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return _acct_after_lines(spark, base_dir).select(
         "feed_offset",
-        timestamp_from_text(F.col("after.profit_time")).alias("profit_time"),
-        timestamp_from_text(F.col("after.add_time")).alias("add_time"),
+        timestamp_from_text("after.profit_time").alias("profit_time"),
+        timestamp_from_text("after.add_time").alias("add_time"),
     )
 
 
@@ -233,7 +232,7 @@ def timestamp_gmt_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
     """profit_time cut to the second, and as 'yyyy-MM-dd HH:mm:ss' text."""
     from ledgertide.functions.decode import timestamp_from_text
 
-    t = timestamp_from_text(F.col("after.profit_time"))
+    t = timestamp_from_text("after.profit_time")
     return _acct_after_lines(spark, base_dir).select(
         "feed_offset", truncate_to_second(t).alias("profit_time_s"), format_seconds(t).alias("profit_time_text"))
 

@@ -118,7 +118,7 @@ class KeyedTarget:
 
     def current(self) -> DataFrame:
         """The current target: one live row per key, resolved as the module describes."""
-        return self._winners().select(*[F.col("_w")[c].alias(c) for c in self.columns])
+        return self._winners().select("_w.*").select(*self.columns)
 
     def compact(self, new_path: str) -> "KeyedTarget":
         """Rewrite the current rows at ``new_path`` and return the compacted target.

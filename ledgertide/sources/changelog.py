@@ -18,9 +18,8 @@ from ledgertide.schemas import CAPTURED, POSITION
 from ledgertide.sources.feed import capture_filter
 
 
-def image(decoded: DataFrame):
-    """The row image of a change: ``before`` for a delete, ``after`` otherwise."""
-    return F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+# The row image of a change, as SQL text: ``before`` for a delete, ``after`` otherwise.
+IMAGE_SQL = "(CASE WHEN op = 'd' THEN before ELSE after END)"
 
 
 def typed_changes(decoded: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -31,13 +30,12 @@ def typed_changes(decoded: DataFrame, table: str, schema: T.StructType | None =
     """
     schema = schema or CAPTURED[table]
     lines = capture_filter(decoded, [table]).filter(F.col("line_error").isNull())
-    img = image(lines)
     return lines.select(
-        *decode_struct(img, schema),
+        *decode_struct(IMAGE_SQL, schema),
         F.col("op").alias("_op"),
         *POSITION,
         "feed_offset",
-        unreadable_count(img, schema).alias("bad_fields"),
+        unreadable_count(IMAGE_SQL, schema).alias("bad_fields"),
     )
 
 
@@ -58,13 +56,13 @@ def readable_keys(decoded: DataFrame, tables: list[str]) -> DataFrame:
     Each line is tested only against its own table's declared schema.
     """
     lines = capture_filter(decoded, tables).filter(F.col("line_error").isNull())
-    img = image(lines)
     qualified = F.concat_ws(".", F.col("source_db"), F.col("source_table"))
     readable = None
     for table in tables:
-        test = unreadable_count(img, CAPTURED[table]) == 0
+        test = unreadable_count(IMAGE_SQL, CAPTURED[table]) == 0
         readable = F.when(qualified == table, test) if readable is None else readable.when(qualified == table, test)
-    return lines.filter(readable).select("source_table", img["id"].alias("id"), *POSITION, "feed_offset")
+    return lines.filter(readable).select("source_table", F.expr(f"{IMAGE_SQL}.id").alias("id"), *POSITION,
+                                         "feed_offset")
 
 
 def value_rejects(decoded: DataFrame, table: str, schema: T.StructType | None = None,
@@ -106,11 +104,7 @@ def latest_per_key(changes: DataFrame, key: str = "id", order=None) -> DataFrame
     """
     order = order if order is not None else change_order()
     cols = [c for c in changes.columns if c != key]
-    return (
-        changes.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), order).alias("_l"))
-        .select(key, *[F.col("_l")[c].alias(c) for c in cols])
-    )
+    return changes.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_l")).select(key, "_l.*")
 
 
 def current_rows(decoded: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:

@@ -94,11 +94,11 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
         op.alias("op"),
         src["db"].alias("source_db"),
         src["table"].alias("source_table"),
-        int_from_text(F.substring_index(src["file"], ".", -1)).alias("file_no"),
-        bigint_from_text(src["pos"]).alias("pos"),
-        int_from_text(src["row"]).alias("row_no"),
-        bigint_from_text(e["ts_ms"]).alias("ts_ms"),
-        bigint_from_text(src["ts_ms"]).alias("event_ms"),
+        int_from_text("substring_index(e.source.file, '.', -1)").alias("file_no"),
+        bigint_from_text("e.source.pos").alias("pos"),
+        int_from_text("e.source.row").alias("row_no"),
+        bigint_from_text("e.ts_ms").alias("ts_ms"),
+        bigint_from_text("e.source.ts_ms").alias("event_ms"),
         F.coalesce(src["snapshot"] == "true", F.lit(False)).alias("snapshot"),
         has_before.alias("has_before"),
         has_after.alias("has_after"),

@@ -32,7 +32,7 @@ def test_int_from_json_text(spark):
     # Text forms of JSON leaves: numbers arrive as their literal text.
     values = ["9", "-12", "007", "x", "12o", "12.5", "true", "2147483648", " 9", None, "one"]
     df = spark.createDataFrame([(v,) for v in values], "v STRING")
-    rows = df.select(int_from_text(F.col("v")), unreadable(F.col("v"), T.IntegerType())).collect()
+    rows = df.select(int_from_text("v"), unreadable("v", T.IntegerType())).collect()
     assert [tuple(r) for r in rows] == [
         (9, False), (-12, False), (7, False), (None, True), (None, True), (None, True), (None, True),
         (None, True), (None, True), (None, False), (None, True),
@@ -52,7 +52,7 @@ def test_timestamps_do_not_depend_on_session_zone(spark):
     try:
         for zone in ["UTC", "America/New_York", "Asia/Shanghai", "Pacific/Chatham"]:
             spark.conf.set("spark.sql.session.timeZone", zone)
-            t = timestamp_from_text(F.col("v"))
+            t = timestamp_from_text("v")
             got = [tuple(r) for r in df.select(t, truncate_to_second(t), format_seconds(t)).collect()]
             assert got == expected, zone
     finally:
