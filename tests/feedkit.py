@@ -1,4 +1,7 @@
-"""Builders of small change feeds for tests: envelopes as JSON text, one per line."""
+"""Builders of small change feeds for tests: envelopes as JSON text, one per line.
+
+Every id, amount, company and order built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -15,6 +15,7 @@ def _reasons(spark, lines):
 def test_line_errors_take_the_first_failing_test(spark):
     good = envelope("shop", "settle_profit", "c", after=settle_row("a", 9, 1))
     obj = json.loads(good)
+    # Deliberately broken lines, made up for the test.
     lines = [
         "{bad", "", "null", "[1, 2]", good[:40],
         '{"schema":{"type":"struct"},"payload":null}',

@@ -30,6 +30,7 @@ def _settle_lines():
         lines.append(envelope("shop", "settle_profit", "d", before=settle_row(f"s{k}", 9, 100 + k), **seq.next()))
     # Late delivery: the first change of s1 arrives again after everything else.
     lines.append(lines[1])
+    # A made-up broken line.
     lines.append("{bad")
     return lines
 
