@@ -279,7 +279,10 @@ def acct_profit_current(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes first delivered after a newer change of the same row was."""
     keys = readable_keys(decoded_feed(spark, base_dir), CAPTURE_LIST)
-    firsts = keys.groupBy("source_table", "id", *POSITION).agg(F.min("feed_offset").alias("first_offset"))
+    # One shuffle by (table, id, binlog file) serves the per-change minimum, the in-file
+    # window and the per-file summary; a hot id is still spread over its files.
+    firsts = (keys.repartition("source_table", "id", "file_no")
+              .groupBy("source_table", "id", *POSITION).agg(F.min("feed_offset").alias("first_offset")))
     return late_changes(firsts, ["source_table", "id"])
 
 

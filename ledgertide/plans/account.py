@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.codes import ACCOUNT, AccountCodes
-from ledgertide.functions.text import blank_default, blank_to_null, null_as_text, prefixed
+from ledgertide.functions.text import blank_default, blank_to_null, is_not_blank, null_as_text, prefixed
 from ledgertide.functions.time import truncate_to_second
 from ledgertide.operators.enrich import (
     code_mapping,
@@ -25,18 +25,9 @@ from ledgertide.operators.enrich import (
     virtual_contributor,
 )
 from ledgertide.operators.filters import account_eligible, cutoff_literal
-from ledgertide.operators.lookups import (
-    first_match_owner,
-    join_pay_order,
-    join_virtual_order,
-    lookup_sides,
-    with_branch,
-    with_branch_sides,
-    with_owner,
-    with_owner_side,
-)
+from ledgertide.operators.lookups import lookup_sides, with_branch_sides, with_owner_side
 from ledgertide.plans.settlement import FlowResult, _change_rejects, line_rejects
-from ledgertide.schemas import ACCT_TABLE, POSITION, PROFIT_RECORD, TARGET_COLUMNS, UPSERT_OPS
+from ledgertide.schemas import ACCT_TABLE, POSITION, PROFIT_RECORD, UPSERT_OPS
 from ledgertide.sources.changelog import latest_per_key, readable_changes, typed_changes
 
 
@@ -160,33 +151,42 @@ def mirror_branches(current: DataFrame, virtual_order: DataFrame, pay_order: Dat
     """Both enrichments of the qualifying current rows, concatenated with duplicates kept.
 
     One row per matching branch (``branch`` 'virtual' or 'physical'); an id matching
-    both gives two rows. Target columns plus ``branch`` and the position.
+    both gives two rows. Target columns plus ``branch`` and the position. Both lookups
+    run as left joins in one pass and the matches are exploded into rows.
     """
-    qualifying = current.filter(mirror_qualifies(codes))
-    ot, ut = F.col("vo_order_type"), F.col("user_type")
-    virtual = join_virtual_order(qualifying, virtual_order, "inner", codes).select(
-        *_mirror_columns(
-            codes, code_mapping(ot, codes),
-            virtual_contributor(ot, ut, F.col("vo_company_id"), codes),
-            virtual_brand_owner(ot, ut, F.col("vo_brand_id"), codes),
-            remark_choice(ot, F.col("title"), F.col("remark"), codes),
-        ),
-        F.lit("virtual").alias("branch"), *POSITION,
+    sides = lookup_sides(virtual_order, pay_order, brand_partner, codes)
+    vo, po = sides.virtual_orders, sides.physical_payments
+    joined = (
+        current.filter(mirror_qualifies(codes))
+        .join(vo, F.col("out_no") == vo["_vo_id"], "left")
+        .join(po, F.col("pay_order_no") == po["_po_id"], "left")
     )
-    physical_rows = join_pay_order(qualifying, pay_order, codes)
     if corrected:
-        physical_rows = with_owner(physical_rows, first_match_owner(brand_partner))
-        contributor = physical_contributor(ut, F.col("biz_company_id"), False, codes)
-        owner = physical_brand_owner(ut, F.col("biz_company_id"), F.col("bp_brand_owner_id"), False, codes)
+        joined = with_owner_side(joined, sides.owners)
+    matches = F.array_compact(F.array(
+        F.when(F.col("_vo_id").isNotNull(), F.lit("virtual")),
+        F.when(is_not_blank(F.col("pay_order_no")) & F.col("_po_id").isNotNull(), F.lit("physical")),
+    ))
+    rows = joined.withColumn("branch", F.explode(matches))
+    ot, ut = F.col("vo_order_type"), F.col("user_type")
+    virtual = F.col("branch") == "virtual"
+    if corrected:
+        p_contributor = physical_contributor(ut, F.col("biz_company_id"), False, codes)
+        p_owner = physical_brand_owner(ut, F.col("biz_company_id"), F.col("bp_brand_owner_id"), False, codes)
     else:
         # As written, the SQL job compares with NULL using '<>', which is never true.
-        contributor = F.lit(None).cast("string")
-        owner = F.lit(None).cast("string")
-    physical = physical_rows.select(
-        *_mirror_columns(codes, F.lit(codes.physical_biz_type), contributor, owner, F.col("remark")),
-        F.lit("physical").alias("branch"), *POSITION,
+        p_contributor = F.lit(None).cast("string")
+        p_owner = F.lit(None).cast("string")
+    return rows.select(
+        *_mirror_columns(
+            codes,
+            F.when(virtual, code_mapping(ot, codes)).otherwise(F.lit(codes.physical_biz_type)),
+            F.when(virtual, virtual_contributor(ot, ut, F.col("vo_company_id"), codes)).otherwise(p_contributor),
+            F.when(virtual, virtual_brand_owner(ot, ut, F.col("vo_brand_id"), codes)).otherwise(p_owner),
+            F.when(virtual, remark_choice(ot, F.col("title"), F.col("remark"), codes)).otherwise(F.col("remark")),
+        ),
+        "branch", *POSITION,
     )
-    return virtual.unionByName(physical)
 
 
 def account_mirror_changes(decoded: DataFrame, virtual_order: DataFrame, pay_order: DataFrame,
@@ -194,21 +194,17 @@ def account_mirror_changes(decoded: DataFrame, virtual_order: DataFrame, pay_ord
                            corrected: bool = False, typed: DataFrame | None = None) -> DataFrame:
     """Per touched id: the mirror row (the virtual enrichment wins) or a tombstone.
 
-    The current rows are already one per id, so both lookups run as left joins on the
-    qualifying rows and the branch is chosen per row, without a second reduction.
+    The current rows are already one per id, so both lookups run as left joins in one
+    pass over them and the branch is chosen per row; rows that no longer qualify, or
+    match neither lookup, become tombstones. One pass means the feed is read once.
     """
     current = current_account_rows(decoded, typed).filter(F.col("id").isNotNull())
-    qualifies = mirror_qualifies(codes)
-    gone = current.filter(~F.coalesce(qualifies, F.lit(False))).select(
-        *[F.col("id") if c == "id" else F.lit(None).cast(PROFIT_RECORD[c].dataType).alias(c)
-          for c in TARGET_COLUMNS],
-        *POSITION, F.lit(True).alias("_deleted"),
-    )
+    sides = lookup_sides(virtual_order, pay_order, brand_partner, codes)
+    candidates = with_branch_sides(current, sides)
     if corrected:
-        sides = lookup_sides(virtual_order, pay_order, brand_partner, codes)
-        candidates = with_owner_side(with_branch_sides(current.filter(qualifies), sides), sides.owners)
-    else:
-        candidates = with_branch(current.filter(qualifies), virtual_order, pay_order, codes)
+        candidates = with_owner_side(candidates, sides.owners)
+    branch = F.when(F.coalesce(mirror_qualifies(codes), F.lit(False)), F.col("branch"))
+    candidates = candidates.withColumn("branch", branch)
     ot, ut = F.col("vo_order_type"), F.col("user_type")
     virtual = F.col("branch") == "virtual"
     if corrected:
@@ -218,18 +214,21 @@ def account_mirror_changes(decoded: DataFrame, virtual_order: DataFrame, pay_ord
         # As written, the SQL job compares with NULL using '<>', which is never true.
         p_contributor = F.lit(None).cast("string")
         p_owner = F.lit(None).cast("string")
-    kept = candidates.select(
-        *_mirror_columns(
-            codes,
-            F.when(virtual, code_mapping(ot, codes)).otherwise(F.lit(codes.physical_biz_type)),
-            F.when(virtual, virtual_contributor(ot, ut, F.col("vo_company_id"), codes)).otherwise(p_contributor),
-            F.when(virtual, virtual_brand_owner(ot, ut, F.col("vo_brand_id"), codes)).otherwise(p_owner),
-            F.when(virtual, remark_choice(ot, F.col("title"), F.col("remark"), codes)).otherwise(F.col("remark")),
-        ),
-        *POSITION,
-        F.col("branch").isNull().alias("_deleted"),
+    live = F.col("branch").isNotNull()
+    columns = _mirror_columns(
+        codes,
+        F.when(virtual, code_mapping(ot, codes)).otherwise(F.lit(codes.physical_biz_type)),
+        F.when(virtual, virtual_contributor(ot, ut, F.col("vo_company_id"), codes)).otherwise(p_contributor),
+        F.when(virtual, virtual_brand_owner(ot, ut, F.col("vo_brand_id"), codes)).otherwise(p_owner),
+        F.when(virtual, remark_choice(ot, F.col("title"), F.col("remark"), codes)).otherwise(F.col("remark")),
+    )
+    rows = candidates.select(*columns, *POSITION, (~live).alias("_deleted"))
+    # A tombstone carries only its id and position.
+    return rows.select(
+        *[F.col(f.name) if f.name == "id" else F.when(~F.col("_deleted"), F.col(f.name)).cast(f.dataType).alias(f.name)
+          for f in PROFIT_RECORD.fields],
+        *POSITION, "_deleted",
     )
-    return kept.unionByName(gone)
 
 
 def account_mirror(decoded: DataFrame, virtual_order: DataFrame, pay_order: DataFrame,
