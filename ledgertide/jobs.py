@@ -33,7 +33,7 @@ from ledgertide.sources import catalog as cat
 from ledgertide.sources import store
 from ledgertide.sources.changelog import (
     changelog, current_rows, late_changes, latest_per_key, readable_changes, readable_keys,
-    snapshot_then_tail, value_rejects,
+    snapshot_then_tail, typed_changes, value_rejects,
 )
 from ledgertide.sources.dimensions import read_parquet_table
 from ledgertide.sources.feed import (
@@ -99,6 +99,21 @@ def _decoded_for(spark, base_dir, tables: list[str]) -> DataFrame:
     return decoded.filter(keep).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _written(spark, job: str, result: DataFrame, shared: list[DataFrame]) -> DataFrame:
+    """Write ``result`` to a new run folder and return it read back.
+
+    ``shared`` are persisted inputs that several branches of ``result`` read (so the
+    feed is parsed once); they are released once the result is written.
+    """
+    path = f"{run_dir(spark, job)}/result"
+    try:
+        result.write.parquet(path)
+    finally:
+        for df in shared:
+            df.unpersist()
+    return spark.read.parquet(path)
+
+
 def _sync(spark, base_dir, job: str, make_flow, tables: list[str]) -> DataFrame:
     folder = run_dir(spark, job)
     decoded = _decoded_for(spark, base_dir, tables)
@@ -277,13 +292,14 @@ def acct_profit_current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Changes first delivered after a newer change of the same row was."""
+    """Changes first delivered after a newer change of the same row was; written as a table."""
     keys = readable_keys(decoded_feed(spark, base_dir), CAPTURE_LIST)
     # One shuffle by (table, id, binlog file) serves the per-change minimum, the in-file
     # window and the per-file summary; a hot id is still spread over its files.
     firsts = (keys.repartition("source_table", "id", "file_no")
-              .groupBy("source_table", "id", *POSITION).agg(F.min("feed_offset").alias("first_offset")))
-    return late_changes(firsts, ["source_table", "id"])
+              .groupBy("source_table", "id", *POSITION).agg(F.min("feed_offset").alias("first_offset"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    return _written(spark, "late_change_audit", late_changes(firsts, ["source_table", "id"]), [firsts])
 
 
 # ----------------------------------------------------------------------------- filters
@@ -424,14 +440,14 @@ def blank_test(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blank_default_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settlement circle defaulted, and account remark defaulted to the title."""
-    decoded = decoded_feed(spark, base_dir)
+    decoded = _decoded_for(spark, base_dir, CAPTURE_LIST)
     settle = changelog(decoded, SETTLE_TABLE).filter(F.col("_op").isin(*UPSERT_OPS)).select(
         F.lit("settle").alias("src"), *_change_key(),
         blank_default(F.col("acct_circle"), SETTLEMENT.default_circle).alias("value"))
     acct = changelog(decoded, ACCT_TABLE).filter(F.col("_op").isin(*UPSERT_OPS)).select(
         F.lit("acct").alias("src"), *_change_key(),
         blank_default(F.col("remark"), F.col("title")).alias("value"))
-    return settle.unionByName(acct)
+    return _written(spark, "blank_default", settle.unionByName(acct), [decoded])
 
 
 def blank_to_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -552,21 +568,24 @@ def _diff(left: DataFrame, right: DataFrame, column: str, kinds: tuple[str, str,
 
 def replace_vs_mirror_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settlement ids in only one policy's target, or with different amounts."""
-    decoded = decoded_feed(spark, base_dir)
+    decoded = _decoded_for(spark, base_dir, [SETTLE_TABLE])
+    typed = typed_changes(decoded, SETTLE_TABLE)
     rep = settlement.live(settlement.settlement_replace(decoded).rows)
-    mir = settlement.live(settlement.settlement_mirror_changes(decoded))
-    return _diff(rep, mir, "amount", ("only_replace", "only_mirror", "amount_differs"),
+    mir = settlement.live(settlement.settlement_mirror_changes(decoded, typed=typed))
+    diff = _diff(rep, mir, "amount", ("only_replace", "only_mirror", "amount_differs"),
                  ("replace_amount", "mirror_amount"))
+    return _written(spark, "replace_vs_mirror_diff", diff, [decoded])
 
 
 def account_replace_vs_mirror_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account ids in only one policy's target, or with a different business type."""
-    decoded = decoded_feed(spark, base_dir)
+    decoded = _decoded_for(spark, base_dir, [ACCT_TABLE])
     vo, po, bp = dimensions(spark, base_dir)
     rep = settlement.live(account.account_replace(decoded, vo, po, bp).rows)
     mir = settlement.live(account.account_mirror_changes(decoded, vo, po, bp))
-    return _diff(rep, mir, "biz_type", ("only_replace", "only_mirror", "biz_type_differs"),
+    diff = _diff(rep, mir, "biz_type", ("only_replace", "only_mirror", "biz_type_differs"),
                  ("replace_biz_type", "mirror_biz_type"))
+    return _written(spark, "account_replace_vs_mirror_diff", diff, [decoded])
 
 
 # ----------------------------------------------------------------------------- decoded store
