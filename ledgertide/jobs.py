@@ -188,15 +188,12 @@ def route_by_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def malformed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected feed lines with the first failing test; written as a rejects table."""
-    decoded = decoded_feed(spark, base_dir)
-    lines = decoded.filter(F.col("line_error").isNotNull()).select(
+    decoded = decoded_feed(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    out = decoded.filter(F.col("line_error").isNotNull()).select(
         "feed_offset", F.col("line_error").alias("reason"))
-    out = lines
     for table in CAPTURE_LIST:
         out = out.unionByName(value_rejects(decoded, table))
-    path = f"{run_dir(spark, 'malformed_records')}/rejects"
-    out.write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(spark, "malformed_records", out, [decoded])
 
 
 def table_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,7 +268,8 @@ def changelog_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_then_tail_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settlement changes in replay order: snapshot reads first, then by position."""
-    return snapshot_then_tail(_settle_changes(spark, base_dir))
+    changes = _settle_changes(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return _written(spark, "cdc_snapshot_then_tail", snapshot_then_tail(changes), [changes])
 
 
 def latest_per_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -532,13 +530,21 @@ def sink_fan_in(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_dir(spark, "sink_fan_in")
     target = KeyedTarget(spark, f"{folder}/target", flows=["settle", "acct"])
     target.initialize(spark.createDataFrame([], PROFIT_RECORD))
-    decoded = decoded_feed(spark, base_dir)
-    vo, po, bp = dimensions(spark, base_dir)
-    target.write_batch(settlement.settlement_mirror_changes(decoded), 1, "settle")
-    target.write_batch(account.account_mirror_changes(decoded, vo, po, bp), 1, "acct")
+    _write_both_mirrors(spark, base_dir, target)
     return target.current()
 
 
+def _write_both_mirrors(spark, base_dir, target: KeyedTarget) -> None:
+    """Both mirror flows into one target, over one persisted decode of the feed."""
+    decoded = _decoded_for(spark, base_dir, CAPTURE_LIST)
+    try:
+        vo, po, bp = dimensions(spark, base_dir)
+        target.write_batch(settlement.settlement_mirror_changes(decoded), 1, "settle")
+        target.write_batch(account.account_mirror_changes(decoded, vo, po, bp), 1, "acct")
+    finally:
+        decoded.unpersist()
+
+
 def custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """settlement_replace rows delivered to a per-task user writer, read back."""
     rows = settlement.live(settlement.settlement_replace(decoded_feed(spark, base_dir)).rows)
@@ -641,10 +647,7 @@ def target_change_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """What both mirror flows would insert, update or delete in the existing target."""
     folder = run_dir(spark, "target_change_preview")
     target = _prior_target(spark, base_dir, folder, flows=["settle", "acct"])
-    decoded = decoded_feed(spark, base_dir)
-    vo, po, bp = dimensions(spark, base_dir)
-    target.write_batch(settlement.settlement_mirror_changes(decoded), 1, "settle")
-    target.write_batch(account.account_mirror_changes(decoded, vo, po, bp), 1, "acct")
+    _write_both_mirrors(spark, base_dir, target)
     prior = read_parquet_table(spark, base_dir, "profit_record_prior", PROFIT_RECORD)
     return reports.change_preview(prior, target.current())
 
