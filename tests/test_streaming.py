@@ -123,3 +123,20 @@ def test_account_streams_equal_batch(spark, scratch):
     assert _state(t.current()) == _state(settlement.live(account.account_mirror(decoded, vo, po, bp).rows))
     assert _state(t2.current()) == _state(settlement.live(account.account_replace(decoded, vo, po, bp).rows))
     assert "a1" not in {r.id for r in t.current().collect()}
+
+
+def test_default_trigger_runs_continuously(spark, scratch):
+    lines = _settle_lines()
+    files = _land(spark, lines, scratch, 2)
+    landing = f"{scratch}/landing"
+    _copy(files[:1], landing)
+    query, target = sj.settlement_mirror_stream(spark, feed_stream(spark, landing, 1), f"{scratch}/sync")
+    try:
+        query.processAllAvailable()
+        # A file landing while the stream runs is picked up by a later trigger.
+        _copy(files[1:], landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = settlement.live(settlement.settlement_mirror(decode_feed(feed(spark, lines))).rows)
+    assert _state(target.current()) == _state(expected)
