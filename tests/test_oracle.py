@@ -8,6 +8,7 @@ from ledgertide import jobs
 from ledgertide.oracle import oracle_queries
 
 from compare import compare
+from conftest import varied_dataset
 
 JOBS = {
     "cdc_envelope_scan": jobs.envelope_scan,
@@ -75,9 +76,9 @@ SQL = oracle_queries()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.001", "varied"])
 def test_job_matches_reference_sql(spark, data_root, name, dataset):
-    base = os.path.join(data_root, dataset)
+    base = os.path.join(data_root, varied_dataset(data_root) if dataset == "varied" else dataset)
     ok, message = compare(JOBS[name](spark, base), base, SQL[name])
     assert ok, message
 

@@ -5,8 +5,8 @@ from ledgertide import jobs
 from ledgertide.plans import account, settlement
 
 
-def test_rejects_summary_counts_every_flows_rejects(spark, data_root):
-    base = os.path.join(data_root, "odd")
+def test_rejects_summary_counts_every_flows_rejects(spark, varied_dir):
+    base = varied_dir
     got = {(r.job, r.source_table, r.reason): r.lines for r in jobs.rejects_summary(spark, base).collect()}
     decoded = jobs.decoded_feed(spark, base)
     vo, po, bp = jobs.dimensions(spark, base)

@@ -4,8 +4,8 @@ from ledgertide import jobs
 from ledgertide.plans import account, settlement, sql_flows
 
 
-def test_sql_mirror_flows_equal_the_dataframe_flows(spark, data_root):
-    base = os.path.join(data_root, "odd")
+def test_sql_mirror_flows_equal_the_dataframe_flows(spark, varied_dir):
+    base = varied_dir
     decoded = jobs.decoded_feed(spark, base)
     vo, po, bp = jobs.dimensions(spark, base)
     sql_flows.register_current_views(spark, decoded, {"virtual_order": vo, "pay_order": po, "brand_partner": bp})

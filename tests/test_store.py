@@ -7,8 +7,8 @@ from ledgertide.plans import account, settlement
 from ledgertide.sources.store import read_decoded, store_decoded
 
 
-def test_flows_on_the_store_equal_flows_on_the_feed(spark, data_root, scratch):
-    base = os.path.join(data_root, "odd")
+def test_flows_on_the_store_equal_flows_on_the_feed(spark, varied_dir, scratch):
+    base = varied_dir
     decoded = jobs.decoded_feed(spark, base)
     store_decoded(decoded, f"{scratch}/store")
     stored = read_decoded(spark, f"{scratch}/store", decoded.columns)
