@@ -25,7 +25,7 @@ from ledgertide.operators.enrich import (
     virtual_contributor,
 )
 from ledgertide.operators.filters import account_eligible, cutoff_literal
-from ledgertide.operators.lookups import lookup_sides, with_branch_sides, with_owner_side
+from ledgertide.operators.lookups import LookupSides, lookup_sides, with_branch_sides, with_owner_side
 from ledgertide.plans.settlement import FlowResult, _change_rejects, line_rejects
 from ledgertide.schemas import ACCT_TABLE, POSITION, PROFIT_RECORD, UPSERT_OPS
 from ledgertide.sources.changelog import latest_per_key, readable_changes, typed_changes
@@ -191,7 +191,8 @@ def mirror_branches(current: DataFrame, virtual_order: DataFrame, pay_order: Dat
 
 def account_mirror_changes(decoded: DataFrame, virtual_order: DataFrame, pay_order: DataFrame,
                            brand_partner: DataFrame, codes: AccountCodes = ACCOUNT,
-                           corrected: bool = False, typed: DataFrame | None = None) -> DataFrame:
+                           corrected: bool = False, typed: DataFrame | None = None,
+                           sides: LookupSides | None = None) -> DataFrame:
     """Per touched id: the mirror row (the virtual enrichment wins) or a tombstone.
 
     The current rows are already one per id, so both lookups run as left joins in one
@@ -199,7 +200,7 @@ def account_mirror_changes(decoded: DataFrame, virtual_order: DataFrame, pay_ord
     match neither lookup, become tombstones. One pass means the feed is read once.
     """
     current = current_account_rows(decoded, typed).filter(F.col("id").isNotNull())
-    sides = lookup_sides(virtual_order, pay_order, brand_partner, codes)
+    sides = sides or lookup_sides(virtual_order, pay_order, brand_partner, codes)
     candidates = with_branch_sides(current, sides)
     if corrected:
         candidates = with_owner_side(candidates, sides.owners)
@@ -233,7 +234,12 @@ def account_mirror_changes(decoded: DataFrame, virtual_order: DataFrame, pay_ord
 
 def account_mirror(decoded: DataFrame, virtual_order: DataFrame, pay_order: DataFrame,
                    brand_partner: DataFrame, codes: AccountCodes = ACCOUNT,
-                   corrected: bool = False) -> FlowResult:
+                   corrected: bool = False, sides: LookupSides | None = None) -> FlowResult:
+    """Mirror policy of the account flow: rows and tombstones, with quarantined lines.
+
+    ``sides`` are lookup sides prepared once (:func:`lookup_sides`) for dimensions that
+    do not change, such as a stream's start-time snapshot.
+    """
     typed = typed_changes(decoded, ACCT_TABLE)
-    rows = account_mirror_changes(decoded, virtual_order, pay_order, brand_partner, codes, corrected, typed)
+    rows = account_mirror_changes(decoded, virtual_order, pay_order, brand_partner, codes, corrected, typed, sides)
     return FlowResult(rows, line_rejects(decoded, ACCT_TABLE, typed))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.codes import ACCOUNT, SETTLEMENT, AccountCodes, SettlementCodes
+from ledgertide.operators.lookups import lookup_sides
 from ledgertide.operators.sinks import KeyedTarget
 from ledgertide.plans import account, settlement
 from ledgertide.schemas import PROFIT_RECORD
@@ -76,9 +77,11 @@ def account_mirror_stream(spark: SparkSession, feed: DataFrame, folder: str, dim
     vo, po, bp = dims
     snap = snapshot_dimensions(
         {"virtual_order": vo, "pay_order": po, "brand_partner": bp}, f"{folder.rstrip('/')}/dimensions")
+    # The snapshot never changes, so its lookup sides are measured once, here.
+    sides = lookup_sides(snap["virtual_order"], snap["pay_order"], snap["brand_partner"], codes)
 
     def flow(decoded: DataFrame):
         return account.account_mirror(decoded, snap["virtual_order"], snap["pay_order"],
-                                      snap["brand_partner"], codes, corrected)
+                                      snap["brand_partner"], codes, corrected, sides)
 
     return _start(spark, feed, folder, flow, trigger, None)
