@@ -15,6 +15,7 @@ from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,6 +44,22 @@ def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return reader.parquet(landing_dir).select("feed_offset", "value")
 
 
+# Offsets of one Kafka partition stay below 2**40; the partition number fills the bits above.
+KAFKA_OFFSET_BITS = 40
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Feed columns from Kafka records (``partition``, ``offset``, binary ``value``).
+
+    ``feed_offset`` must be unique across the topic and only breaks ties between copies
+    of one change, so it is the partition number shifted above the partition's offset.
+    Works on the streaming DataFrame of ``spark.readStream.format("kafka")`` as well as on
+    a batch read of a topic.
+    """
+    offset = F.shiftleft(F.col("partition").cast("long"), KAFKA_OFFSET_BITS) + F.col("offset")
+    return records.select(offset.alias("feed_offset"), F.col("value").cast("string").alias("value"))
+
+
 def apply_batch(batch: DataFrame, batch_id: int, flow: Callable[[DataFrame], FlowResult],
                 target: KeyedTarget, rejects_path: str, flow_name: str | None = None) -> None:
     """Run ``flow`` over one micro-batch of feed lines and write its results.

@@ -140,3 +140,17 @@ def test_default_trigger_runs_continuously(spark, scratch):
         query.stop()
     expected = settlement.live(settlement.settlement_mirror(decode_feed(feed(spark, lines))).rows)
     assert _state(target.current()) == _state(expected)
+
+
+def test_kafka_records_become_feed_lines(spark):
+    from ledgertide.streaming.runner import from_kafka_records
+
+    line = envelope("shop", "settle_profit", "c", after=settle_row("k", 9, 1), pos=5)
+    # Made-up records in the shape a Kafka source returns.
+    records = spark.createDataFrame(
+        [(0, 7, bytearray(line.encode())), (1, 7, bytearray(line.encode()))],
+        "partition INT, offset BIGINT, value BINARY")
+    fed = from_kafka_records(records)
+    assert sorted(r.feed_offset for r in fed.collect()) == [7, (1 << 40) + 7]
+    rows = settlement.live(settlement.settlement_replace(decode_feed(fed)).rows).collect()
+    assert [(r.id, r.amount) for r in rows] == [("k", 1)]
