@@ -63,11 +63,13 @@ def dimensions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def _settle_changes(spark, base_dir, ops=None) -> DataFrame:
+    """Distinct readable settlement changes, restricted to ``ops`` when given."""
     log = changelog(decoded_feed(spark, base_dir), SETTLE_TABLE)
     return log.filter(F.col("_op").isin(*ops)) if ops else log
 
 
 def _acct_changes(spark, base_dir, ops=None) -> DataFrame:
+    """Distinct readable account changes, restricted to ``ops`` when given."""
     log = changelog(decoded_feed(spark, base_dir), ACCT_TABLE)
     return log.filter(F.col("_op").isin(*ops)) if ops else log
 
@@ -529,7 +531,6 @@ def sink_fan_in(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both mirror flows writing one target; the settlement flow wins shared ids."""
     folder = run_dir(spark, "sink_fan_in")
     target = KeyedTarget(spark, f"{folder}/target", flows=["settle", "acct"])
-    target.initialize(spark.createDataFrame([], PROFIT_RECORD))
     _write_both_mirrors(spark, base_dir, target)
     return target.current()
 
