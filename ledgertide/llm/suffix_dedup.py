@@ -30,8 +30,9 @@ from ledgertide.llm.batches import in_parts
 from ledgertide.llm.storage import partitions, stored
 from ledgertide.session import ship_package
 
-GRAM = 16
-FIELDS = {"size": np.int32, "gram": np.uint8, "at": np.int64, "doc": np.int64, "text_key": np.int64}
+GRAM = 16  # bytes
+BROADCAST_BYTES = 32 << 20
+FIELDS = {"size": np.uint16, "gram": np.uint8, "at": np.int32, "doc": np.int64, "text_key": np.int64}
 
 
 def words64(data: np.ndarray) -> np.ndarray:
@@ -64,6 +65,41 @@ def merged(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.nda
     return new, start[new], stop[np.r_[new[1:] - 1, len(row) - 1]]
 
 
+def several_docs(keys: tuple[np.ndarray, ...], doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each distinct key, and whether more than one document has the key."""
+    group, several = np.zeros(len(doc), np.int64), np.zeros(len(doc), bool)
+    if len(doc):
+        order = np.lexsort(keys)
+        edge = np.r_[True, np.any([key[order][1:] != key[order][:-1] for key in keys], axis=0)]
+        first, group[order] = np.flatnonzero(edge), np.cumsum(edge) - 1
+        several = (np.minimum.reduceat(doc[order], first) < np.maximum.reduceat(doc[order], first))[group]
+    return group, several
+
+
+def shared_stretches(data, start, stop, gram, doc, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches that may share a window with another document's, and their gram's number.
+
+    Such a window has half of its other bytes on one side of the gram, so eight of them next
+    to it are shared as well. Where the gram occurs twice in a stretch, documents may differ
+    in which of the two was picked; those stretches stay without that test, and so do all
+    where ``depth`` leaves fewer bytes.
+    """
+    word = words64(data)
+    group, several = several_docs((word[gram], word[gram + 8]), doc)
+    rows = np.flatnonzero(several)
+    group, start, stop, gram, doc = (x[rows] for x in (group, start, stop, gram, doc))
+    if depth < GRAM + 16:
+        return rows, group
+    keep = np.zeros(len(rows), bool)
+    for at in range(int((stop - start).max(initial=0)) - GRAM + 1):
+        here = np.minimum(start + at, stop - GRAM)
+        keep |= (here != gram) & (word[here] == word[gram]) & (word[here + 8] == word[gram + 8])
+    for near, there in ((gram - 8, gram - 8 >= start), (gram + GRAM, gram + GRAM + 8 <= stop)):
+        some = np.flatnonzero(there)
+        keep[some] |= several_docs((word[near[some]], group[some]), doc[some])[1]
+    return rows[keep], group[keep]
+
+
 def repeated_windows(data: np.ndarray, at: np.ndarray, group: np.ndarray, doc: np.ndarray, depth: int) -> np.ndarray:
     """Indexes of the windows at ``at`` that a smaller document has too.
 
@@ -96,9 +132,9 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
     spans = "start binary, stop binary, " + ", ".join(f"{name} binary" for name in FIELDS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, pack = TaskContext.get().partitionId() % buckets, zstandard.ZstdCompressor(1).compress
+        own = TaskContext.get().partitionId() % buckets
         for whole in batches:
-            for batch in in_parts(whole, "text", 8 << 20):
+            for batch in in_parts(whole, "text", 2 << 20):
                 batch = batch.sort_by("doc")
                 texts = [t.encode() for t in batch["text"].to_pylist()]
                 blob = b"".join([*texts, bytes(8)])
@@ -125,51 +161,44 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
                 if len(known):
                     # Rows differ even where ids repeat, so they part the spans.
                     new, a, b = merged(row[known], at[known], (at + stop - start)[known])
-                    yield out(own, a, b, {"doc": doc[known[new]], "text_key": key[known[new]]}, b"")
+                    yield out(own, a, b, {"doc": doc[known[new]], "text_key": key[known[new]]}, [])
                 rest = np.flatnonzero(first == doc)
                 rest = rest[np.argsort(bucket[rest], kind="stable")]
                 edges = np.flatnonzero(np.r_[True, np.diff(bucket[rest]) != 0, True]) if len(rest) else []
                 fields = {"size": stop - start, "gram": gram, "at": at, "doc": doc, "text_key": key}
                 for a, b in zip(edges, edges[1:]):
                     some = rest[a:b]
-                    content = pack(b"".join([stretches[i] for i in some.tolist()]))
+                    content = [stretches[i] for i in some.tolist()]
                     yield out(int(bucket[some[0]]), None, None, {n: v[some] for n, v in fields.items()}, content)
 
-    def out(bucket: int, start, stop, fields: dict, content: bytes) -> pa.RecordBatch:
-        column = {"bucket": pa.array([bucket], pa.int32())}
+    def out(bucket: int, start, stop, fields: dict, content: list[bytes]) -> pa.RecordBatch:
+        pack, columns = zstandard.ZstdCompressor(3).compress, {"bucket": pa.array([bucket], pa.int32())}
         for name, values in {"start": start, "stop": stop}.items():
-            column[name] = pa.array([None if values is None else values.astype(np.int64).tobytes()], pa.binary())
+            columns[name] = pa.array([None if values is None else values.astype(np.int64).tobytes()], pa.binary())
         for name, kind in FIELDS.items():
-            column[name] = pa.array([fields[name].astype(kind).tobytes() if name in fields else None], pa.binary())
-        return pa.record_batch(column | {"content": pa.array([content], pa.binary())})
+            packed = pack(fields[name].astype(kind).tobytes()) if name in fields else None
+            columns[name] = pa.array([packed], pa.binary())
+        return pa.record_batch(columns | {"content": pa.array([pack(b"".join(content))], pa.binary())})
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack, held, contents = zstandard.ZstdDecompressor().decompress, {n: [] for n in FIELDS}, []
         for batch in batches:
             for line in batch.to_pylist():
                 if line["start"] is not None:
-                    names = {"doc": "doc", "text_key": "text_key", "start": "start", "stop": "stop"}
-                    yield pa.record_batch({n: pa.array(np.frombuffer(line[c], np.int64)) for n, c in names.items()})
+                    names = {"doc": unpack, "text_key": unpack, "start": bytes, "stop": bytes}
+                    yield pa.record_batch({n: pa.array(np.frombuffer(read(line[n]), np.int64)) for n, read in names.items()})
                     continue
                 contents.append(unpack(line["content"]))
                 for name, kind in FIELDS.items():
-                    held[name].append(np.frombuffer(line[name], kind))
+                    held[name].append(np.frombuffer(unpack(line[name]), kind))
         if not contents:
             return
         data = np.frombuffer(b"".join([*contents, bytes(8)]), np.uint8)
         contents.clear()
         size, gram, at, doc, key = (np.concatenate(held.pop(n)) for n in list(held))
-        begin = np.cumsum(size, dtype=np.int64) - size
-        # First digit: the gram itself. Stretches whose gram one document alone has end here.
-        word = words64(data)
-        one, two = word[begin + gram], word[begin + gram + 8]
-        order = np.lexsort((two, one))
-        edge = np.r_[True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)]
-        first = np.flatnonzero(edge)
-        several = np.minimum.reduceat(doc[order], first) < np.maximum.reduceat(doc[order], first)
-        group = np.cumsum(edge) - 1
-        keep = several[group]
-        rows, group = order[keep], group[keep]
+        size = size.astype(np.int64)
+        begin = np.cumsum(size) - size
+        rows, group = shared_stretches(data, begin, begin + size, begin + gram, doc, depth)
         count = size[rows] - depth + 1
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         source = np.repeat(rows, count)
@@ -199,8 +228,11 @@ def _cut(docs: DataFrame, depth: int, id: str, text: str) -> DataFrame:
     spans = repeated_spans(rows.where("doc is not null"), depth)
     spans = spans.groupBy("doc", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    spans = stored(spans, "repeat-spans")
+    if spans.agg(F.coalesce(F.sum(F.size("spans") + 4), F.lit(0))).first()[0] * 16 < BROADCAST_BYTES:
+        spans = F.broadcast(spans)  # otherwise the texts are shuffled to their spans
     joined = docs.select(whole, F.col(id).cast("long").alias("doc"), key.alias("text_key")).join(
-        stored(spans, "repeat-spans"), ["doc", "text_key"], "left"
+        spans, ["doc", "text_key"], "left"
     )
     data = F.coalesce(F.col("row")[text], F.lit("")).cast("binary")
     # One pass over the sorted spans; at is the end of the last removed run.
