@@ -65,6 +65,12 @@ def merged(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.nda
     return new, start[new], stop[np.r_[new[1:] - 1, len(row) - 1]]
 
 
+def first_docs(stretches: list[bytes], doc: np.ndarray) -> np.ndarray:
+    """The smallest document of each stretch's equals; ``doc`` ascends."""
+    seen: dict[bytes, int] = {}
+    return np.array([seen.setdefault(s, d) for s, d in zip(stretches, doc.tolist(), strict=True)], np.int64)
+
+
 def several_docs(keys: tuple[np.ndarray, ...], doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A number for each distinct key, and whether more than one document has the key."""
     group, several = np.zeros(len(doc), np.int64), np.zeros(len(doc), bool)
@@ -128,7 +134,7 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    buckets = partitions(spark)
+    buckets = 2 * partitions(spark)
     spans = "start binary, stop binary, " + ", ".join(f"{name} binary" for name in FIELDS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +161,7 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
                 doc, key = batch["doc"].to_numpy()[row], batch["text_key"].to_numpy()[row]
                 at = start - (ends - [len(t) for t in texts])[row]
                 stretches = [blob[a:b] for a, b in zip(start.tolist(), stop.tolist())]
-                seen: dict[bytes, int] = {}
-                first = np.array([seen.setdefault(s, d) for s, d in zip(stretches, doc.tolist())], np.int64)
+                first = first_docs(stretches, doc)
                 known = np.flatnonzero(first < doc)
                 if len(known):
                     # Rows differ even where ids repeat, so they part the spans.
@@ -199,17 +204,25 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
         size = size.astype(np.int64)
         begin = np.cumsum(size) - size
         rows, group = shared_stretches(data, begin, begin + size, begin + gram, doc, depth)
+        # Whole stretches that a smaller document has are settled; the others go window by window.
+        order = np.argsort(doc[rows], kind="stable")
+        rows, group = rows[order], group[order]
+        view = memoryview(data)
+        first = first_docs([bytes(view[a : a + n]) for a, n in zip(begin[rows].tolist(), size[rows].tolist())], doc[rows])
+        known, rest = rows[first < doc[rows]], first == doc[rows]
+        rows, group = rows[rest], group[rest]
         count = size[rows] - depth + 1
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         source = np.repeat(rows, count)
         hit = repeated_windows(data, begin[source] + within, np.repeat(group, count), doc[source], depth)
-        if not len(hit):
+        start, source = np.r_[at[known], at[source[hit]] + within[hit]], np.r_[known, source[hit]]
+        if not len(source):
             return
-        source, start = source[hit], at[source[hit]] + within[hit]
+        stop = start + np.r_[size[known], np.full(len(hit), depth)]
         order = np.lexsort((start, key[source], doc[source]))
-        source, start = source[order], start[order]
+        source, start, stop = source[order], start[order], stop[order]
         same = np.cumsum(np.r_[True, (np.diff(doc[source]) != 0) | (np.diff(key[source]) != 0)])
-        new, a, b = merged(same, start, start + depth)
+        new, a, b = merged(same, start, stop)
         picked = source[new]
         yield pa.record_batch({"doc": pa.array(doc[picked]), "text_key": pa.array(key[picked]), "start": pa.array(a), "stop": pa.array(b)})
 
