@@ -14,12 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Patterns as they stand inside a SQL string literal; \z is the end of the text, while $
+# would also match before a last line feed.
 # An integer written as an optional minus sign and ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
-# Epoch milliseconds: an integer of at most 15 digits (about 31,000 years either way).
-EPOCH_MILLIS_TEXT = r"^-?[0-9]{1,15}$"
+INTEGER_TEXT = r"^-?[0-9]+\\z"
+# The most milliseconds either side of 1970 that fit a timestamp's 64-bit microseconds.
+MOST_MILLIS = (2**63 - 1) // 1000
 # A zone-less date-time written as yyyy-MM-dd HH:mm:ss.
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 EPOCH_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -44,8 +46,9 @@ def typed_sql(src: str, data_type: T.DataType) -> str:
         return f"CASE WHEN {src} RLIKE '{INTEGER_TEXT}' THEN try_cast({src} AS BIGINT) END"
     if isinstance(data_type, T.TimestampNTZType):
         return (
-            f"CASE WHEN {src} RLIKE '{EPOCH_MILLIS_TEXT}' "
-            f"THEN timestampadd(MILLISECOND, CAST({src} AS BIGINT), {EPOCH_SQL}) "
+            f"CASE WHEN {src} RLIKE '{INTEGER_TEXT}' "
+            f"THEN CASE WHEN try_cast({src} AS BIGINT) BETWEEN -{MOST_MILLIS} AND {MOST_MILLIS} "
+            f"THEN timestampadd(MILLISECOND, try_cast({src} AS BIGINT), {EPOCH_SQL}) END "
             f"WHEN {src} RLIKE '{DATETIME_TEXT}' THEN try_cast({src} AS TIMESTAMP_NTZ) END"
         )
     raise TypeError(f"no JSON decoding for {data_type.simpleString()}")

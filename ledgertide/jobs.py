@@ -64,14 +64,12 @@ def dimensions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
 
 def _settle_changes(spark, base_dir, ops=None) -> DataFrame:
     """Distinct readable settlement changes, restricted to ``ops`` when given."""
-    log = changelog(decoded_feed(spark, base_dir), SETTLE_TABLE)
-    return log.filter(F.col("_op").isin(*ops)) if ops else log
+    return changelog(decoded_feed(spark, base_dir), SETTLE_TABLE, ops=ops)
 
 
 def _acct_changes(spark, base_dir, ops=None) -> DataFrame:
     """Distinct readable account changes, restricted to ``ops`` when given."""
-    log = changelog(decoded_feed(spark, base_dir), ACCT_TABLE)
-    return log.filter(F.col("_op").isin(*ops)) if ops else log
+    return changelog(decoded_feed(spark, base_dir), ACCT_TABLE, ops=ops)
 
 
 def _change_key(*extra):

@@ -26,6 +26,8 @@ from ledgertide.schemas import POSITION, PROFIT_RECORD
 
 BASE_FLOW = "base"
 STORED_POSITION = ["_file_no", "_pos", "_row_no"]
+# The batch number of compacted rows; streams count theirs from 0.
+COMPACTED = -1
 
 
 class KeyedTarget:
@@ -97,11 +99,21 @@ class KeyedTarget:
             .parquet(f"{self.path}/flow=*/batch=*")
         )
 
+    @staticmethod
+    def _order() -> Column:
+        """Order of a key's stored rows: by position, and of one position the first written.
+
+        A change delivered again in a later batch so never revises its row. Rows without a
+        position replace each other in batch order.
+        """
+        batch = F.when(F.col("_file_no").isNull(), F.col("batch")).otherwise(-F.col("batch"))
+        return F.struct(*[F.col(c) for c in STORED_POSITION], batch.alias("_turn"))
+
     def _winners(self) -> DataFrame:
         """Per key the winning stored row as ``_w``: its columns, ``_deleted``, position, flow."""
         stored = self.stored()
         payload = F.struct(*self.columns, "_deleted", *STORED_POSITION, "flow")
-        order = F.struct(*[F.col(c) for c in STORED_POSITION], F.col("batch"))
+        order = self._order()
         per_flow = [
             F.max_by(F.when(F.col("flow") == f, payload), F.when(F.col("flow") == f, order)).alias(f"_f{i}")
             for i, f in enumerate(self.flows)
@@ -135,8 +147,23 @@ class KeyedTarget:
             *[F.col("_w")[c].alias(c) for c in STORED_POSITION],
             F.lit(False).alias("_deleted"),
             F.col("_w.flow").alias("flow"),
-            F.lit(0).cast("long").alias("batch"),
+            F.lit(COMPACTED).cast("long").alias("batch"),
         )
-        # One pass writes every flow's batch 0 in the target layout.
+        # One pass writes every flow's compacted batch in the target layout.
         winners.write.partitionBy("flow", "batch").parquet(new_path)
         return KeyedTarget(self.spark, new_path, self.schema, self.key, self.flows[:-1])
+
+    def consolidate(self, new_path: str) -> "KeyedTarget":
+        """Rewrite every flow's last row per key at ``new_path``, deletions included.
+
+        Unlike :meth:`compact` this keeps tombstones, so flows can go on writing to the
+        result: an older change that arrives later still meets the deletion after it.
+        """
+        new_path = new_path.rstrip("/")
+        if new_path == self.path or new_path.startswith(self.path + "/") or self.path.startswith(new_path + "/"):
+            raise ValueError("consolidation must write to a new path outside the target")
+        payload = F.struct(*[c for c in self.columns if c != self.key], *STORED_POSITION, "_deleted")
+        last = self.stored().groupBy(self.key, "flow").agg(F.max_by(payload, self._order()).alias("_l"))
+        rows = last.select(self.key, "_l.*", "flow", F.lit(COMPACTED).cast("long").alias("batch"))
+        rows.write.partitionBy("flow", "batch").parquet(new_path)
+        return KeyedTarget(self.spark, new_path, self.schema, self.key, self.flows[:-1])

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 # U+2028, U+2029, U+205F, U+3000).
 BLANK_RE = r"[\t\n\v\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*"
 INT_RE = r"-?[0-9]+"
-MILLIS_RE = r"-?[0-9]{1,15}"
+MOST_MILLIS = (2**63 - 1) // 1000  # what a timestamp in microseconds can hold
 DATETIME_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
@@ -35,7 +35,8 @@ def _typed(img: str, name: str, data_type: T.DataType) -> str:
         return (f"CASE WHEN {jt} IN ('UBIGINT', 'BIGINT', 'VARCHAR') AND regexp_full_match({txt}, '{INT_RE}') "
                 f"THEN try_cast({txt} AS INTEGER) END")
     if isinstance(data_type, T.TimestampNTZType):
-        return (f"CASE WHEN {jt} IN ('UBIGINT', 'BIGINT', 'VARCHAR') AND regexp_full_match({txt}, '{MILLIS_RE}') "
+        return (f"CASE WHEN {jt} IN ('UBIGINT', 'BIGINT', 'VARCHAR') AND regexp_full_match({txt}, '{INT_RE}') "
+                f"AND abs(try_cast({txt} AS HUGEINT)) <= {MOST_MILLIS} "
                 f"THEN make_timestamp(CAST({txt} AS BIGINT) * 1000) "
                 f"WHEN {jt} = 'VARCHAR' AND regexp_full_match({txt}, '{DATETIME_RE}') "
                 f"THEN try_strptime({txt}, '%Y-%m-%d %H:%M:%S') END")

@@ -37,6 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system it names; errors of that system raise."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(sc._jsc.hadoopConfiguration()).exists(target)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"

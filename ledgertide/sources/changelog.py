@@ -72,21 +72,25 @@ def value_rejects(decoded: DataFrame, table: str, schema: T.StructType | None =
     return typed.filter(F.col("bad_fields") > 0).select("feed_offset", F.lit("bad_value").alias("reason"))
 
 
-def changelog(decoded: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
+def changelog(decoded: DataFrame, table: str, schema: T.StructType | None = None,
+              ops: list[str] | None = None) -> DataFrame:
     """One row per distinct readable change of ``table``: declared fields, ``_op``, position.
 
     Redelivered copies of a change share its id and position and count once; the copy
-    delivered first is kept, so the result never depends on task order.
+    delivered first is kept, so the result never depends on task order. Only changes of
+    ``ops`` (default: all) are shuffled, and of those only the columns that are read later:
+    every column has an aggregate of its own, which the optimizer drops when unused.
     """
     schema = schema or CAPTURED[table]
     changes = readable_changes(decoded, table, schema)
+    if ops:
+        changes = changes.filter(F.col("_op").isin(*ops))
     key = ["id", *POSITION]
     rest = [c for c in [*schema.fieldNames(), "_op"] if c not in key]
     return (
         changes.groupBy(*key)
-        .agg(F.min_by(F.struct(*rest), F.col("feed_offset")).alias("_c"))
-        .select(*[F.col(c) if c in key else F.col("_c")[c].alias(c) for c in schema.fieldNames()],
-                F.col("_c._op").alias("_op"), *POSITION)
+        .agg(*[F.min_by(c, "feed_offset").alias(c) for c in rest])
+        .select(*schema.fieldNames(), "_op", *POSITION)
     )
 
 

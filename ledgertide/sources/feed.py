@@ -67,13 +67,17 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
         "feed_offset",
         *carried,
         F.col("value"),
-        F.from_json("value", envelope_schema(row_fields), options).alias("e"),
+        # Generated rather than projected, so that later filters read the parsed struct
+        # instead of repeating the parse before the lines are spread over the cores.
+        F.explode(F.array(F.from_json("value", envelope_schema(row_fields), options))).alias("e"),
     )
     e = F.col("e")
     # A corrupt marker alone is not enough: a valid object whose image is not an
-    # object also sets it. Only then is the (rare) object test evaluated.
+    # object also sets it. Only then is the (rare) object test evaluated. The parser stops
+    # after the first object; as array content, text behind it is seen.
     is_object = (
         F.when(e.isNull(), False)
+        .when(F.coalesce(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))), F.lit(0)) != 1, False)
         .when(e[CORRUPT].isNull(), True)
         .otherwise(F.json_object_keys("value").isNotNull())
     )

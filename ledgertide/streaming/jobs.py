@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgertide.codes import ACCOUNT, SETTLEMENT, AccountCodes, SettlementCodes
 from ledgertide.operators.lookups import lookup_sides
 from ledgertide.operators.sinks import KeyedTarget
+from ledgertide.session import path_exists
 from ledgertide.plans import account, settlement
 from ledgertide.schemas import PROFIT_RECORD
 from ledgertide.streaming.runner import snapshot_dimensions, start_sync
@@ -26,9 +27,7 @@ Dims = tuple[DataFrame, DataFrame, DataFrame]
 def target_in(spark: SparkSession, folder: str) -> KeyedTarget:
     """The keyed target of a stream folder, created empty on first use."""
     target = KeyedTarget(spark, f"{folder.rstrip('/')}/target")
-    try:
-        target.stored().limit(1).count()
-    except Exception:
+    if not path_exists(spark, target.path):
         target.initialize(spark.createDataFrame([], PROFIT_RECORD))
     return target
 

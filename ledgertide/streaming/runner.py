@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.operators.sinks import KeyedTarget
+from ledgertide.session import path_exists
 from ledgertide.plans.settlement import FlowResult
 from ledgertide.sources.feed import decode_feed, spread_for_parse
 
@@ -44,8 +45,8 @@ def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return reader.parquet(landing_dir).select("feed_offset", "value")
 
 
-# Offsets of one Kafka partition stay below 2**40; the partition number fills the bits above.
-KAFKA_OFFSET_BITS = 40
+# Offsets of one Kafka partition stay below 2**47; the partition number fills the bits above.
+KAFKA_OFFSET_BITS = 47
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def snapshot_dimensions(dims: dict[str, DataFrame], folder: str) -> dict[str, Da
     out = {}
     for name, df in dims.items():
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        if not path_exists(spark, f"{path}/_SUCCESS"):  # a restarted stream keeps its copies
+            df.write.mode("overwrite").parquet(path)
         out[name] = spark.read.schema(df.schema).parquet(path)
     return out
 

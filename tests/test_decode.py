@@ -69,3 +69,19 @@ def test_other_tables_and_case_variants_are_not_captured(spark):
          ("shop", "settle_profit")])]
     d = decode_feed(feed(spark, lines))
     assert readable_changes(d, SETTLE_TABLE).count() == 1
+
+
+def test_a_line_holds_one_object_and_nothing_else(spark):
+    good = envelope("shop", "settle_profit", "c", after=settle_row("a", 9, 1))
+    assert _reasons(spark, [good + "garbage", good + good, good + "," + good, " " + good + " "]) == [
+        "unparseable", "unparseable", "unparseable", None]
+
+
+def test_numbers_end_with_the_text_and_times_have_no_digit_cap(spark):
+    from ledgertide.functions.decode import int_from_text, timestamp_from_text
+
+    values = ["9", "9\n", "1000000000000000", str(2**63), "2024-01-02 03:04:05\n"]
+    df = spark.createDataFrame([(v,) for v in values], "v STRING")
+    got = df.select(int_from_text("v").alias("i"), timestamp_from_text("v").cast("string").alias("t")).collect()
+    assert [r.i for r in got] == [9, None, None, None, None]
+    assert got[2].t == "+33658-09-27 01:46:40" and [got[i].t for i in (1, 3, 4)] == [None] * 3

@@ -45,7 +45,23 @@ def test_account_flow_prunes_dimension_columns(spark, data_root):
 def test_latest_per_key_combines_before_the_shuffle(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     plan = _plan(jobs.latest_per_key_job(spark, base))
-    assert "partial_max_by" in plan or "max_by" in plan
+    assert "partial_max_by" in plan
+
+
+def test_lines_are_parsed_once_after_they_are_spread(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    for job in (jobs.changelog_table, jobs.prefixed_id):
+        tree = job(spark, base)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        parses = [i for i, line in enumerate(tree) if "from_json" in line]
+        assert len(parses) == 1 and tree[parses[0]].count("from_json") == 1
+        assert parses[0] < next(i for i, line in enumerate(tree) if "RepartitionByExpression" in line or "Repartition " in line)
+
+
+def test_only_columns_that_are_read_are_shuffled(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    for job in (jobs.prefixed_id, jobs.blank_test, jobs.settlement_filter_job):
+        plan = job(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 <= plan.count("min_by(") <= 4
 
 
 def test_broadcast_only_within_the_measured_limit(spark):

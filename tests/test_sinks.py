@@ -63,3 +63,36 @@ def test_compaction_is_stable_and_writes_elsewhere(spark, scratch):
     assert _state(c2) == {"k2": 2, "k3": 3}
     with pytest.raises(ValueError):
         t.compact(f"{scratch}/t/inner")
+
+
+def test_a_change_delivered_again_does_not_revise_its_row(spark, scratch):
+    t = KeyedTarget(spark, f"{scratch}/t")
+    t.write_batch(_rows(spark, [("a", 1, 5, False)]), 0)
+    t.write_batch(_rows(spark, [("a", 2, 5, False)]), 1)
+    assert _state(t) == {"a": 1}
+
+
+def test_writing_goes_on_after_consolidation(spark, scratch):
+    t = KeyedTarget(spark, f"{scratch}/t")
+    t.write_batch(_rows(spark, [("a", 1, 5, False), ("b", 2, 5, False)]), 0)
+    t.write_batch(_rows(spark, [("a", None, 9, True)]), 1)
+    c = t.consolidate(f"{scratch}/c")
+    assert _state(t) == _state(c) == {"b": 2}
+    # A new stream starts at batch 0; an older change arrives after the deletion.
+    c.write_batch(_rows(spark, [("a", 7, 6, False)]), 0)
+    assert _state(c) == {"b": 2}
+
+
+def test_a_read_error_never_empties_a_target(spark, scratch, monkeypatch):
+    from ledgertide.streaming.jobs import target_in
+
+    t = target_in(spark, scratch)
+    t.initialize(_rows(spark, [("p", 1, -1, False)]).drop("file_no", "pos", "row_no"))
+
+    def fails(self):
+        raise OSError("unreachable")
+
+    monkeypatch.setattr(KeyedTarget, "stored", fails)
+    target_in(spark, scratch)
+    monkeypatch.undo()
+    assert _state(target_in(spark, scratch)) == {"p": 1}

@@ -151,6 +151,6 @@ def test_kafka_records_become_feed_lines(spark):
         [(0, 7, bytearray(line.encode())), (1, 7, bytearray(line.encode()))],
         "partition INT, offset BIGINT, value BINARY")
     fed = from_kafka_records(records)
-    assert sorted(r.feed_offset for r in fed.collect()) == [7, (1 << 40) + 7]
+    assert sorted(r.feed_offset for r in fed.collect()) == [7, (1 << 47) + 7]
     rows = settlement.live(settlement.settlement_replace(decode_feed(fed)).rows).collect()
     assert [(r.id, r.amount) for r in rows] == [("k", 1)]
