@@ -31,7 +31,6 @@ from ledgertide.llm.storage import partitions, stored
 from ledgertide.session import ship_package
 
 GRAM = 16  # bytes
-BROADCAST_BYTES = 32 << 20
 FIELDS = {"size": np.uint16, "gram": np.uint8, "at": np.int32, "doc": np.int64, "text_key": np.int64}
 
 
@@ -242,8 +241,6 @@ def _cut(docs: DataFrame, depth: int, id: str, text: str) -> DataFrame:
     spans = spans.groupBy("doc", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     spans = stored(spans, "repeat-spans")
-    if spans.agg(F.coalesce(F.sum(F.size("spans") + 4), F.lit(0))).first()[0] * 16 < BROADCAST_BYTES:
-        spans = F.broadcast(spans)  # otherwise the texts are shuffled to their spans
     joined = docs.select(whole, F.col(id).cast("long").alias("doc"), key.alias("text_key")).join(
         spans, ["doc", "text_key"], "left"
     )
