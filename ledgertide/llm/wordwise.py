@@ -12,7 +12,7 @@ from array import array
 from collections.abc import Callable
 
 # Unicode's White_Space characters, which is what \s means to the tokenizers.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A space inside a run of white space, where a plain split at spaces would part the run.
 MIXED_RUN = re.compile(f"[{SPACE}] (?:[{SPACE}]|\\Z)")
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
