@@ -549,7 +549,7 @@ def custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = settlement.live(settlement.settlement_replace(decoded_feed(spark, base_dir)).rows)
     folder = f"{run_dir(spark, 'custom_sink')}/delivered"
     ship_package(spark)
-    write_with(rows, lambda: JsonLinesFileWriter(folder.removeprefix("file:")))
+    write_with(rows, lambda: JsonLinesFileWriter(folder))
     delivered = spark.read.schema(PROFIT_RECORD).json(folder)
     # A retried task delivers its rows again (at least once); copies are identical rows.
     return delivered.select(*[F.col(f.name).cast(f.dataType) for f in PROFIT_RECORD.fields]).dropDuplicates()
@@ -622,6 +622,11 @@ def capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.capture_lag(decode_feed(feed), CAPTURE_LIST)
 
 
+def payee_settlement_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settled profit per payee and day in the target that both mirror flows write."""
+    return reports.settled_totals(sink_fan_in(spark, base_dir))
+
+
 def rejects_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined lines of the four sync jobs per table and reason, written as a table.
 

@@ -122,23 +122,25 @@ def with_owner(changes: DataFrame, owners: DataFrame, company_column: str = "biz
 
 
 class LookupSides(NamedTuple):
-    """The pruned, filtered and measured dimension sides of the account lookups."""
+    """The pruned and filtered dimension sides of the account lookups."""
 
     virtual_orders: DataFrame
     physical_payments: DataFrame
     owners: DataFrame
 
 
-def lookup_sides(virtual_order: DataFrame, pay_order: DataFrame, brand_partner: DataFrame,
+def pruned_sides(virtual_order: DataFrame, pay_order: DataFrame, brand_partner: DataFrame,
                  codes: AccountCodes = ACCOUNT) -> LookupSides:
-    """Prepare the three lookup sides and choose each one's join strategy in one job."""
+    """The three lookup sides with only the rows and columns that lookups need."""
     owners = first_match_owner(brand_partner).select(
         F.col("company_id").alias("_bp_company_id"), F.col("brand_owner_id").alias("bp_brand_owner_id"))
-    return LookupSides(*sized_many([
-        virtual_order_side(virtual_order, codes),
-        physical_payment_side(pay_order, codes),
-        owners,
-    ]))
+    return LookupSides(virtual_order_side(virtual_order, codes), physical_payment_side(pay_order, codes), owners)
+
+
+def lookup_sides(virtual_order: DataFrame, pay_order: DataFrame, brand_partner: DataFrame,
+                 codes: AccountCodes = ACCOUNT) -> LookupSides:
+    """Prepare the three lookup sides and choose each one's join strategy in one job."""
+    return LookupSides(*sized_many(list(pruned_sides(virtual_order, pay_order, brand_partner, codes))))
 
 
 def with_owner_side(changes: DataFrame, owners: DataFrame, company_column: str = "biz_company_id") -> DataFrame:

@@ -150,8 +150,7 @@ class KeyedTarget:
             F.lit(COMPACTED).cast("long").alias("batch"),
         )
         # One pass writes every flow's compacted batch in the target layout.
-        winners.write.partitionBy("flow", "batch").parquet(new_path)
-        return KeyedTarget(self.spark, new_path, self.schema, self.key, self.flows[:-1])
+        return self._rewritten(winners, new_path)
 
     def consolidate(self, new_path: str) -> "KeyedTarget":
         """Rewrite every flow's last row per key at ``new_path``, deletions included.
@@ -165,5 +164,11 @@ class KeyedTarget:
         payload = F.struct(*[c for c in self.columns if c != self.key], *STORED_POSITION, "_deleted")
         last = self.stored().groupBy(self.key, "flow").agg(F.max_by(payload, self._order()).alias("_l"))
         rows = last.select(self.key, "_l.*", "flow", F.lit(COMPACTED).cast("long").alias("batch"))
+        return self._rewritten(rows, new_path)
+
+    def _rewritten(self, rows: DataFrame, new_path: str) -> "KeyedTarget":
+        """A target at ``new_path`` with ``rows``, readable even when there are none."""
         rows.write.partitionBy("flow", "batch").parquet(new_path)
-        return KeyedTarget(self.spark, new_path, self.schema, self.key, self.flows[:-1])
+        target = KeyedTarget(self.spark, new_path, self.schema, self.key, self.flows[:-1])
+        target.initialize(self.spark.createDataFrame([], self.schema))
+        return target

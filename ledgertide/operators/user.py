@@ -98,40 +98,45 @@ def write_with(df: DataFrame, writer_factory: Callable[[], RowWriter], epoch_id:
 class JsonLinesFileWriter:
     """Write each row as one JSON line to a file of its own per task and epoch.
 
-    Meant for a folder every executor can write as a local path (a mounted shared
-    file system). Files are named by partition, epoch and a random suffix, so retried
-    tasks never interleave with earlier attempts.
+    ``folder`` is a path or URI of storage that all executors share (HDFS, an object store,
+    a mounted file system). A file gets its final name when its task has written all rows;
+    readers skip what a failed attempt leaves, as its name starts with an underscore.
     """
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
-        self.handle = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        import os
+        import re
         import uuid
 
-        os.makedirs(self.folder, exist_ok=True)
+        from pyarrow.fs import FileSystem
+
+        self.files, path = FileSystem.from_uri(re.sub("^file:/+", "/", self.folder))
+        self.files.create_dir(path)
         name = f"part-{epoch_id:08d}-{partition_id:05d}-{uuid.uuid4().hex}.jsonl"
-        self.handle = open(f"{self.folder}/{name}", "w", encoding="utf-8")
+        self.unfinished, self.finished = f"{path}/_{name}", f"{path}/{name}"
+        self.stream = self.files.open_output_stream(self.unfinished)
         return True
 
     def process(self, row: Row) -> None:
         import json
 
         values = {k: (v.isoformat(sep=" ") if hasattr(v, "isoformat") else v) for k, v in row.asDict().items()}
-        self.handle.write(json.dumps(values, ensure_ascii=False) + "\n")
+        self.stream.write(json.dumps(values, ensure_ascii=False).encode() + b"\n")
 
     def close(self, error: BaseException | None) -> None:
-        if self.handle is not None:
-            self.handle.close()
+        self.stream.close()
+        if error is None:
+            self.files.move(self.unfinished, self.finished)
 
 
 class DbApiUpsertWriter:
     """Upsert rows into a database table over a DB-API connection, one per task.
 
     Each row replaces the row with the same key: a parameterised DELETE then INSERT,
-    so values are bound, never spliced into statement text. ``connect`` is a
+    so values are bound, never spliced into statement text. Of rows that share a key the
+    last one is written. ``connect`` is a
     zero-argument function returning a DB-API connection; ``paramstyle`` is the
     driver's placeholder (``?`` or ``%s``).
     """
@@ -145,7 +150,7 @@ class DbApiUpsertWriter:
         self.placeholder = placeholder
         self.batch_size = batch_size
         self.conn = None
-        self.pending: list[tuple] = []
+        self.pending: dict[object, tuple] = {}
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         self.conn = self.connect()
@@ -157,16 +162,16 @@ class DbApiUpsertWriter:
         p = self.placeholder
         cur = self.conn.cursor()
         cur.executemany(f"DELETE FROM {self.table} WHERE {self.key} = {p}",
-                        [(r[self.columns.index(self.key)],) for r in self.pending])
+                        [(key,) for key in self.pending])
         cur.executemany(
             f"INSERT INTO {self.table} ({', '.join(self.columns)}) VALUES ({', '.join([p] * len(self.columns))})",
-            self.pending,
+            list(self.pending.values()),
         )
         self.conn.commit()
-        self.pending = []
+        self.pending = {}
 
     def process(self, row: Row) -> None:
-        self.pending.append(tuple(row[c] for c in self.columns))
+        self.pending[row[self.key]] = tuple(row[c] for c in self.columns)
         if len(self.pending) >= self.batch_size:
             self._flush()
 

@@ -437,22 +437,37 @@ GROUP BY ALL""")
 
 CAPTURE_LAG_SQL = _with("", """SELECT source_table,
   make_timestamp((event_ms - ((event_ms % 3600000) + 3600000) % 3600000) * 1000) AS event_hour,
-  count(*) AS lines, avg(epoch_us(captured_at) // 1000 - event_ms) AS mean_lag_ms,
+  count(*) AS changes, avg(epoch_us(captured_at) // 1000 - event_ms) AS mean_lag_ms,
   max(epoch_us(captured_at) // 1000 - event_ms) AS max_lag_ms
-FROM env
-WHERE line_error IS NULL AND event_ms IS NOT NULL
-  AND source_db || '.' || source_table IN ('shop.settle_profit', 'ledger.acct_profit')
+FROM (
+  SELECT * FROM env
+  WHERE line_error IS NULL AND event_ms IS NOT NULL
+    AND source_db || '.' || source_table IN ('shop.settle_profit', 'ledger.acct_profit')
+  QUALIFY row_number() OVER (
+    PARTITION BY source_table, event_ms // 3600000, row_id, file_no, pos, row_no ORDER BY feed_offset) = 1)
 GROUP BY ALL""")
 
+PAYEE_SETTLEMENT_TOTALS_SQL = f"""SELECT user_id, CAST(profit_time AS DATE) AS day, count(*) AS records,
+  CAST(sum(coalesce(amount, 0)) AS BIGINT) AS amount
+FROM ({SINK_FAN_IN_SQL}) WHERE state = 1 GROUP BY ALL"""
+
+MULTI_TABLE_SQL = _with(
+    SETTLEMENT_REPLACE_CTE + "," + _OWNERS + "," + _BRANCHED + "," + _account_replace_cte(False),
+    f"""SELECT 'settlement' AS target, {TARGET} FROM settle_replace
+UNION ALL SELECT 'account', {TARGET} FROM acct_replace""")
+
 _CHANGED = " OR ".join(f"p.{c} IS DISTINCT FROM n.{c}" for c in PROFIT_RECORD.fieldNames() if c != "id")
 
-TARGET_CHANGE_PREVIEW_SQL = _with(SETTLEMENT_MIRROR_CTE + "," + _OWNERS + "," + _account_mirror_cte(False) + f""",
+# The existing target after both mirror flows have written to it.
+_SHARED_TARGET = SETTLEMENT_MIRROR_CTE + "," + _OWNERS + "," + _account_mirror_cte(False) + f""",
 new_target AS (
   SELECT {TARGET} FROM settle_mirror
   UNION ALL SELECT {TARGET} FROM acct_mirror WHERE id NOT IN (SELECT id FROM settle_mirror)
   UNION ALL SELECT {TARGET} FROM profit_record_prior
   WHERE id NOT IN (SELECT id FROM settle WHERE id IS NOT NULL) AND id NOT IN (SELECT id FROM acct WHERE id IS NOT NULL)
-)""", f"""SELECT coalesce(p.id, n.id) AS id,
+)"""
+SHARED_TARGET_SQL = _with(_SHARED_TARGET, f"SELECT {TARGET} FROM new_target")
+TARGET_CHANGE_PREVIEW_SQL = _with(_SHARED_TARGET, f"""SELECT coalesce(p.id, n.id) AS id,
   CASE WHEN p.id IS NULL THEN 'inserted' WHEN n.id IS NULL THEN 'deleted' ELSE 'updated' END AS status
 FROM profit_record_prior p FULL OUTER JOIN new_target n ON p.id = n.id
 WHERE p.id IS NULL OR n.id IS NULL OR {_CHANGED}""")
@@ -534,4 +549,8 @@ def oracle_queries() -> dict[str, str]:
         "stream_retraction": ACCOUNT_MIRROR_SQL,
         "stream_dimension_refresh": ACCOUNT_REPLACE_SQL,
         "target_compaction": SETTLEMENT_MIRROR_SQL,
+        "target_compaction_live": SETTLEMENT_MIRROR_SQL,
+        "shared_target_stream": SHARED_TARGET_SQL,
+        "multi_table_stream": MULTI_TABLE_SQL,
+        "payee_settlement_totals": PAYEE_SETTLEMENT_TOTALS_SQL,
     }

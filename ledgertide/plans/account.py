@@ -39,13 +39,14 @@ def account_changes(decoded: DataFrame, ops: list[str] | None = None,
 
 
 def attributed(changes: DataFrame, virtual_order: DataFrame, pay_order: DataFrame,
-               brand_partner: DataFrame, codes: AccountCodes = ACCOUNT) -> DataFrame:
+               brand_partner: DataFrame, codes: AccountCodes = ACCOUNT,
+               sides: LookupSides | None = None) -> DataFrame:
     """Changes with their branch and the raw business type, contributor, owner and remark.
 
     Drops changes that match neither lookup. Contributor, owner and remark are taken as
     stored here; blank handling is the caller's.
     """
-    sides = lookup_sides(virtual_order, pay_order, brand_partner, codes)
+    sides = sides or lookup_sides(virtual_order, pay_order, brand_partner, codes)
     enriched = with_owner_side(with_branch_sides(changes, sides), sides.owners)
     enriched = enriched.filter(F.col("branch").isNotNull())
     ot, ut = F.col("vo_order_type"), F.col("user_type")
@@ -65,7 +66,7 @@ def attributed(changes: DataFrame, virtual_order: DataFrame, pay_order: DataFram
 
 def account_replace(decoded: DataFrame, virtual_order: DataFrame, pay_order: DataFrame,
                     brand_partner: DataFrame, codes: AccountCodes = ACCOUNT,
-                    corrected: bool = False) -> FlowResult:
+                    corrected: bool = False, sides: LookupSides | None = None) -> FlowResult:
     """Replace policy of the account flow, as described in the module docstring.
 
     Quarantined changes: NULL ``profit_state`` (any circle); NULL ``user_type`` where the
@@ -77,7 +78,7 @@ def account_replace(decoded: DataFrame, virtual_order: DataFrame, pay_order: Dat
     state_rejects = _change_rejects(
         changes, F.when(F.col("profit_state").isNull(), F.lit("null_profit_state")), ACCT_TABLE)
     eligible = changes.filter(account_eligible(codes))
-    enriched = attributed(eligible, virtual_order, pay_order, brand_partner, codes)
+    enriched = attributed(eligible, virtual_order, pay_order, brand_partner, codes, sides)
     needs_user_type = (F.col("branch") == "physical") | F.col("vo_order_type").isin(*codes.attributed_order_types)
     reason = (
         F.when(F.col("user_type").isNull() & needs_user_type, F.lit("null_user_type"))

@@ -10,6 +10,7 @@ from ledgertide.schemas import POSITION, TARGET_COLUMNS
 from ledgertide.sources.feed import capture_filter
 
 HOUR_MS = 3_600_000
+SETTLED = 1
 
 
 def change_volume(decoded: DataFrame, tables: list[str]) -> DataFrame:
@@ -34,15 +35,29 @@ def capture_lag(decoded: DataFrame, tables: list[str]) -> DataFrame:
     """Delay from a change's event time in the source to its capture, per table and hour.
 
     ``decoded`` must carry the feed's ``captured_at`` (an instant); the lag of a line is
-    its capture instant (floored to the millisecond) minus its event time. Lines, mean and maximum
+    its capture instant (floored to the millisecond) minus its event time. Each change counts
+    once, at its first delivery, so a replay does not look like lag. Changes, mean and maximum
     lag per captured table and event hour, aggregated map-side first.
     """
     lines = capture_filter(decoded, tables).filter(
         F.col("line_error").isNull() & F.col("event_ms").isNotNull())
     hour = epoch_millis_to_timestamp(F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(HOUR_MS)))
     lag = F.unix_millis(F.col("captured_at")) - F.col("event_ms")
-    return lines.groupBy("source_table", hour.alias("event_hour")).agg(
-        F.count(F.lit(1)).alias("lines"), F.avg(lag).alias("mean_lag_ms"), F.max(lag).alias("max_lag_ms"))
+    firsts = lines.groupBy("source_table", hour.alias("event_hour"), "row_id", *POSITION).agg(
+        F.min_by(lag, "feed_offset").alias("_lag"))
+    lag = F.col("_lag")
+    return firsts.groupBy("source_table", "event_hour").agg(
+        F.count(F.lit(1)).alias("changes"), F.avg(lag).alias("mean_lag_ms"), F.max(lag).alias("max_lag_ms"))
+
+
+def settled_totals(target: DataFrame) -> DataFrame:
+    """Settled records and their total amount per payee and day of the profit time.
+
+    A NULL payee or time is a group of its own; a NULL amount adds nothing. Sums combine
+    map-side, so a payee with very many records is no burden to one task.
+    """
+    return target.filter(F.col("state") == SETTLED).groupBy("user_id", F.to_date("profit_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
 
 
 def rejects_summary(rejects: dict[str, DataFrame]) -> DataFrame:

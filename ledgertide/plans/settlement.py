@@ -31,10 +31,14 @@ REPLACE_REQUIRED = ["from_user_type", "user_type", "amount", "state", "profit_ti
 
 
 class FlowResult(NamedTuple):
-    """Rows for the target (16 columns, the position, ``_deleted``) and quarantined lines."""
+    """Rows for the target (16 columns, the position, ``_deleted``) and quarantined lines.
+
+    ``kept`` are persisted inputs of both, to release once they are written.
+    """
 
     rows: DataFrame
     rejects: DataFrame
+    kept: tuple[DataFrame, ...] = ()
 
 
 def line_rejects(decoded: DataFrame, table: str, typed: DataFrame | None = None) -> DataFrame:

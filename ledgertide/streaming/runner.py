@@ -11,7 +11,7 @@ newer one whatever their arrival.
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -61,25 +61,49 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(offset.alias("feed_offset"), F.col("value").cast("string").alias("value"))
 
 
-def apply_batch(batch: DataFrame, batch_id: int, flow: Callable[[DataFrame], FlowResult],
-                target: KeyedTarget, rejects_path: str, flow_name: str | None = None) -> None:
-    """Run ``flow`` over one micro-batch of feed lines and write its results.
+class Route(NamedTuple):
+    """A flow with the target and the rejects folder that its results go to."""
+
+    flow: Callable[[DataFrame], FlowResult]
+    target: KeyedTarget
+    rejects_path: str
+    flow_name: str | None = None
 
-    The decoded batch is persisted so that rows and rejects parse each line once.
+
+def apply_routes(batch: DataFrame, batch_id: int, routes: list[Route]) -> None:
+    """Run every route's flow over one micro-batch of feed lines and write its results.
+
+    The decoded batch is persisted so that all flows together parse each line once.
     """
     decoded = decode_feed(spread_for_parse(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [decoded]
     try:
-        result = flow(decoded)
-        result.rejects.write.mode("overwrite").parquet(f"{rejects_path.rstrip('/')}/batch={batch_id}")
-        target.write_batch(result.rows, batch_id, flow_name)
+        for route in routes:
+            result = route.flow(decoded)
+            kept.extend(result.kept)
+            result.rejects.write.mode("overwrite").parquet(f"{route.rejects_path.rstrip('/')}/batch={batch_id}")
+            route.target.write_batch(result.rows, batch_id, route.flow_name)
     finally:
-        decoded.unpersist()
+        for df in kept:
+            df.unpersist()
+
+
+def apply_batch(batch: DataFrame, batch_id: int, flow: Callable[[DataFrame], FlowResult],
+                target: KeyedTarget, rejects_path: str, flow_name: str | None = None) -> None:
+    """:func:`apply_routes` for a single flow."""
+    apply_routes(batch, batch_id, [Route(flow, target, rejects_path, flow_name)])
 
 
 def start_sync(feed: DataFrame, flow: Callable[[DataFrame], FlowResult], target: KeyedTarget,
                rejects_path: str, checkpoint: str, trigger: dict | None = None,
                flow_name: str | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Start a sync stream from ``feed`` into ``target``; returns the running query.
+    """:func:`start_routes` for a single flow into ``target``."""
+    return start_routes(feed, [Route(flow, target, rejects_path, flow_name)], checkpoint, trigger, query_name)
+
+
+def start_routes(feed: DataFrame, routes: list[Route], checkpoint: str, trigger: dict | None = None,
+                 query_name: str | None = None) -> StreamingQuery:
+    """Start one stream from ``feed`` that serves all ``routes``; returns the running query.
 
     ``trigger`` defaults to a micro-batch every 5 seconds; pass
     ``{"availableNow": True}`` to consume what is there and stop. Progress is
@@ -87,7 +111,7 @@ def start_sync(feed: DataFrame, flow: Callable[[DataFrame], FlowResult], target:
     after the last committed batch.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id, flow, target, rejects_path, flow_name)
+        apply_routes(batch, batch_id, routes)
 
     writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if query_name:

@@ -66,6 +66,7 @@ JOBS = {
     "account_replace_vs_mirror_diff": jobs.account_replace_vs_mirror_diff,
     "change_volume": jobs.change_volume,
     "capture_lag": jobs.capture_lag,
+    "payee_settlement_totals": jobs.payee_settlement_totals,
     "target_change_preview": jobs.target_change_preview,
     "jdbc_table_scan": jobs.jdbc_table_scan,
     "jdbc_query_scan": jobs.jdbc_query_scan,

@@ -1,8 +1,10 @@
 import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ledgertide.operators.user import (
-    JsonLinesFileWriter, custom_filter, custom_filter_pandas, custom_flat_map, custom_flat_map_pandas, write_with,
+    DbApiUpsertWriter, JsonLinesFileWriter, custom_filter, custom_filter_pandas, custom_flat_map, custom_flat_map_pandas,
+    write_with,
 )
 
 
@@ -39,3 +41,46 @@ def test_row_writer_receives_every_row(spark, scratch):
     write_with(df, lambda: JsonLinesFileWriter(f"{scratch}/out"))
     back = spark.read.schema("id STRING, remark STRING").json(f"{scratch}/out")
     assert back.count() == 50 and back.filter("remark = 'quote \" and \\\\ backslash'").count() == 50
+
+
+def test_unfinished_files_are_not_read(spark, scratch):
+    writer = JsonLinesFileWriter(f"file:{scratch}/out")
+    writer.open(0, 0)
+    writer.process(Row(id="half"))
+    writer.close(RuntimeError("made-up failure of a task"))
+    write_with(spark.createDataFrame([("whole",)], "id STRING"), lambda: JsonLinesFileWriter(f"file:{scratch}/out"))
+    assert [r.id for r in spark.read.schema("id STRING").json(f"{scratch}/out").collect()] == ["whole"]
+
+
+class RecordingConnection:
+    """Stands in for a database connection and records what it is asked to do."""
+
+    def __init__(self):
+        self.calls = []
+
+    def cursor(self):
+        return self
+
+    def executemany(self, statement, parameters):
+        self.calls.append((statement, parameters))
+
+    def commit(self):
+        self.calls.append("commit")
+
+    def close(self):
+        self.calls.append("close")
+
+
+def test_upsert_writer_binds_values_and_writes_the_last_row_of_a_key():
+    connection = RecordingConnection()
+    writer = DbApiUpsertWriter(lambda: connection, "target", ["id", "remark"])
+    writer.open(0, 0)
+    for id_, remark in [("a", "old"), ("b", "it's \\ quoted"), ("a", "new")]:
+        writer.process(Row(id=id_, remark=remark))
+    writer.close(None)
+    assert connection.calls == [
+        ("DELETE FROM target WHERE id = ?", [("a",), ("b",)]),
+        ("INSERT INTO target (id, remark) VALUES (?, ?)", [("a", "new"), ("b", "it's \\ quoted")]),
+        "commit",
+        "close",
+    ]
