@@ -159,7 +159,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id: str = "doc_id", t
         encoder = bpe_encoder(shared.value)
         for batch in batches:
             for rows in in_parts(batch, "text"):
-                ids = [encoder.ids(t.as_py()) for t in rows["text"]]
+                ids = encoder.ids(rows["text"])
                 ends = np.cumsum([0, *[len(x) // 4 for x in ids]], dtype=np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 yield pa.record_batch({"doc_id": rows["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends), values)})

@@ -95,8 +95,8 @@ def pack_documents(
         for whole in batches:
             for batch in in_parts(whole, "text"):
                 rows = []
-                for row, value in enumerate(batch["text"]):
-                    ids = encoder.ids(value.as_py()) + end
+                for row, ids in enumerate(encoder.ids(batch["text"])):
+                    ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at : at + 4 * capacity]
                         length = len(own) // 4

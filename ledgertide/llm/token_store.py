@@ -35,14 +35,15 @@ BLOCK_BYTES = 4 << 20
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, samples: int = 2000, size: int = 64 << 10) -> bytes:
-    """A dictionary from the ids of ``samples`` texts, the first by hash, at most 16 KB each."""
+    """A dictionary from the ids of up to ``samples`` texts, picked by a hash of ``doc_id``, at most 16 KB each."""
 
     def serialised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_json)
         for batch in batches:
-            yield pa.record_batch({"ids": pa.array([encoder.ids(t.as_py())[: 16 << 10] for t in batch["text"]], pa.binary())})
+            yield pa.record_batch({"ids": pa.array([own[: 16 << 10] for own in encoder.ids(batch["text"])], pa.binary())})
 
-    chosen = docs.where("length(text) > 0").orderBy(F.xxhash64("text")).limit(samples).select("text")
+    one_in = docs.count() // samples + 1
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).limit(samples).select("text")
     arrays = [bytes(row.ids) for row in chosen.mapInArrow(serialised, "ids binary").collect()]
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()
@@ -71,8 +72,8 @@ def write_token_store(
         shared = zstandard.ZstdCompressionDict(dictionary)
         zstd, end = zstandard.ZstdCompressor(level=1, dict_data=shared), np.array([end_id], "<u4").tobytes()
         for whole in batches:
-            for batch in in_parts(whole, "text"):
-                ids = [encoder.ids(t.as_py()) + end for t in batch["text"]]
+            for batch in in_parts(whole, "text", 16 << 20):
+                ids = [own + end for own in encoder.ids(batch["text"])]
                 place = pc.fill_null(batch["doc_id"], -(2**63)).to_numpy()
                 yield pa.record_batch(
                     {

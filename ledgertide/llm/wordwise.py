@@ -2,15 +2,19 @@
 
 Byte-level split patterns never match across the start of a word, so the ids of a text are
 the ids of its words one after the other. Words repeat, so a task encodes each distinct one
-once and looks up the rest.
+once and looks up the rest. Arrow splits a batch of texts, numbers their distinct words and
+puts the ids together, so Python handles a word once per batch.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Unicode's White_Space characters, which is what \s means to the tokenizers.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A space inside a run of white space, where a plain split at spaces would part the run.
@@ -18,14 +22,6 @@ MIXED_RUN = re.compile(f"[{SPACE}] (?:[{SPACE}]|\\Z)")
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
-def pieces(text: str) -> list[str]:
-    """``text`` in pieces that end only where the split pattern ends a match too."""
-    if MIXED_RUN.search(text):
-        return PIECE.findall(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
-
-
 class WordEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
@@ -37,15 +33,38 @@ class WordEncoder:
         self.encode, self.limit = encode, limit
         self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str | None) -> bytes:
-        """The ids of ``text``; none for null."""
-        parts = pieces(text or "")
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each of ``texts``; none for null."""
         if len(self.known) > self.limit:
             self.known.clear()
-        new = list(set(parts).difference(self.known))
+        texts = pc.fill_null(texts, "")
+        mixed = np.array([MIXED_RUN.search(text) is not None for text in texts.to_pylist()], bool)
+        out = np.empty(len(texts), object)
+        if not mixed.all():
+            out[~mixed] = self._joined(pc.split_pattern(texts.filter(pa.array(~mixed)), " "), " ")
+        if mixed.any():
+            found = [PIECE.findall(text) for text in texts.filter(pa.array(mixed)).to_pylist()]
+            out[mixed] = self._joined(pa.array(found, pa.list_(pa.string())), "")
+        return out.tolist()
+
+    def _joined(self, words: pa.ListArray, before: str) -> np.ndarray:
+        """The ids of each list of words, where ``before`` precedes all but a list's first."""
+        bounds = words.offsets.to_numpy()
+        coded = words.values.dictionary_encode()
+        distinct, at = [before + word for word in coded.dictionary.to_pylist()], coded.indices.to_numpy().copy()
+        if before:
+            at[bounds[:-1]] = len(distinct) + np.arange(len(words))
+            distinct += words.values.take(pa.array(bounds[:-1])).to_pylist()
+        new = list(set(distinct).difference(self.known))
         if new:
             self.known.update(zip(new, self.encode(new), strict=True))
-        return b"".join(map(self.known.__getitem__, parts))
+        found = [self.known[word] for word in distinct]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
+        ids = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<u4")).take(pa.array(at))
+        cuts = (4 * ids.offsets.to_numpy()[bounds]).tolist()
+        blob, out = ids.values.to_numpy().tobytes(), np.empty(len(words), object)
+        out[:] = [blob[start:stop] for start, stop in zip(cuts, cuts[1:])]
+        return out
 
 
 _ENCODERS: dict[object, WordEncoder] = {}
@@ -63,32 +82,29 @@ def library_encoder(tokenizer_json: str) -> WordEncoder:
     """An encoder of the tokenizers library for the JSON text of a byte-level tokenizer.
 
     Strings of special tokens count as ordinary text and no special tokens are added. New
-    words go to the library many at a time, parted by a special token: the library splits
-    at those before anything else, so it encodes each word on its own.
+    words go to the library many at a time, as words already split: it encodes each on its
+    own and says which word an id belongs to.
     """
 
     def build() -> Callable[[list[str]], list[bytes]]:
         import os
 
-        import numpy as np
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        plain, parted = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
-        plain.encode_special_tokens = True
-        mark, separator = max((k, t.content) for k, t in parted.get_added_tokens_decoder().items())
-
-        def alone(piece: str) -> bytes:
-            return array("I", plain.encode(piece, add_special_tokens=False).ids).tobytes()
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = True
 
         def encode(new: list[str]) -> list[bytes]:
-            joined = separator.join("" if "<" in piece else piece for piece in new)
-            ids = np.array(parted.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(ids == mark)
-            blob = ids.tobytes()
-            bounds = zip([0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(blob)], strict=True)
-            return [alone(p) if "<" in p else blob[i:j] for p, (i, j) in zip(new, bounds, strict=True)]
+            out = []
+            for i in range(0, len(new), 1 << 13):
+                some = new[i : i + (1 << 13)]
+                coded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                blob = np.array(coded.ids, "<u4").tobytes()
+                sizes = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(some))
+                cuts = np.cumsum([0, *(4 * sizes)]).tolist()
+                out += [blob[start:stop] for start, stop in zip(cuts, cuts[1:])]
+            return out
 
         return encode
 
