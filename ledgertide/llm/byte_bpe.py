@@ -147,7 +147,7 @@ def bpe_encoder(table: PerfectHash) -> WordEncoder:
 
         return encode
 
-    return worker_encoder(("byte-bpe", table.size, hash(tuple(table.tokens[:64]))), build)
+    return worker_encoder(("byte-bpe", table.size, hash(tuple(table.tokens[:64]))), build, limit=600_000)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -177,10 +177,10 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
         for batch in batches:
-            decoded = []
-            for ids in batch["ids"]:
-                decoded.append(b"".join(map(token, ids.values.to_numpy().tolist())))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": pa.array(decoded, pa.binary())})
+            for i in range(0, batch.num_rows, 512):
+                rows = batch.slice(i, 512)
+                decoded = [b"".join(map(token, ids.values.to_numpy().tolist())) for ids in rows["ids"]]
+                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": rows["ids"], "decoded": pa.array(decoded, pa.binary())})
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, decoded binary")

@@ -70,11 +70,13 @@ class WordEncoder:
 _ENCODERS: dict[object, WordEncoder] = {}
 
 
-def worker_encoder(key: object, build: Callable[[], Callable[[list[str]], list[bytes]]]) -> WordEncoder:
-    """This Python worker's encoder for ``key``, kept between tasks."""
+def worker_encoder(
+    key: object, build: Callable[[], Callable[[list[str]], list[bytes]]], limit: int = 1_200_000
+) -> WordEncoder:
+    """This Python worker's encoder for ``key``, kept between tasks; ``limit`` as in WordEncoder."""
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(build())
+        _ENCODERS[key] = WordEncoder(build(), limit)
     return _ENCODERS[key]
 
 
