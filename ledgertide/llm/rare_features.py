@@ -3,8 +3,9 @@
 A feature is a window of 64 bytes. Its Shannon entropy says what kind of data it holds, and
 the rarer its entropy is over all windows of the corpus, the less likely it occurs in other
 documents by chance. Each neighbourhood of 64 windows votes for its rarest one; windows with
-enough votes go into a chain of Bloom filters, 160 to a filter. Two fingerprints are as
-alike as the bits their filters share beyond what chance explains.
+enough votes, or else the most of their text, go into a chain of Bloom filters, 160 to a
+filter. Two fingerprints are as alike as the bits their filters share beyond what chance
+explains.
 
 Defined results: null and empty texts have an empty fingerprint, like only other empty ones;
 shorter texts than a window are one feature; equal texts have equal fingerprints; an empty
@@ -102,8 +103,11 @@ def fingerprints(texts: list[str | None], ranks: np.ndarray) -> list[bytes]:
     for step in (1, 2, 4, 8, 16, 32):
         best = np.minimum(best[:-step], best[step:])
     votes = np.bincount(best[inside] & ((1 << 40) - 1), minlength=n)
-    # A text too short for that many neighbourhoods lets its rarest windows pass.
+    # A text too short for that many neighbourhoods lets its rarest windows pass. Where votes
+    # scatter, as over a repeated unit, the windows with the most of them pass.
     needed = np.minimum(VOTES, np.maximum(1, (stops - starts - WINDOW + 1) // 2))
+    full = np.flatnonzero(stops > starts)
+    needed[full] = np.minimum(needed[full], np.maximum.reduceat(votes, starts[full]))
     chosen = np.flatnonzero(inside & (votes >= needed[row]))
     word = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     feature = np.zeros(len(chosen), np.uint64)

@@ -39,3 +39,14 @@ def test_edited_texts_stay_near_and_others_do_not(docs, no_docs, rows):
 def test_likeness():
     assert rf.likeness(b"", b"") == 1 and rf.likeness(b"", b"\x01" * 256) == 0
     assert rf.likeness(b"\x01" * 256, b"\x01" * 256) == 1
+
+
+def test_only_empty_texts_have_an_empty_fingerprint():
+    rng = np.random.default_rng(0)
+    short = ["".join(rng.choice(list("abcdefgh rstuvw"), n)) for n in range(1, 200)]
+    texts = ["a" * 200, "", "b" * 200, "ab" * 100, "fifteen letters" * 40, None, *short]
+    prints = rf.fingerprints(texts, np.arange(rf.LEVELS))
+    assert [not p for p in prints] == [not t for t in texts]
+    assert len(set(prints)) == len(texts) - 1
+    assert rf.likeness(prints[0], prints[2]) < 0.5 and rf.likeness(prints[0], prints[1]) == 0
+    assert rf.fingerprints(["a" * 200], np.arange(rf.LEVELS)) == prints[:1]
