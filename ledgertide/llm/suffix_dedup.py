@@ -8,7 +8,9 @@ content alone, so equal windows share it, and neighbouring windows mostly do: th
 together as one stretch of text to the task that owns the digit. There each pass reads eight
 more bytes and drops groups that hold one document only. Stretches that a smaller document
 of the same input batch has as well are settled before the shuffle, so a passage in a third
-of all documents sends one copy per batch.
+of all documents sends one copy per batch. Where such a passage begins and ends, each document
+has a stretch of its own with the same first digit. Digits that crowd a task are therefore
+counted first, and their windows travel singly, dealt by a hash of all their bytes.
 
 Defined results: a null text counts as empty; texts shorter than ``depth`` stay whole; rows
 with a null id neither lose bytes nor take any; rows that repeat an id take none from each
@@ -31,6 +33,7 @@ from ledgertide.llm.storage import partitions, stored
 from ledgertide.session import ship_package
 
 GRAM = 16  # bytes
+SLOTS = 64  # classes of first digits that are counted, per bucket
 FIELDS = {"size": np.uint16, "gram": np.uint8, "at": np.int32, "doc": np.int64, "text_key": np.int64}
 
 
@@ -55,6 +58,21 @@ def first_digits(data: np.ndarray, depth: int) -> np.ndarray:
     return least
 
 
+def slots(digit: np.ndarray, buckets: int) -> np.ndarray:
+    """The class of each first digit; modulo ``buckets`` it is the digit's bucket."""
+    return ((digit >> np.uint64(8)) % np.uint64(SLOTS * buckets)).astype(np.int64)
+
+
+def window_hashes(data: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
+    """A hash of all bytes of each window at ``at``."""
+    word, mixed = words64(data), np.zeros(len(at), np.uint64)
+    with np.errstate(over="ignore"):
+        for offset in [*range(0, depth - 8, 8), depth - 8]:
+            mixed = (mixed ^ word[at + offset]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
 def merged(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Spans in order of row, start and stop, with those of a row that touch made one.
 
@@ -126,14 +144,34 @@ def repeated_windows(data: np.ndarray, at: np.ndarray, group: np.ndarray, doc: n
     return rest[doc[rest] > least]
 
 
-def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
-    """``doc``, ``text_key``, ``start``, ``stop``: bytes of ``docs`` that an earlier one has.
+def crowded_slots(docs: DataFrame, depth: int, buckets: int) -> np.ndarray:
+    """The slots with many stretches: all with half a bucket's even share, none below a quarter.
 
-    ``docs`` has ``doc`` (a long, not null), ``text`` and ``text_key``, a hash of it.
+    A task reports the slots that reach a quarter of that share of its own stretches, so what
+    it leaves out of a slot stays below a quarter in total.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    buckets = 2 * partitions(spark)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS * buckets, np.int64)
+        for whole in batches:
+            for batch in in_parts(whole, "text", 2 << 20):
+                blob = "".join(batch["text"].to_pylist()).encode() + bytes(8)
+                if len(blob) >= depth + 8:
+                    digit = first_digits(np.frombuffer(blob, np.uint8), depth)
+                    digit = digit[np.r_[True, digit[1:] != digit[:-1]]]
+                    seen += np.bincount(slots(digit, buckets), minlength=len(seen))
+        many = np.flatnonzero(seen * 4 * buckets >= max(1, seen.sum()))
+        yield pa.record_batch({"slot": pa.array(np.r_[-1, many]), "n": pa.array(np.r_[seen.sum(), seen[many]])})
+
+    counted = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    # The sum of all comes first; no more than four slots a bucket can have a quarter of its share.
+    most = counted.orderBy(F.desc("n"), "slot").limit(4 * buckets + 1).collect()
+    return np.array([r.slot for r in most if r.slot >= 0 and r.n * 4 * buckets >= most[0].n], np.int64)
+
+
+def dealt_stretches(docs: DataFrame, depth: int, buckets: int) -> DataFrame:
+    """The stretches of ``docs`` packed by ``bucket``, and the spans that are settled already."""
+    crowded = crowded_slots(docs, depth, buckets)
     spans = "start binary, stop binary, " + ", ".join(f"{name} binary" for name in FIELDS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,25 +193,41 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
                 stops = np.r_[np.flatnonzero(change)[1:], len(digit)][(np.cumsum(change) - 1)[start]]
                 row = row[start]
                 stop = np.minimum(stops - 1 + depth, ends[row])
-                bucket = ((digit[start] >> np.uint64(8)) % np.uint64(buckets)).astype(int)
-                gram = ((digit[start] - start.astype(np.uint64)) & np.uint64(255)).astype(np.uint8)
-                doc, key = batch["doc"].to_numpy()[row], batch["text_key"].to_numpy()[row]
-                at = start - (ends - [len(t) for t in texts])[row]
-                stretches = [blob[a:b] for a, b in zip(start.tolist(), stop.tolist())]
-                first = first_docs(stretches, doc)
-                known = np.flatnonzero(first < doc)
-                if len(known):
+                docs_of, keys, begins = batch["doc"].to_numpy(), batch["text_key"].to_numpy(), ends - [len(t) for t in texts]
+                slot = slots(digit[start], buckets)
+                old = firsts(blob, start, stop, docs_of[row]) < docs_of[row]
+                known = [(row[old], start[old], stop[old])]
+                row, start, stop, slot = (x[~old] for x in (row, start, stop, slot))
+                bucket, alone = slot % buckets, np.isin(slot, crowded)
+                if alone.any():
+                    count = (stop - start - depth + 1)[alone]
+                    at = np.repeat(start[alone], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                    of = np.repeat(row[alone], count)
+                    old = firsts(blob, at, at + depth, docs_of[of]) < docs_of[of]
+                    known.append((of[old], at[old], at[old] + depth))
+                    of, at = of[~old], at[~old]
+                    dealt = (window_hashes(np.frombuffer(blob, np.uint8), at, depth) % np.uint64(buckets)).astype(np.int64)
+                    parts = (row, of), (start, at), (stop, at + depth), (bucket, dealt)
+                    row, start, stop, bucket = (np.r_[x[~alone], y] for x, y in parts)
+                gone, a, b = (np.concatenate(x) for x in zip(*known))
+                if len(gone):
                     # Rows differ even where ids repeat, so they part the spans.
-                    new, a, b = merged(row[known], at[known], (at + stop - start)[known])
-                    yield out(own, a, b, {"doc": doc[known[new]], "text_key": key[known[new]]}, [])
-                rest = np.flatnonzero(first == doc)
-                rest = rest[np.argsort(bucket[rest], kind="stable")]
-                edges = np.flatnonzero(np.r_[True, np.diff(bucket[rest]) != 0, True]) if len(rest) else []
-                fields = {"size": stop - start, "gram": gram, "at": at, "doc": doc, "text_key": key}
+                    order = np.lexsort((a, gone))
+                    gone, a, b = gone[order], a[order], b[order]
+                    new, a, b = merged(gone, a, b)
+                    gone = gone[new]
+                    yield out(own, a - begins[gone], b - begins[gone], {"doc": docs_of[gone], "text_key": keys[gone]}, [])
+                order = np.argsort(bucket, kind="stable")
+                row, start, stop, bucket = (x[order] for x in (row, start, stop, bucket))
+                gram = (digit[start] - start.astype(np.uint64)) & np.uint64(255)
+                fields = {"size": stop - start, "gram": gram, "at": start - begins[row], "doc": docs_of[row], "text_key": keys[row]}
+                edges = np.flatnonzero(np.r_[True, np.diff(bucket) != 0, True]) if len(bucket) else []
                 for a, b in zip(edges, edges[1:]):
-                    some = rest[a:b]
-                    content = [stretches[i] for i in some.tolist()]
-                    yield out(int(bucket[some[0]]), None, None, {n: v[some] for n, v in fields.items()}, content)
+                    content = [blob[i:j] for i, j in zip(start[a:b].tolist(), stop[a:b].tolist())]
+                    yield out(int(bucket[a]), None, None, {n: v[a:b] for n, v in fields.items()}, content)
+
+    def firsts(blob: bytes, start: np.ndarray, stop: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        return first_docs([blob[a:b] for a, b in zip(start.tolist(), stop.tolist())], doc)
 
     def out(bucket: int, start, stop, fields: dict, content: list[bytes]) -> pa.RecordBatch:
         pack, columns = zstandard.ZstdCompressor(3).compress, {"bucket": pa.array([bucket], pa.int32())}
@@ -184,6 +238,18 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
             columns[name] = pa.array([packed], pa.binary())
         return pa.record_batch(columns | {"content": pa.array([pack(b"".join(content))], pa.binary())})
 
+    return docs.select("doc", "text_key", "text").mapInArrow(cut, f"bucket int, {spans}, content binary")
+
+
+def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
+    """``doc``, ``text_key``, ``start``, ``stop``: bytes of ``docs`` that an earlier one has.
+
+    ``docs`` has ``doc`` (a long, not null), ``text`` and ``text_key``, a hash of it.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    buckets = 2 * partitions(spark)
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack, held, contents = zstandard.ZstdDecompressor().decompress, {n: [] for n in FIELDS}, []
         for batch in batches:
@@ -226,8 +292,7 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
         yield pa.record_batch({"doc": pa.array(doc[picked]), "text_key": pa.array(key[picked]), "start": pa.array(a), "stop": pa.array(b)})
 
     return (
-        docs.select("doc", "text_key", "text")
-        .mapInArrow(cut, f"bucket int, {spans}, content binary")
+        dealt_stretches(docs, depth, buckets)
         .repartitionById(buckets, "bucket")
         .mapInArrow(sort, "doc long, text_key long, start long, stop long")
     )

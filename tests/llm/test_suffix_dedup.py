@@ -1,6 +1,12 @@
+import random
+from collections import Counter
+
+import numpy as np
 import pytest
+import zstandard
 
-from ledgertide.llm.suffix_dedup import drop_repeats, remove_repeats
+from ledgertide.llm.suffix_dedup import dealt_stretches, drop_repeats, remove_repeats
+from ledgertide.session import ship_package
 
 
 def by_hand(rows, depth):
@@ -40,3 +46,27 @@ def test_rows_keep_their_columns(docs, rows):
     assert left.schema.names == docs.schema.names
     want = {k: v[0].decode(errors="ignore") for k, v in by_hand(rows, 50).items() if v[0] or not v[1]}
     assert sorted(r.text or "" for r in left.collect()) == sorted(want[(i, t)] for i, t in rows if (i, t) in want)
+
+
+def around_a_passage(n):
+    """Invented texts that all have one passage, each between words of its own."""
+    rng = random.Random(1)
+    passage, *own = ("".join(rng.choices("abcdefghijklmnop ", k=k)) for k in [150, *[60] * (2 * n)])
+    return [(i, own[2 * i] + passage + own[2 * i + 1]) for i in range(n)]
+
+
+def test_a_passage_in_every_text_crowds_no_bucket(spark):
+    ship_package(spark)
+    docs = spark.createDataFrame([(i, t, i) for i, t in around_a_passage(2000)], "doc long, text string, text_key long")
+    windows = Counter()
+    for r in dealt_stretches(docs, 50, 40).where("start is null").collect():
+        sizes = np.frombuffer(zstandard.ZstdDecompressor().decompress(r["size"]), np.uint16)
+        windows[r.bucket] += int((sizes - 49).sum())
+    assert len(windows) == 40 and max(windows.values()) < 1.6 * sum(windows.values()) / 40
+
+
+def test_cuts_around_a_passage_in_every_text(spark):
+    rows = around_a_passage(300)
+    want = by_hand(rows, 50)
+    for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect():
+        assert (bytes(r.repeats.kept), r.repeats.n_removed, r.repeats.n_spans) == want[(r.doc_id, r.text)]
