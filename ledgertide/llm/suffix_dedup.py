@@ -298,7 +298,22 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _cut(docs: DataFrame, depth: int, id: str, text: str) -> DataFrame:
+def _whole_characters(span: F.Column) -> F.Column:
+    """``span`` of the UTF-8 column ``data``, widened to the characters that it cuts."""
+
+    def inside(at: F.Column) -> F.Column:
+        byte = F.substring(F.col("data"), (at + 1).cast("int"), F.lit(1))
+        return (byte >= F.lit(b"\x80")) & (byte < F.lit(b"\xc0"))
+
+    def edge(at: F.Column, step: int) -> F.Column:
+        # A character has three bytes at most after its first.
+        near = F.when(~inside(at), at).when(~inside(at + step), at + step).when(~inside(at + 2 * step), at + 2 * step)
+        return near.otherwise(at + 3 * step)
+
+    return F.struct(edge(span["start"], -1).alias("start"), edge(span["stop"], 1).alias("stop"))
+
+
+def _cut(docs: DataFrame, depth: int, id: str, text: str, whole_characters: bool = False) -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, with the struct ``repeats`` beside it."""
     key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     rows = docs.select(F.col(id).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"), key.alias("text_key"))
@@ -327,8 +342,9 @@ def _cut(docs: DataFrame, depth: int, id: str, text: str) -> DataFrame:
         return F.struct(F.concat(state["kept"], tail).alias("kept"), state["n_spans"].alias("n_spans"))
 
     empty = F.array().cast("array<struct<start:bigint,stop:bigint>>")
+    gone = F.transform("spans", _whole_characters) if whole_characters else F.col("spans")
     cut = joined.select("row", data.alias("data"), "spans").withColumn(
-        "cut", F.aggregate(F.coalesce("spans", empty), none, step, finish)
+        "cut", F.aggregate(F.coalesce(gone, empty), none, step, finish)
     )
     removed = (F.length("data") - F.length("cut.kept")).cast("long").alias("n_removed")
     return cut.select("row", F.struct("cut.kept", removed, "cut.n_spans").alias("repeats"))
@@ -350,9 +366,7 @@ def drop_repeats(docs: DataFrame, depth: int = 50, id: str = "doc_id", text: str
 
     A cut can fall inside a character; what is left of such a character goes too.
     """
-    cut = _cut(docs, depth, id, text)
-    left = F.when(F.col("repeats.n_removed") == 0, F.col("row")[text]).otherwise(
-        F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    )
+    cut = _cut(docs, depth, id, text, whole_characters=True)
+    left = F.when(F.col("repeats.n_removed") == 0, F.col("row")[text]).otherwise(F.col("repeats.kept").cast("string"))
     columns = [left.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns]
     return cut.where("repeats.n_removed = 0 or length(repeats.kept) > 0").select(*columns)

@@ -70,3 +70,12 @@ def test_cuts_around_a_passage_in_every_text(spark):
     want = by_hand(rows, 50)
     for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect():
         assert (bytes(r.repeats.kept), r.repeats.n_removed, r.repeats.n_spans) == want[(r.doc_id, r.text)]
+
+
+def test_only_characters_at_a_cut_are_trimmed(spark):
+    # Invented texts; the replacement characters stand for text that was damaged before it came here.
+    shared = "a line of fifty bytes and more that two texts share"
+    rows = [(1, f"é{shared}\U0001f642"), (2, f"own \ufffd text è{shared}\U0001f643 and \ufffd more"), (3, f"ß{shared}é"), (4, f"é{shared}\U0001f642é")]
+    # Emoji and their neighbours share three of four bytes, which belong to the repeated string.
+    left = drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in left} == {1: rows[0][1], 2: "own \ufffd text è and \ufffd more", 3: "ßé", 4: "é"}
