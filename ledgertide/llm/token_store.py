@@ -32,6 +32,13 @@ BLOCK = (
     "offsets array<long>, frames binary"
 )
 BLOCK_BYTES = 4 << 20
+EXCERPT_BYTES = 16 << 10
+
+
+def excerpt(ids: bytes) -> bytes:
+    """At most 16 KB of a text's ids, from a place given by their hash, so that all parts of texts are met."""
+    start = 4 * (xxhash.xxh3_64_intdigest(ids) % (max(0, len(ids) - EXCERPT_BYTES) // 4 + 1))
+    return ids[start : start + EXCERPT_BYTES]
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, samples: int = 2000, size: int = 64 << 10) -> bytes:
@@ -40,7 +47,7 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, samples: int = 2000,
     def serialised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_json)
         for batch in batches:
-            yield pa.record_batch({"ids": pa.array([own[: 16 << 10] for own in encoder.ids(batch["text"])], pa.binary())})
+            yield pa.record_batch({"ids": pa.array([excerpt(own) for own in encoder.ids(batch["text"])], pa.binary())})
 
     one_in = docs.count() // samples + 1
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).limit(samples).select("text")

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from ledgertide.llm.packing import pack_documents, plan_sequences
 from ledgertide.llm.queries import tokenizer_json
-from ledgertide.llm.token_store import read_token_store, write_token_store
+from ledgertide.llm.token_store import excerpt, read_token_store, write_token_store
 
 
 def library(folder, name):
@@ -55,3 +55,11 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, docs, no_docs, rows, t
 def test_long_pieces_share_a_sequence_in_pairs():
     assert len({sequence for _, _, sequence, _ in plan_sequences({6: 1, 4: 1, 5: 1, 3: 1, 2: 1}, 10)}) == 2
     assert plan_sequences({}, 10) == []
+
+
+def test_excerpts_come_from_all_parts_of_long_texts():
+    texts = [np.arange(n, n + 20_000, dtype="<u4") for n in range(200)]
+    starts = [int(np.frombuffer(excerpt(ids.tobytes()), "<u4")[0] - ids[0]) for ids in texts]
+    assert min(starts) < 4_000 and max(starts) > 12_000
+    assert {len(excerpt(ids.tobytes())) for ids in texts} == {16 << 10}
+    assert excerpt(texts[0][:10].tobytes()) == texts[0][:10].tobytes() and excerpt(b"") == b""
