@@ -17,13 +17,10 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def varied_dataset(root: str) -> str:
-    """The small copy of the tables with nulls and repeated rows, else sf0.01."""
-    return "odd" if os.path.isdir(os.path.join(root, "odd")) else "sf0.01"
-
-
 @pytest.fixture(scope="session")
 def varied_dir(data_root) -> str:
+    from varied import varied_dataset
+
     return os.path.join(data_root, varied_dataset(data_root))
 
 

@@ -8,7 +8,7 @@ from ledgertide import jobs
 from ledgertide.oracle import oracle_queries
 
 from compare import compare
-from conftest import varied_dataset
+from varied import varied_dataset
 
 JOBS = {
     "cdc_envelope_scan": jobs.envelope_scan,
