@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertide.llm import byte_bpe, exact_dedup, html_text, language_id, packing, rare_features, simhash, suffix_dedup
-from ledgertide.llm import token_store, url_rules
+from ledgertide.llm import byte_bpe, exact_dedup, fill_middle, html_text, language_id, packing, rare_features, ranked_search
+from ledgertide.llm import simhash, suffix_dedup, token_store, url_rules, word_bpe
 from ledgertide.llm.storage import table
 from ledgertide.session import run_dir
 
@@ -121,3 +121,33 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every piece of every document goes in sequences of at most 2048 tokens."""
     return packing.pack_documents(table(spark, base_dir, "documents"), tokenizer_json(spark, "word_bpe_49k.json"))
+
+
+def word_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of every document in a vocabulary of words, and the text they decode to, as digests."""
+    tokenizer = tokenizer_json(spark, "word_bpe_49k.json")
+    encoded = word_bpe.encode_texts(table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer)
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(word_bpe.decoded(encoded, tokenizer).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search_items(table(spark, base_dir, "benchmark"), table(spark, base_dir, "documents"), k=20)
+
+
+def fill_in_middle_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and the text rebuilt from that, as digests."""
+    return fill_middle.fill_in_middle(table(spark, base_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("transformed").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored().cast("binary"), 256).alias("restored_sha256"),
+    )

@@ -1,21 +1,18 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
 
 @pytest.fixture(scope="session")
 def rows() -> list:
-    from rows import documents
+    from corpus_rows import documents
 
     return documents()
 
 
 @pytest.fixture(scope="session")
 def docs(spark, rows):
-    from rows import frame
+    from corpus_rows import frame
 
     return frame(spark, rows).cache()
 
