@@ -126,12 +126,12 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document in a vocabulary of words, and the text they decode to, as digests."""
     tokenizer = tokenizer_json(spark, "word_bpe_49k.json")
-    encoded = word_bpe.encode_texts(table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer)
-    return encoded.select(
+    decoded = word_bpe.decode_ids(word_bpe.encode_texts(table(spark, base_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(word_bpe.decoded(encoded, tokenizer).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

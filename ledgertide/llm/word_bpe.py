@@ -6,145 +6,167 @@ certain cut, and what is left and right of it is encoded on its own. Fragments b
 are short and repeat across words, so a worker merges each distinct fragment once.
 
 Defined results: a null or empty text has no ids and decodes to an empty text; strings of
-special tokens count as ordinary text; repeated rows are encoded alike; columns named like a
-result are replaced.
+special tokens count as ordinary text; repeated rows are encoded alike; other columns of the
+input are left out.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.llm.batches import in_parts
-from ledgertide.llm.wordwise import worker_encoder
+from ledgertide.llm.wordwise import WordEncoder, encoded_words, worker_encoder
 from ledgertide.session import ship_package
 
+PLAIN = re.compile("[ -&(-~]*")  # printable ASCII without the apostrophe, which begins endings like 's
+
 
 class ForcedBoundaryBpe:
-    """Encodes words, given in the tokenizer's byte alphabet, as token ids."""
-
-    def __init__(self, model: dict, limit: int = 400_000):
-        vocab, self.end = model["vocab"], model["end_of_word_suffix"] or ""
-        self.inner = {char: vocab[char] for char in vocab if len(char) == 1}
-        self.last = {char: vocab[char + self.end] for char in self.inner if char + self.end in vocab}
-        self.merges = {
-            (vocab[left], vocab[right]): (rank, vocab[left + right]) for rank, (left, right) in enumerate(model["merges"])
-        }
-        # Neighbours within tokens; the second of a pair may be the last of its word.
-        self.joined, self.joined_last = set(), set()
-        for token in vocab:
-            ends = bool(self.end) and token.endswith(self.end) and token != self.end
-            chars = token[: -len(self.end)] if ends else token
-            pairs = [chars[i : i + 2] for i in range(len(chars) - 1)]
-            if ends and pairs:
-                self.joined_last.add(pairs.pop())
-            self.joined.update(pairs)
-        if not self.end:
-            self.joined_last = self.joined
-        self.limit = limit
-        self.known: dict[tuple[str, bool], list[int]] = {}
-
-    def fragments(self, word: str) -> list[str]:
-        """``word`` cut wherever no token holds the two symbols side by side."""
-        cuts = [i for i in range(1, len(word) - 1) if word[i - 1 : i + 1] not in self.joined]
-        if len(word) > 1 and word[-2:] not in self.joined_last:
-            cuts.append(len(word) - 1)
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
-
-    def ids(self, word: str) -> list[int]:
-        """The ids of a word: those of its fragments, one after the other."""
-        pieces = self.fragments(word)
-        out: list[int] = []
-        for i, piece in enumerate(pieces, 1):
-            key = piece, i == len(pieces)
-            if key not in self.known:
-                if len(self.known) > self.limit:
-                    self.known.clear()
-                self.known[key] = self.merged(*key)
-            out += self.known[key]
-        return out
+    """Encodes pieces of text with the JSON text of a tokenizer that marks the ends of words.
 
-    def merged(self, piece: str, ends_word: bool) -> list[int]:
-        """Ids of a fragment: neighbours merge by rank, then leftmost, until none can."""
-        ids = [self.inner[char] for char in piece]
-        if ends_word:
-            ids[-1] = self.last[piece[-1]]
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap: list[tuple[int, int, int, int, int]] = []
-
-        def offer(i: int, j: int) -> None:
-            found = self.merges.get((ids[i], ids[j]))
-            if found:
-                heapq.heappush(heap, (found[0], i, ids[i], ids[j], found[1]))
-
-        for i in range(len(ids) - 1):
-            offer(i, i + 1)
-        while heap:
-            _, i, left, right, new = heapq.heappop(heap)
-            j = after[i]
-            if ids[i] != left or j >= len(ids) or ids[j] != right:
-                continue
-            ids[i], ids[j], after[i] = new, -1, after[j]
-            if after[i] < len(ids):
-                before[after[i]] = i
-                offer(i, after[i])
-            if before[i] >= 0:
-                offer(before[i], i)
-        return [id for id in ids if id >= 0]
-
-
-def word_encoder(tokenizer_json: str):
-    """This worker's encoder of whole texts for the JSON text of a tokenizer."""
+    The library normalises pieces and splits them into words and single symbols; for plain
+    ASCII a table of bytes does the same, where it agrees with the library on every pair of
+    characters. The cuts of all pieces are then found at once, in a table of the neighbours
+    within tokens. The last symbol of a word has no neighbour after it, so words are cut from
+    each other as well.
+    """
 
-    def build() -> Callable[[list[str]], list[bytes]]:
+    def __init__(self, tokenizer_json: str, limit: int = 300_000):
         from tokenizers import Tokenizer
+        from tokenizers.models import BPE
+
+        parts = json.loads(tokenizer_json)
+        vocab, end = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
+        if not end:
+            raise ValueError("the vocabulary does not mark the ends of words")
+        spelt = {token: self.spelling(token, end) for token in vocab}
+        symbols = {token: i for i, token in enumerate(t for t, own in spelt.items() if len(own) == 1)}
+        self.chars = [symbol.removesuffix(end) for symbol in symbols]
+        self.ends_word = [len(symbol) > 1 for symbol in symbols]
+        self.joined = np.zeros((len(symbols), len(symbols)), bool)
+        for own in spelt.values():
+            at = [symbols[symbol] for symbol in own]
+            self.joined[at[:-1], at[1:]] = True
+        self.splitter = Tokenizer.from_str(tokenizer_json)
+        self.splitter.encode_special_tokens = True
+        self.splitter.model = BPE(vocab=symbols, merges=[], end_of_word_suffix=end)
+        # Fragments go to the library as they are; only those that end a word get its mark.
+        parts |= {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}
+        self.mergers = {True: Tokenizer.from_str(json.dumps(parts))}
+        parts["model"]["end_of_word_suffix"] = None
+        self.mergers[False] = Tokenizer.from_str(json.dumps(parts))
+        self.limit = limit
+        self.known: dict[bytes, bytes] = {}
+        chars = [chr(b).lower() if 32 < b < 127 else " " for b in range(128)]
+        self.inner = np.array([symbols.get(c, 0) for c in chars], np.uint16)
+        self.last = np.array([symbols.get(c + end, 0) for c in chars], np.uint16)
+        self.kind = np.array([0 if c == " " else 1 if c.isalpha() else 2 if c.isdigit() else 3 for c in chars], np.uint8)
+        pairs = [a + b for a in map(chr, range(32, 127)) for b in map(chr, range(32, 127)) if PLAIN.fullmatch(a + b)]
+        agree = zip(self.plain_symbols(pairs), self.library_symbols(pairs))
+        self.trusted = all(np.array_equal(own, library) for own, library in agree)
+
+    @staticmethod
+    def spelling(token: str, end: str) -> list[str]:
+        """The symbols that merge into ``token``."""
+        if not token.endswith(end) or token == end:
+            return list(token)
+        return [*token[: -len(end) - 1], token[-len(end) - 1 :]]
+
+    def library_symbols(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all pieces, and the piece that each belongs to."""
+        coded = self.splitter.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        return np.array(coded.ids, np.uint16), np.array(coded.word_ids, np.int64)
+
+    def plain_symbols(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for printable ASCII: runs of letters, single digits and runs of other signs."""
+        data = np.frombuffer("\n".join(pieces).encode(), np.uint8)
+        kind = self.kind[data]
+        ends = np.r_[kind[1:] != kind[:-1], True][: len(kind)] | (kind == 2)
+        symbol, piece = np.where(ends, self.last[data], self.inner[data]), np.cumsum(data == 10)
+        return symbol[kind > 0], piece[kind > 0]
+
+    def fragments(self, symbol: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """The symbols cut at forced boundaries, and where each fragment begins."""
+        starts = np.flatnonzero(np.r_[True, ~self.joined[symbol[:-1], symbol[1:]]][: len(symbol)])
+        blob, edges = symbol.tobytes(), [*(2 * starts).tolist(), 2 * len(symbol)]
+        return [blob[a:b] for a, b in zip(edges, edges[1:])], starts
+
+    def joined_ids(self, symbol: np.ndarray, piece: np.ndarray, pieces: int) -> list[bytes]:
+        """The ids of each piece: those of its fragments, one after the other."""
+        fragments, starts = self.fragments(symbol)
+        self.learn(set(fragments).difference(self.known))
+        found = [self.known[fragment] for fragment in fragments]
+        begins = np.searchsorted(piece[starts], np.arange(pieces + 1)).tolist()
+        return [b"".join(found[a:b]) for a, b in zip(begins, begins[1:])]
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as little-endian unsigned 32-bit integers."""
+        out = []
+        for i in range(0, len(pieces), 1 << 13):
+            some = pieces[i : i + (1 << 13)]
+            if len(self.known) > self.limit:
+                self.known.clear()
+            plain = [self.trusted and PLAIN.fullmatch(piece) is not None for piece in some]
+            ways = {True: self.plain_symbols, False: self.library_symbols}
+            ids = {}
+            for way, symbols in ways.items():
+                own = [piece for piece, is_plain in zip(some, plain) if is_plain == way]
+                ids[way] = iter(self.joined_ids(*symbols(own), len(own)))
+            out += [next(ids[is_plain]) for is_plain in plain]
+        return out
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        bpe = ForcedBoundaryBpe(json.loads(tokenizer_json)["model"])
-
-        def encode(new: list[str]) -> list[bytes]:
-            return [
-                np.array([id for word, _ in split(normalise(piece)) for id in bpe.ids(word)], "<u4").tobytes() for piece in new
-            ]
+    def learn(self, fragments: set[bytes]) -> None:
+        """Encode new fragments, each on its own."""
+        new: dict[bool, dict[bytes, str]] = {True: {}, False: {}}
+        for fragment in fragments:
+            symbols = memoryview(fragment).cast("H")
+            new[self.ends_word[symbols[-1]]][fragment] = "".join([self.chars[symbol] for symbol in symbols])
+        for ends_word, own in new.items():
+            self.known.update(zip(own, encoded_words(self.mergers[ends_word], list(own.values()))))
 
-        return encode
 
-    return worker_encoder(("forced-boundaries", hash(tokenizer_json)), build, limit=600_000)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """This worker's encoder of whole texts for the JSON text of a tokenizer."""
+    key = "forced-boundaries", hash(tokenizer_json)
+    return worker_encoder(key, lambda: ForcedBoundaryBpe(tokenizer_json).encode, limit=300_000)
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids``, the token ids of each text as little-endian unsigned 32-bit integers."""
+def encode_texts(docs: DataFrame, tokenizer_json: str, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` and the token ids of every text, as little-endian unsigned 32-bit integers."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # as large as the vocabulary
 
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shared.value)
-        for column in columns:
-            parts = in_parts(pa.record_batch([column], ["text"]), "text")
-            yield pa.array([ids for part in parts for ids in encoder.ids(part["text"])], pa.binary())
+        for whole in batches:
+            for batch in in_parts(whole, "text"):
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(encoder.ids(batch["text"]), pa.binary())})
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != "ids"]
-    return docs.select(*kept, F.arrow_udf(encode, "binary")(F.col(text)).alias("ids"))
+    columns = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
+    return columns.mapInArrow(encode, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
-def decoded(docs: DataFrame, tokenizer_json: str, ids: str = "ids") -> Column:
-    """The text of the token ids in ``docs``: their tokens in the byte alphabet, a space between."""
+def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``encoded`` (``doc_id``, ``ids``) with ``decoded``: the tokens in the byte alphabet, a space between."""
+    ship_package(encoded.sparkSession)
     model = json.loads(tokenizer_json)
     tokens = {id: token for token, id in model["model"]["vocab"].items()}
     tokens |= {added["id"]: added["content"] for added in model["added_tokens"]}
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)  # as large as the vocabulary
+    shared = encoded.sparkSession.sparkContext.broadcast(tokens)  # as large as the vocabulary
 
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for column in columns:
-            texts = (" ".join(map(token, np.frombuffer(own or b"", "<u4").tolist())) for own in column.to_pylist())
-            yield pa.array(texts, pa.string())
+        for whole in batches:
+            for batch in in_parts(whole, "ids"):
+                texts = [" ".join(map(token, np.frombuffer(own, "<u4").tolist())) for own in batch["ids"].to_pylist()]
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": pa.array(texts, pa.string())})
 
-    return F.arrow_udf(decode, "string")(F.col(ids))
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids binary, decoded string")

@@ -80,6 +80,15 @@ def worker_encoder(
     return _ENCODERS[key]
 
 
+def encoded_words(tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of each of ``words`` by the tokenizers library, as words that are split already."""
+    coded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    blob = np.array(coded.ids, "<u4").tobytes()
+    sizes = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))
+    cuts = np.cumsum([0, *(4 * sizes)]).tolist()
+    return [blob[start:stop] for start, stop in zip(cuts, cuts[1:])]
+
+
 def library_encoder(tokenizer_json: str) -> WordEncoder:
     """An encoder of the tokenizers library for the JSON text of a byte-level tokenizer.
 
@@ -98,15 +107,7 @@ def library_encoder(tokenizer_json: str) -> WordEncoder:
         tokenizer.encode_special_tokens = True
 
         def encode(new: list[str]) -> list[bytes]:
-            out = []
-            for i in range(0, len(new), 1 << 13):
-                some = new[i : i + (1 << 13)]
-                coded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                blob = np.array(coded.ids, "<u4").tobytes()
-                sizes = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(some))
-                cuts = np.cumsum([0, *(4 * sizes)]).tolist()
-                out += [blob[start:stop] for start, stop in zip(cuts, cuts[1:])]
-            return out
+            return [ids for i in range(0, len(new), 1 << 13) for ids in encoded_words(tokenizer, new[i : i + (1 << 13)])]
 
         return encode
 

@@ -1,4 +1,3 @@
-import json
 import os
 import random
 from collections import Counter
@@ -7,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ledgertide.llm.queries import tokenizer_json
-from ledgertide.llm.word_bpe import ForcedBoundaryBpe, decoded, encode_texts
+from ledgertide.llm.word_bpe import ForcedBoundaryBpe, decode_ids, encode_texts
 
 
 def test_ids_and_decoded_texts_are_those_of_the_library(spark, docs, no_docs, rows, tokenizers_dir):
@@ -18,8 +17,7 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, docs, no_docs, ro
     extra = [(i, "".join(rng.choices(letters, k=rng.randint(1, 50)))) for i in range(2000, 4000)]
     texts = docs.select("doc_id", "text").union(spark.createDataFrame(extra, "doc_id long, text string"))
     model = tokenizer_json(spark, "word_bpe_49k.json")
-    encoded = encode_texts(texts, model)
-    got = encoded.select("doc_id", "ids", decoded(encoded, model).alias("decoded")).collect()
+    got = decode_ids(encode_texts(texts, model), model).collect()
     want = Counter()
     for doc_id, text in rows + extra:
         ids = library.encode(text or "", add_special_tokens=False).ids
@@ -28,14 +26,16 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, docs, no_docs, ro
     assert encode_texts(no_docs, model).count() == 0
 
 
-def test_no_token_lies_across_a_forced_boundary(tokenizers_dir):
-    with open(os.path.join(tokenizers_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
-        bpe = ForcedBoundaryBpe(json.load(file)["model"], limit=10)
+def test_fragments_between_forced_boundaries_are_encoded_alone(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        bpe = ForcedBoundaryBpe(file.read(), limit=10)
     rng = random.Random(4)
-    several = 0
-    for _ in range(3000):
-        word = "".join(rng.choices("aeinrstzqxjvw", k=rng.randint(1, 24)))
-        several += len(bpe.fragments(word)) > 1
-        assert "".join(bpe.fragments(word)) == word
-        assert bpe.ids(word) == bpe.merged(word, True)
-    assert several > 1000
+    words = ["".join(rng.choices("aeinrstzqxjvw", k=rng.randint(1, 24))) for _ in range(3000)]
+    symbols, word = bpe.library_symbols(words)
+    fragments, _ = bpe.fragments(symbols)
+    assert bpe.trusted and len(fragments) > 4000 and b"".join(fragments) == symbols.tobytes()
+    assert all(np.array_equal(a, b) for a, b in zip(bpe.plain_symbols(words), (symbols, word)))
+    want = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in bpe.encode(words)] == want
