@@ -92,6 +92,8 @@ def drop_exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text
     keyed = with_key(docs.select(whole.alias("row"), F.col(text).alias("text")), "text")
     same = (keyed["row"][id].eqNullSafe(marks["doc_id"])) & (keyed["key.text_sha256"] == marks["text_sha256"])
     single = keyed.join(marks, same, "left_anti").select("row.*")
+    if marks.where("stays").isEmpty():  # no id repeats its text, so the texts need no second pass
+        return single
     repeated = (
         keyed.join(marks.where("stays"), same, "left_semi")
         .select("row", F.col("row")[id].alias("id"), F.col("key.text_sha256").alias("sha"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgertide.session import ship_package
 
 BUCKETS = 1 << 16
+LIMITED_EARLY = 1000  # rows of a window up to which Spark limits it before the shuffle
 UNDETERMINED = "und"
 
 
@@ -68,12 +69,17 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of up to ``examples`` rows, spread evenly over languages.
 
-    Examples are the first texts of each language by hash; the first of them are landmarks.
+    Examples are the first texts of each language by hash, from 64 parts that give up to 1,000
+    rows each; the first of them are landmarks.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = rows.select("lang", "hash").distinct().withColumn("turn", order).where(F.col("turn") <= examples)
+    # Texts are dealt over parts by hash, and of each language a part gives its first rows only.
+    # Spark applies that limit before it shuffles, whatever share of the rows one language has.
+    part, order = Window.partitionBy("lang", "part").orderBy("hash"), Window.partitionBy("lang").orderBy("hash")
+    firsts = rows.select("lang", "hash", F.pmod("hash", F.lit(64)).alias("part"))
+    firsts = firsts.withColumn("turn", F.row_number().over(part)).where(F.col("turn") <= LIMITED_EARLY)
+    chosen = firsts.select("lang", "hash").distinct().withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= examples)
     chosen = chosen.orderBy("turn", "hash", "lang").limit(examples)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +106,8 @@ def train_language_model(
     return LanguageModel(languages, (marks / np.sqrt(np.maximum(marks.sum(1), 1))[:, None]).T @ scorers.astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) in place of any such columns."""
+def judged(docs: DataFrame, model: LanguageModel, text: str) -> F.Column:
+    """The struct of ``lang_pred`` and ``score`` (0 to 1) for the ``text`` of ``docs``."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # languages x buckets, whatever the corpus
 
@@ -122,12 +128,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                 [pa.array(names[picked].tolist(), pa.string()), pa.array(score.astype(float))], ["lang_pred", "score"]
             )
 
-    found = F.arrow_udf(predict, "lang_pred string, score double")(F.col(text))
+    return F.arrow_udf(predict, "lang_pred string, score double")(F.col(text))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) in place of any such columns."""
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*kept, found.alias("lang_pred")).select(*kept, "lang_pred.lang_pred", "lang_pred.score")
+    found = docs.select(*kept, judged(docs, model, text).alias("lang_pred"))
+    return found.select(*kept, "lang_pred.lang_pred", "lang_pred.score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.1) -> DataFrame:
     """Rows of ``docs`` whose text is in a learned language; ``min_score`` rejects all others."""
-    found = identify_languages(docs.withColumn("judged", F.struct(*[F.col(f"`{c}`") for c in docs.columns])), model, text)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("judged.*")
+    name = "_".join(["judged", *docs.columns])  # a name that no column has
+    found = docs.withColumn(name, judged(docs, model, text))
+    return found.where((F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)).drop(name)

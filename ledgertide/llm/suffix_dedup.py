@@ -33,6 +33,7 @@ from ledgertide.llm.storage import partitions, stored
 from ledgertide.session import ship_package
 
 GRAM = 16  # bytes
+WINDOWS = 1 << 19  # sorted at once
 SLOTS = 64  # classes of first digits that are counted, per bucket
 FIELDS = {"size": np.uint16, "gram": np.uint8, "at": np.int32, "doc": np.int64, "text_key": np.int64}
 
@@ -144,6 +145,15 @@ def repeated_windows(data: np.ndarray, at: np.ndarray, group: np.ndarray, doc: n
     return rest[doc[rest] > least]
 
 
+def whole_groups(group: np.ndarray, windows: np.ndarray) -> Iterator[np.ndarray]:
+    """Indexes of ``group`` in parts of about WINDOWS windows that never part a group."""
+    order = np.argsort(group, kind="stable")
+    first = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0][: len(order)])
+    before = np.cumsum(windows[order]) - windows[order]
+    cuts = first[np.flatnonzero(np.diff(before[first] // WINDOWS)) + 1]
+    return (part for part in np.split(order, cuts) if len(part))
+
+
 def crowded_slots(docs: DataFrame, depth: int, buckets: int) -> np.ndarray:
     """The slots with many stretches: all with half a bucket's even share, none below a quarter.
 
@@ -241,14 +251,17 @@ def dealt_stretches(docs: DataFrame, depth: int, buckets: int) -> DataFrame:
     return docs.select("doc", "text_key", "text").mapInArrow(cut, f"bucket int, {spans}, content binary")
 
 
-def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, depth: int, bucket_bytes: int = 8 << 20) -> DataFrame:
     """``doc``, ``text_key``, ``start``, ``stop``: bytes of ``docs`` that an earlier one has.
 
-    ``docs`` has ``doc`` (a long, not null), ``text`` and ``text_key``, a hash of it.
+    ``docs`` has ``doc`` (a long, not null), ``text`` and ``text_key``, a hash of it. A task
+    holds the stretches of one bucket. There is at least one bucket for every ``bucket_bytes``
+    of text, so tasks stay as small when the corpus grows.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    buckets = 2 * partitions(spark)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(2 * partitions(spark), size // bucket_bytes)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack, held, contents = zstandard.ZstdDecompressor().decompress, {n: [] for n in FIELDS}, []
@@ -276,14 +289,18 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
         first = first_docs([bytes(view[a : a + n]) for a, n in zip(begin[rows].tolist(), size[rows].tolist())], doc[rows])
         known, rest = rows[first < doc[rows]], first == doc[rows]
         rows, group = rows[rest], group[rest]
-        count = size[rows] - depth + 1
-        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        source = np.repeat(rows, count)
-        hit = repeated_windows(data, begin[source] + within, np.repeat(group, count), doc[source], depth)
-        start, source = np.r_[at[known], at[source[hit]] + within[hit]], np.r_[known, source[hit]]
+        start, source, stop = [at[known]], [known], [at[known] + size[known]]
+        for part in whole_groups(group, size[rows] - depth + 1):
+            some, count = rows[part], size[rows[part]] - depth + 1
+            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            of = np.repeat(some, count)
+            hit = repeated_windows(data, begin[of] + within, np.repeat(group[part], count), doc[of], depth)
+            source.append(of[hit])
+            start.append(at[of[hit]] + within[hit])
+            stop.append(start[-1] + depth)
+        start, source, stop = (np.concatenate(x) for x in (start, source, stop))
         if not len(source):
             return
-        stop = start + np.r_[size[known], np.full(len(hit), depth)]
         order = np.lexsort((start, key[source], doc[source]))
         source, start, stop = source[order], start[order], stop[order]
         same = np.cumsum(np.r_[True, (np.diff(doc[source]) != 0) | (np.diff(key[source]) != 0)])
@@ -298,19 +315,20 @@ def repeated_spans(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _whole_characters(span: F.Column) -> F.Column:
-    """``span`` of the UTF-8 column ``data``, widened to the characters that it cuts."""
-
-    def inside(at: F.Column) -> F.Column:
-        byte = F.substring(F.col("data"), (at + 1).cast("int"), F.lit(1))
-        return (byte >= F.lit(b"\x80")) & (byte < F.lit(b"\xc0"))
-
-    def edge(at: F.Column, step: int) -> F.Column:
-        # A character has three bytes at most after its first.
-        near = F.when(~inside(at), at).when(~inside(at + step), at + step).when(~inside(at + 2 * step), at + 2 * step)
-        return near.otherwise(at + 3 * step)
+def without_spans(text: bytes, start: np.ndarray, stop: np.ndarray, whole_characters: bool) -> tuple[bytes, int]:
+    """``text`` without its spans (in order of their starts), and the number of runs removed.
 
-    return F.struct(edge(span["start"], -1).alias("start"), edge(span["stop"], 1).alias("stop"))
+    ``whole_characters`` also removes what is left of UTF-8 characters that a span cuts.
+    """
+    _, start, stop = merged(np.zeros(len(start)), start, np.maximum.accumulate(stop))
+    start, stop = start.tolist(), stop.tolist()
+    if whole_characters:
+        for i in range(len(start)):
+            while start[i] and text[start[i]] & 0xC0 == 0x80:
+                start[i] -= 1
+            while stop[i] < len(text) and text[stop[i]] & 0xC0 == 0x80:
+                stop[i] += 1
+    return b"".join([text[a:b] for a, b in zip([0, *stop], [*start, len(text)])]), len(start)
 
 
 def _cut(docs: DataFrame, depth: int, id: str, text: str, whole_characters: bool = False) -> DataFrame:
@@ -324,30 +342,25 @@ def _cut(docs: DataFrame, depth: int, id: str, text: str, whole_characters: bool
     joined = docs.select(whole, F.col(id).cast("long").alias("doc"), key.alias("text_key")).join(
         spans, ["doc", "text_key"], "left"
     )
+
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in columns:
+            start, stop = (spans.values.field(name).to_numpy() for name in ("start", "stop"))
+            bounds = spans.offsets.to_numpy()
+            rows = [
+                (None, 0) if a == b else without_spans(text.as_py(), start[a:b], stop[a:b], whole_characters)
+                for text, a, b in zip(texts, bounds, bounds[1:])
+            ]
+            kept, runs = zip(*rows) if rows else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(runs, pa.int64())], ["kept", "n_spans"])
+
+    # Only texts that lose something travel to Python.
     data = F.coalesce(F.col("row")[text], F.lit("")).cast("binary")
-    # One pass over the sorted spans; at is the end of the last removed run.
-    none = F.struct(F.lit(b"").alias("kept"), F.lit(-1).cast("long").alias("at"), F.lit(0).cast("long").alias("n_spans"))
-
-    def step(state: F.Column, span: F.Column) -> F.Column:
-        at = F.greatest(state["at"], F.lit(0))
-        between = F.substring(F.col("data"), (at + 1).cast("int"), F.greatest(span["start"] - at, F.lit(0)).cast("int"))
-        return F.struct(
-            F.concat(state["kept"], between).alias("kept"),
-            F.greatest(state["at"], span["stop"]).alias("at"),
-            (state["n_spans"] + (span["start"] > state["at"]).cast("long")).alias("n_spans"),
-        )
-
-    def finish(state: F.Column) -> F.Column:
-        tail = F.substring(F.col("data"), (F.greatest(state["at"], F.lit(0)) + 1).cast("int"), F.lit(2**31 - 1))
-        return F.struct(F.concat(state["kept"], tail).alias("kept"), state["n_spans"].alias("n_spans"))
-
-    empty = F.array().cast("array<struct<start:bigint,stop:bigint>>")
-    gone = F.transform("spans", _whole_characters) if whole_characters else F.col("spans")
-    cut = joined.select("row", data.alias("data"), "spans").withColumn(
-        "cut", F.aggregate(F.coalesce(gone, empty), none, step, finish)
-    )
-    removed = (F.length("data") - F.length("cut.kept")).cast("long").alias("n_removed")
-    return cut.select("row", F.struct("cut.kept", removed, "cut.n_spans").alias("repeats"))
+    sent = F.when(F.col("spans").isNotNull(), data), F.coalesce("spans", F.array().cast("array<struct<start:bigint,stop:bigint>>"))
+    done = joined.select("row", F.arrow_udf(cut, "kept binary, n_spans long")(*sent).alias("cut"))
+    kept = F.coalesce("cut.kept", data)
+    removed = (F.octet_length(data) - F.octet_length(kept)).cast("long").alias("n_removed")
+    return done.select("row", F.struct(kept.alias("kept"), removed, "cut.n_spans").alias("repeats"))
 
 
 def remove_repeats(docs: DataFrame, depth: int = 50, id: str = "doc_id", text: str = "text") -> DataFrame:
