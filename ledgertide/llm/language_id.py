@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgertide.llm.wordwise import free_encoders
 from ledgertide.session import ship_package
 
 BUCKETS = 1 << 16
@@ -83,6 +84,7 @@ def train_language_model(
     chosen = chosen.orderBy("turn", "hash", "lang").limit(examples)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in batches:
             for i in range(0, batch.num_rows, 64):
                 part = batch.slice(i, 64)
@@ -112,6 +114,7 @@ def judged(docs: DataFrame, model: LanguageModel, text: str) -> F.Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # languages x buckets, whatever the corpus
 
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        free_encoders()
         names = np.array([*shared.value.languages, UNDETERMINED])
         for column in columns:
             best, scores = [], []

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.llm.batches import in_parts
 from ledgertide.llm.storage import partitions, stored
+from ledgertide.llm.wordwise import free_encoders
 from ledgertide.session import ship_package
 
 GRAM = 16  # bytes
@@ -162,6 +163,7 @@ def crowded_slots(docs: DataFrame, depth: int, buckets: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         seen = np.zeros(SLOTS * buckets, np.int64)
         for whole in batches:
             for batch in in_parts(whole, "text", 2 << 20):

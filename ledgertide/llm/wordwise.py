@@ -8,6 +8,7 @@ puts the ids together, so Python handles a word once per batch.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable
 
@@ -80,6 +81,16 @@ def worker_encoder(
     return _ENCODERS[key]
 
 
+def free_encoders() -> None:
+    """Give up this worker's encoder. Spark hands workers from stage to stage, so steps that
+    encode nothing call this first and have the memory to themselves.
+    """
+    if _ENCODERS:
+        _ENCODERS.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 def encoded_words(tokenizer, words: list[str]) -> list[bytes]:
     """The ids of each of ``words`` by the tokenizers library, as words that are split already."""
     coded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
