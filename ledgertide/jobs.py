@@ -20,9 +20,10 @@ from ledgertide.functions.text import blank_default, blank_to_null, is_blank, nu
 from ledgertide.functions.time import format_seconds, truncate_to_second
 from ledgertide.operators import filters, lookups
 from ledgertide.operators.enrich import code_mapping, remark_choice
+from ledgertide.operators.ordered import as_of
 from ledgertide.operators.sinks import KeyedTarget
 from ledgertide.operators.user import JsonLinesFileWriter, custom_filter, custom_flat_map, write_with
-from ledgertide.plans import account, reports, settlement
+from ledgertide.plans import account, audits, history, reports, settlement
 from ledgertide.plans.settlement import FlowResult
 from ledgertide.schemas import (
     ACCT_PROFIT, ACCT_TABLE, BRAND_PARTNER, PAY_ORDER, POSITION, PROFIT_RECORD, SETTLE_PROFIT,
@@ -33,7 +34,7 @@ from ledgertide.sources import catalog as cat
 from ledgertide.sources import store
 from ledgertide.sources.changelog import (
     changelog, current_rows, late_changes, latest_per_key, readable_changes, readable_keys,
-    snapshot_then_tail, typed_changes, value_rejects,
+    reject_reason, snapshot_then_tail, typed_changes,
 )
 from ledgertide.sources.dimensions import read_parquet_table
 from ledgertide.sources.feed import (
@@ -188,12 +189,9 @@ def route_by_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def malformed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected feed lines with the first failing test; written as a rejects table."""
-    decoded = decoded_feed(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    out = decoded.filter(F.col("line_error").isNotNull()).select(
-        "feed_offset", F.col("line_error").alias("reason"))
-    for table in CAPTURE_LIST:
-        out = out.unionByName(value_rejects(decoded, table))
-    return _written(spark, "malformed_records", out, [decoded])
+    decoded = decoded_feed(spark, base_dir)
+    rejects = decoded.select("feed_offset", reject_reason(CAPTURE_LIST).alias("reason")).filter(F.col("reason").isNotNull())
+    return _written(spark, "malformed_records", rejects, [])
 
 
 def table_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,6 +298,28 @@ def late_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return _written(spark, "late_change_audit", late_changes(firsts, ["source_table", "id"]), [firsts])
 
 
+# ----------------------------------------------------------------------------- history
+
+def settlement_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each settlement profit record with its period of validity; written as a table."""
+    versions = history.settlement_versions(decoded_feed(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _written(spark, "settlement_history", history.settlement_history(versions), [versions])
+
+
+def lost_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes before which something is missing from the feed, and the positions around the gap."""
+    changes = history.reported_and_left(decoded_feed(spark, base_dir), CAPTURE_LIST).persist(StorageLevel.MEMORY_AND_DISK)
+    return _written(spark, "lost_change_audit", history.lost_changes(changes), [changes])
+
+
+def settlement_at_booking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each booked account change beside its settlement record as it stood when the change happened."""
+    decoded = _decoded_for(spark, base_dir, CAPTURE_LIST)
+    timeline = history.booking_timeline(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+    found = history.settlement_at_booking(as_of(timeline, "settle_id"))
+    return _written(spark, "settlement_at_booking", found, [timeline, decoded])
+
+
 # ----------------------------------------------------------------------------- filters
 
 def settlement_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -527,10 +547,19 @@ def sink_replace_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sink_fan_in(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both mirror flows writing one target; the settlement flow wins shared ids."""
-    folder = run_dir(spark, "sink_fan_in")
-    target = KeyedTarget(spark, f"{folder}/target", flows=["settle", "acct"])
+    return _shared_target(spark, base_dir, "sink_fan_in").current()
+
+
+def divided_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both mirror flows writing one target that is divided by key, so reading it shuffles nothing."""
+    return _shared_target(spark, base_dir, "divided_target", int(spark.conf.get("spark.sql.shuffle.partitions"))).current()
+
+
+def _shared_target(spark, base_dir, job: str, buckets: int | None = None) -> KeyedTarget:
+    """A new target that both mirror flows have written to."""
+    target = KeyedTarget(spark, f"{run_dir(spark, job)}/target", flows=["settle", "acct"], buckets=buckets)
     _write_both_mirrors(spark, base_dir, target)
-    return target.current()
+    return target
 
 
 def _write_both_mirrors(spark, base_dir, target: KeyedTarget) -> None:
@@ -608,6 +637,14 @@ def feed_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select(*ENVELOPE_COLUMNS, "line_error")
 
 
+def settlement_mirror_stored(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settlement mirror sync from the decoded store: one source table's partition, no JSON parsed again."""
+    path = f"{run_dir(spark, 'settlement_mirror_stored')}/decoded"
+    decoded = decoded_feed(spark, base_dir)
+    store.store_decoded(decoded, path)
+    return settlement.live(settlement.settlement_mirror_changes(store.read_decoded(spark, path, decoded.columns)))
+
+
 # ----------------------------------------------------------------------------- reports
 
 def change_volume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -627,6 +664,28 @@ def payee_settlement_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.settled_totals(sink_fan_in(spark, base_dir))
 
 
+def payee_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every payee's settled records in the shared target, with the balance after each."""
+    return audits.payee_statement(sink_fan_in(spark, base_dir))
+
+
+def order_payout_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders from which more profit was paid out than the cash they kept."""
+    vo, po, _ = dimensions(spark, base_dir)
+    return audits.order_payouts(acct_profit_current(spark, base_dir), vo, po)
+
+
+def double_count_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account rows of the shared target booked from a settlement that it reports as well."""
+    target = _shared_target(spark, base_dir, "double_count_audit").current(with_flow=True)
+    return audits.counted_twice(target, acct_profit_current(spark, base_dir), "settle", "acct")
+
+
+def stale_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the captured tables whose newest change was rejected."""
+    return audits.stale_rows(decoded_feed(spark, base_dir), CAPTURE_LIST)
+
+
 def rejects_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined lines of the four sync jobs per table and reason, written as a table.
 

@@ -14,10 +14,17 @@ current table is read through one grouped reduction per key:
 Writing batch ``n`` of a flow overwrites only that batch directory, so a retried or
 replayed batch is harmless. :meth:`KeyedTarget.compact` rewrites the current rows to a
 new path and never touches the path it reads.
+
+A target can be divided by key: with ``buckets`` every batch is stored in that many files by a
+hash of the key, in a table of Spark's catalog at the same path. All rows of a key then lie in
+one bucket, so reading the current table shuffles nothing, and looking up a few keys reads
+their buckets only.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,16 +41,17 @@ class KeyedTarget:
     """A keyed Parquet target at ``path`` with the columns of ``schema``.
 
     ``flows`` lists the writing flows from highest to lowest priority; the base flow
-    is always last.
+    is always last. ``buckets`` divides the target by key; give the same number every time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = PROFIT_RECORD,
-                 key: str = "id", flows: list[str] | None = None):
+                 key: str = "id", flows: list[str] | None = None, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
         self.flows = [f for f in (flows or ["main"]) if f != BASE_FLOW] + [BASE_FLOW]
+        self.buckets = buckets
 
     @property
     def columns(self) -> list[str]:
@@ -85,7 +93,22 @@ class KeyedTarget:
         flow = flow or self.flows[0]
         if flow not in self.flows:
             raise ValueError(f"unknown flow {flow!r}; declared flows are {self.flows}")
-        self._stored(rows).write.mode("overwrite").parquet(self.batch_path(flow, batch_id))
+        if self.buckets:
+            own = self._stored(rows).repartition(self.buckets, self.key)  # one file for each bucket
+            rows.sparkSession.sql(
+                f"INSERT OVERWRITE {self._table()} PARTITION (flow = '{flow}', batch = {int(batch_id)}) SELECT * FROM {{own}}", own=own)
+        else:
+            self._stored(rows).write.mode("overwrite").parquet(self.batch_path(flow, batch_id))
+
+    def _table(self) -> str:
+        """The catalog's name for a divided target, entered when it is missing."""
+        name = f"keyed_target_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.stored_schema().fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (flow, batch) "
+                f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.buckets} BUCKETS LOCATION '{self.path}'")
+        return name
 
     def initialize(self, rows: DataFrame) -> None:
         """Load the rows the target held before any flow wrote to it."""
@@ -93,6 +116,8 @@ class KeyedTarget:
 
     def stored(self) -> DataFrame:
         """All stored rows of all batches, with ``flow`` and ``batch``."""
+        if self.buckets:
+            return self.spark.table(self._table())
         return (
             self.spark.read.schema(self.stored_schema())
             .option("basePath", self.path)
@@ -126,11 +151,16 @@ class KeyedTarget:
             touched = touched | c.isNotNull()
         live = [F.when(~c["_deleted"], c) for c in writers]
         winner = F.coalesce(*live, F.when(~touched, base))
-        return reduced.select(winner.alias("_w")).filter(F.col("_w").isNotNull() & ~F.col("_w._deleted"))
+        return reduced.select(self.key, winner.alias("_w")).filter(F.col("_w").isNotNull() & ~F.col("_w._deleted"))
 
-    def current(self) -> DataFrame:
-        """The current target: one live row per key, resolved as the module describes."""
-        return self._winners().select("_w.*").select(*self.columns)
+    def current(self, with_flow: bool = False) -> DataFrame:
+        """The current target: one live row per key, resolved as the module describes.
+
+        ``with_flow`` adds the flow that each row came from as ``flow``. Conditions on the key
+        reach the stored files, and of a divided target leave only the buckets of these keys.
+        """
+        columns = [c if c == self.key else F.col("_w")[c].alias(c) for c in self.columns]
+        return self._winners().select(*columns, *([F.col("_w.flow").alias("flow")] if with_flow else []))
 
     def compact(self, new_path: str) -> "KeyedTarget":
         """Rewrite the current rows at ``new_path`` and return the compacted target.
@@ -168,7 +198,11 @@ class KeyedTarget:
 
     def _rewritten(self, rows: DataFrame, new_path: str) -> "KeyedTarget":
         """A target at ``new_path`` with ``rows``, readable even when there are none."""
+        target = KeyedTarget(self.spark, new_path, self.schema, self.key, self.flows[:-1], self.buckets)
+        if self.buckets:
+            own = rows.select(*self.stored_schema().fieldNames()).repartition(self.buckets, self.key)
+            own.write.insertInto(target._table())
+            return target
         rows.write.partitionBy("flow", "batch").parquet(new_path)
-        target = KeyedTarget(self.spark, new_path, self.schema, self.key, self.flows[:-1])
         target.initialize(self.spark.createDataFrame([], self.schema))
         return target

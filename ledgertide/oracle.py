@@ -310,6 +310,44 @@ LATE_CHANGE_AUDIT_SQL = _with("""firsts AS (
 WHERE EXISTS (SELECT 1 FROM firsts g WHERE g.source_table = f.source_table AND g.id = f.id
   AND (g.file_no, g.pos, g.row_no) > (f.file_no, f.pos, f.row_no) AND g.first_offset < f.first_offset)""")
 
+SETTLEMENT_HISTORY_SQL = _with("", f"""SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY file_no, pos, row_no) AS INTEGER) AS version,
+  valid_from, valid_to, {TARGET.removeprefix('id, ')}
+FROM (
+  SELECT s.*, make_timestamp(e.event_ms * 1000) AS valid_from,
+    lead(make_timestamp(e.event_ms * 1000)) OVER (PARTITION BY s.id ORDER BY s.file_no, s.pos, s.row_no) AS valid_to
+  FROM settle s JOIN env e USING (feed_offset) WHERE s.id IS NOT NULL
+) WHERE _op <> 'd' AND biz_type = 9""")
+
+
+def _lost_changes(name: str, schema: T.StructType) -> str:
+    """Changes of CTE ``name`` whose before image is not the row that the change before left."""
+    was = ", ".join(f"{_typed('before', f.name, f.dataType)} AS {f.name}" for f in schema.fields)
+    bad = " + ".join(_bad("before", f.name, f.dataType) for f in schema.fields)
+    now = ", ".join(f"{f.name} := {f.name}" for f in schema.fields)
+    return f"""SELECT source_table, id, file_no, pos, row_no, _op, prev_file_no, prev_pos, prev_row_no FROM (
+  SELECT c.*, b.was, b.bad, b.source_table,
+    lag(file_no) OVER w AS prev_file_no, lag(pos) OVER w AS prev_pos, lag(row_no) OVER w AS prev_row_no,
+    lag(CASE WHEN _op <> 'd' THEN struct_pack({now}) END) OVER w AS had
+  FROM {name} c JOIN (
+    SELECT feed_offset, source_table, CASE WHEN op IN ('u', 'd') AND has_before THEN struct_pack({now}) END AS was,
+      op IN ('u', 'd') AND has_before AND bad > 0 AS bad
+    FROM (SELECT feed_offset, source_table, op, has_before, {was}, ({bad}) AS bad
+          FROM (SELECT *, j->'$.before' AS before FROM env))) b USING (feed_offset)
+  WINDOW w AS (PARTITION BY id ORDER BY file_no, pos, row_no)
+) WHERE bad OR had IS DISTINCT FROM was"""
+
+
+LOST_CHANGE_AUDIT_SQL = _with("", f"{_lost_changes('settle', SETTLE_PROFIT)}\nUNION ALL\n{_lost_changes('acct', ACCT_PROFIT)}")
+
+SETTLEMENT_AT_BOOKING_SQL = _with("", f"""SELECT id, file_no, pos, row_no, amount, settle_id,
+  s.file_no AS settle_file_no, s.pos AS settle_pos, s.row_no AS settle_row_no,
+  s.biz_type AS settle_biz_type, s.state AS settle_state, s.amount AS settle_amount
+FROM (
+  SELECT a.id, a.file_no, a.pos, a.row_no, a.amount, a.oc_profit_id AS settle_id,
+    (SELECT arg_max_null(CASE WHEN s._op <> 'd' THEN s END, (s.file_no, s.pos, s.row_no)) FROM settle s
+     WHERE s.id = a.oc_profit_id AND (s.file_no, s.pos, s.row_no) <= (a.file_no, a.pos, a.row_no)) AS s
+  FROM acct a WHERE a._op IN ('r', 'c', 'u') AND NOT {_blank('a.oc_profit_id')})""")
+
 # --- the four flows -------------------------------------------------------------------
 
 SETTLEMENT_REPLACE_CTE = f"""settle_replace AS (
@@ -451,6 +489,60 @@ PAYEE_SETTLEMENT_TOTALS_SQL = f"""SELECT user_id, CAST(profit_time AS DATE) AS d
   CAST(sum(coalesce(amount, 0)) AS BIGINT) AS amount
 FROM ({SINK_FAN_IN_SQL}) WHERE state = 1 GROUP BY ALL"""
 
+PAYEE_STATEMENT_SQL = f"""SELECT user_id, row_number() OVER w AS entry_no, id, profit_time, amount,
+  CAST(sum(coalesce(amount, 0)) OVER (w ROWS UNBOUNDED PRECEDING) AS BIGINT) AS balance
+FROM ({SINK_FAN_IN_SQL}) WHERE state = 1
+WINDOW w AS (PARTITION BY user_id ORDER BY profit_time NULLS LAST, id)"""
+
+ORDER_PAYOUT_AUDIT_SQL = _with("""orders AS (
+  SELECT 'virtual' AS order_kind, id, pay_cash AS paid, refund_amount, pay_time FROM virtual_order
+  UNION ALL SELECT 'pay', id, amount, refund_amount, pay_time FROM pay_order
+),
+shares AS (
+  SELECT CASE WHEN out_no IN (SELECT id FROM virtual_order) THEN 'virtual' ELSE 'pay' END AS order_kind,
+    CASE WHEN out_no IN (SELECT id FROM virtual_order) THEN out_no ELSE pay_order_no END AS id, coalesce(amount, 0) AS amount
+  FROM acct_latest WHERE _op <> 'd' AND profit_state = 1 AND refund_time IS NULL
+)""", """SELECT order_kind, o.id AS order_id, count(*) AS shares, CAST(sum(amount) AS BIGINT) AS payout,
+  CAST(CASE WHEN pay_time IS NULL THEN 0 ELSE coalesce(paid, 0) - coalesce(refund_amount, 0) END AS BIGINT) AS cash
+FROM shares s JOIN orders o USING (order_kind, id) GROUP BY ALL HAVING payout > cash""")
+
+DOUBLE_COUNT_AUDIT_SQL = _with(SETTLEMENT_MIRROR_CTE + "," + _OWNERS + "," + _account_mirror_cte(False), f"""
+SELECT m.id, s.id AS settle_id, m.biz_type, m.amount, s.amount AS settle_amount
+FROM acct_mirror m JOIN acct_latest a ON a.id = m.id AND a._op <> 'd' JOIN settle_mirror s ON s.id = a.oc_profit_id
+WHERE m.id NOT IN (SELECT id FROM settle_mirror) AND NOT {_blank('a.oc_profit_id')}""")
+
+STALE_ROW_AUDIT_SQL = _with(f"""rejects AS ({MALFORMED_RECORDS_SQL.removeprefix(BASE)}),
+readable AS (
+  SELECT 'settle_profit' AS source_table, id, file_no, pos, row_no FROM settle
+  UNION ALL SELECT 'acct_profit', id, file_no, pos, row_no FROM acct
+),
+shown AS (SELECT source_table, id, max((file_no, pos, row_no)) AS place FROM readable GROUP BY ALL)""", """
+SELECT r.source_table, r.id, r.file_no, r.pos, r.row_no, r.reason,
+  place[1] AS shown_file_no, place[2] AS shown_pos, place[3] AS shown_row_no
+FROM (
+  SELECT source_table, row_id AS id, file_no, pos, row_no, reason FROM env JOIN rejects USING (feed_offset)
+  WHERE row_id IS NOT NULL AND has_source AND source_db || '.' || source_table IN ('shop.settle_profit', 'ledger.acct_profit')
+  QUALIFY row_number() OVER (PARTITION BY source_table, row_id ORDER BY file_no DESC, pos DESC, row_no DESC, reason DESC) = 1
+) r LEFT JOIN shown USING (source_table, id)
+WHERE place IS NULL OR (r.file_no, r.pos, r.row_no) > place""")
+
+TARGET_CHANGE_OUTPUT_SQL = _with(f"""arrived AS (
+  SELECT feed_offset, id, (file_no, pos, row_no) AS place,
+    CASE WHEN _op <> 'd' AND biz_type = 9 THEN struct_pack({', '.join(f'{c} := {c}' for c in PROFIT_RECORD.fieldNames())}) END AS shown
+  FROM settle_readable WHERE id IS NOT NULL
+),
+applied AS (
+  SELECT * FROM (SELECT *, max(place) OVER (PARTITION BY id ORDER BY feed_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+                 FROM arrived) WHERE newest IS NULL OR place > newest
+),
+steps AS (
+  SELECT feed_offset, shown AS after, lag(shown) OVER (PARTITION BY id ORDER BY feed_offset) AS before FROM applied
+)""", """SELECT feed_offset, CASE WHEN before IS NULL THEN 'insert' ELSE 'update_after' END AS kind, unnest(after)
+FROM steps WHERE after IS NOT NULL AND after IS DISTINCT FROM before
+UNION ALL
+SELECT feed_offset, CASE WHEN after IS NULL THEN 'delete' ELSE 'update_before' END, unnest(before)
+FROM steps WHERE before IS NOT NULL AND after IS DISTINCT FROM before""")
+
 MULTI_TABLE_SQL = _with(
     SETTLEMENT_REPLACE_CTE + "," + _OWNERS + "," + _BRANCHED + "," + _account_replace_cte(False),
     f"""SELECT 'settlement' AS target, {TARGET} FROM settle_replace
@@ -552,5 +644,16 @@ def oracle_queries() -> dict[str, str]:
         "target_compaction_live": SETTLEMENT_MIRROR_SQL,
         "shared_target_stream": SHARED_TARGET_SQL,
         "multi_table_stream": MULTI_TABLE_SQL,
+        "settlement_history": SETTLEMENT_HISTORY_SQL,
+        "lost_change_audit": LOST_CHANGE_AUDIT_SQL,
+        "settlement_at_booking": SETTLEMENT_AT_BOOKING_SQL,
+        "payee_statement": PAYEE_STATEMENT_SQL,
+        "order_payout_audit": ORDER_PAYOUT_AUDIT_SQL,
+        "double_count_audit": DOUBLE_COUNT_AUDIT_SQL,
+        "stale_row_audit": STALE_ROW_AUDIT_SQL,
+        "target_change_output": TARGET_CHANGE_OUTPUT_SQL,
+        "divided_target": SINK_FAN_IN_SQL,
+        "journal_delivery": SINK_FAN_IN_SQL,
+        "settlement_mirror_stored": SETTLEMENT_MIRROR_SQL,
         "payee_settlement_totals": PAYEE_SETTLEMENT_TOTALS_SQL,
     }

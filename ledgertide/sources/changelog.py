@@ -9,24 +9,26 @@ only breaks ties between redelivered copies of one change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgertide.functions.decode import decode_struct, unreadable_count
 from ledgertide.schemas import CAPTURED, POSITION
-from ledgertide.sources.feed import capture_filter
+from ledgertide.sources.feed import capture_filter, qualified_name
 
 
 # The row image of a change, as SQL text: ``before`` for a delete, ``after`` otherwise.
 IMAGE_SQL = "(CASE WHEN op = 'd' THEN before ELSE after END)"
 
 
-def typed_changes(decoded: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
+def typed_changes(decoded: DataFrame, table: str, schema: T.StructType | None = None,
+                  carried: list[str] | None = None) -> DataFrame:
     """Every usable envelope line of ``table``, decoded, with ``bad_fields`` per line.
 
     Redelivered copies are all kept here; rows with ``bad_fields > 0`` are rejects.
-    Columns: the declared fields, ``_op``, the position, ``feed_offset``, ``bad_fields``.
+    Columns: the declared fields, ``_op``, the position, ``feed_offset``, the ``carried``
+    columns of ``decoded``, ``bad_fields``.
     """
     schema = schema or CAPTURED[table]
     lines = capture_filter(decoded, [table]).filter(F.col("line_error").isNull())
@@ -35,6 +37,7 @@ def typed_changes(decoded: DataFrame, table: str, schema: T.StructType | None =
         F.col("op").alias("_op"),
         *POSITION,
         "feed_offset",
+        *(carried or []),
         unreadable_count(IMAGE_SQL, schema).alias("bad_fields"),
     )
 
@@ -65,6 +68,16 @@ def readable_keys(decoded: DataFrame, tables: list[str]) -> DataFrame:
                                          "feed_offset")
 
 
+def reject_reason(tables: list[str]) -> Column:
+    """The first failing test of a decoded line, NULL for a usable one.
+
+    After the line tests, a declared field that is present but unreadable is 'bad_value'.
+    That is tested for ``tables`` only, each against its own schema.
+    """
+    bad_values = [F.when((qualified_name() == t) & (unreadable_count(IMAGE_SQL, CAPTURED[t]) > 0), "bad_value") for t in tables]
+    return F.coalesce("line_error", *bad_values)
+
+
 def value_rejects(decoded: DataFrame, table: str, schema: T.StructType | None = None,
                   typed: DataFrame | None = None) -> DataFrame:
     """Lines of ``table`` with a declared field present but unreadable: ``feed_offset``, reason."""
@@ -94,6 +107,18 @@ def changelog(decoded: DataFrame, table: str, schema: T.StructType | None = None
     )
 
 
+def once_each(changes: DataFrame, key: list[str]) -> DataFrame:
+    """``changes`` without redelivered copies and ``feed_offset``; the copy delivered first counts.
+
+    They come out partitioned by (``key``, binlog file), which operators that follow a key
+    through a file need too, so one shuffle serves both; a hot key is spread over its files.
+    """
+    rest = [c for c in changes.columns if c not in (*key, *POSITION, "feed_offset")]
+    first = changes.repartition(*key, "file_no").groupBy(*key, *POSITION).agg(
+        F.min_by(F.struct(*rest), "feed_offset").alias("_first"))
+    return first.select(*key, *POSITION, "_first.*")
+
+
 def change_order(*extra):
     """Ordering struct of a change: position, then the earliest delivery first."""
     return F.struct(*[F.col(c) for c in POSITION], (-F.col("feed_offset")).alias("_first"), *extra)

@@ -62,6 +62,7 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT,
         "allowUnquotedControlChars": "true",
+        "allowSingleQuotes": "false",
     }
     parsed = feed.select(
         "feed_offset",
@@ -72,14 +73,20 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
         F.explode(F.array(F.from_json("value", envelope_schema(row_fields), options))).alias("e"),
     )
     e = F.col("e")
+    # The parser stops after the first object; as array content, text behind it is seen. A
+    # bracket right behind the object would close that array, so such lines are tried with
+    # one more element too.
+    content = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]")))
+    longer = F.json_array_length(F.concat(F.lit("["), "value", F.lit(",0]")))
     # A corrupt marker alone is not enough: a valid object whose image is not an
-    # object also sets it. Only then is the (rare) object test evaluated. The parser stops
-    # after the first object; as array content, text behind it is seen.
+    # object also sets it. Only then is the (rare) object test evaluated.
+    strict = {k: v for k, v in options.items() if k.startswith("allow")}
     is_object = (
         F.when(e.isNull(), False)
-        .when(F.coalesce(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))), F.lit(0)) != 1, False)
+        .when(F.coalesce(content, F.lit(0)) != 1, False)
+        .when(F.col("value").rlike(r"\}\s*\]") & (F.coalesce(longer, F.lit(0)) != 2), False)
         .when(e[CORRUPT].isNull(), True)
-        .otherwise(F.json_object_keys("value").isNotNull())
+        .otherwise(F.from_json("value", "map<string,string>", strict).isNotNull())
     )
     src = e["source"]
     op = e["op"]

@@ -20,6 +20,7 @@ from ledgertide.schemas import PROFIT_RECORD
 from ledgertide.session import run_dir
 from ledgertide.sources.dimensions import read_parquet_table
 from ledgertide.streaming import jobs as streams
+from ledgertide.streaming.output import start_target_changes
 from ledgertide.streaming.runner import feed_stream, run_until_done
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -114,6 +115,15 @@ def shared_target_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return target.current()
 
 
+def target_change_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Old and new rows of every change of the settlement target, resumed for every delivery."""
+    folder = run_dir(spark, "target_change_output")
+    for _ in deliveries(spark, base_dir, f"{folder}/landing"):
+        feed = feed_stream(spark, f"{folder}/landing")
+        run_until_done(start_target_changes(spark, feed, f"{folder}/changes", f"{folder}/checkpoint", AVAILABLE_NOW))
+    return spark.read.parquet(f"{folder}/changes")
+
+
 def multi_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both captured tables followed by one stream, each with its own flow and target."""
     folder, read = run_dir(spark, "multi_table_stream"), partial(dimensions, spark, base_dir)

@@ -20,11 +20,11 @@ def ms(ts: str) -> int:
 
 
 def envelope(db: str, table: str, op: str, after: dict | None = None, before: dict | None = None,
-             file_no: int = 100, pos: int = 0, row: int = 0) -> str:
+             file_no: int = 100, pos: int = 0, row: int = 0, event_ms: int = 0) -> str:
     return json.dumps({
         "before": before,
         "after": after,
-        "source": {"connector": "mysql", "name": "feed", "ts_ms": 0, "snapshot": "true" if op == "r" else "false",
+        "source": {"connector": "mysql", "name": "feed", "ts_ms": event_ms, "snapshot": "true" if op == "r" else "false",
                    "db": db, "table": table, "server_id": 1, "gtid": None,
                    "file": f"mysql-bin.{file_no:06d}", "pos": pos, "row": row, "thread": None, "query": None},
         "op": op,

@@ -85,3 +85,14 @@ def test_numbers_end_with_the_text_and_times_have_no_digit_cap(spark):
     got = df.select(int_from_text("v").alias("i"), timestamp_from_text("v").cast("string").alias("t")).collect()
     assert [r.i for r in got] == [9, None, None, None, None]
     assert got[2].t == "+33658-09-27 01:46:40" and [got[i].t for i in (1, 3, 4)] == [None] * 3
+
+
+def test_only_a_single_json_object_is_a_line(spark):
+    good = envelope("shop", "settle_profit", "c", after=settle_row("1", 9, 5))
+    tab = good.replace('"id": "1"', '"id": "1\t"')
+    arrays = good.replace('"remark": null', '"remark": "[{}] }]"')
+    bad = [good + "]", good + "] more", good + " ]", good + ",0]", good + "],[" + good, good + " more", good + good, f"[{good}]",
+           good.replace('"', "'"), "{'op': 'c'}", "{bad", "", "null", good[:-1]]
+    found = decode_feed(feed(spark, [good, tab, arrays, f" {good}\n", *bad])).orderBy("feed_offset").collect()
+    assert [r.line_error for r in found] == [None] * 4 + ["unparseable"] * len(bad)
+    assert found[1].row_id == "1\t"

@@ -66,6 +66,15 @@ JOBS = {
     "account_replace_vs_mirror_diff": jobs.account_replace_vs_mirror_diff,
     "change_volume": jobs.change_volume,
     "capture_lag": jobs.capture_lag,
+    "settlement_history": jobs.settlement_history,
+    "lost_change_audit": jobs.lost_change_audit,
+    "settlement_at_booking": jobs.settlement_at_booking,
+    "order_payout_audit": jobs.order_payout_audit,
+    "double_count_audit": jobs.double_count_audit,
+    "stale_row_audit": jobs.stale_row_audit,
+    "payee_statement": jobs.payee_statement,
+    "divided_target": jobs.divided_target,
+    "settlement_mirror_stored": jobs.settlement_mirror_stored,
     "payee_settlement_totals": jobs.payee_settlement_totals,
     "target_change_preview": jobs.target_change_preview,
     "jdbc_table_scan": jobs.jdbc_table_scan,

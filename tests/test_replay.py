@@ -8,6 +8,7 @@ from ledgertide.streaming import replay
 from compare import compare
 
 REPLAYS = {
+    "target_change_output": replay.target_change_output,
     "settlement_replace_stream": replay.settlement_replace_stream,
     "settlement_mirror_stream": replay.settlement_mirror_stream,
     "account_replace_stream": replay.account_replace_stream,
