@@ -266,6 +266,7 @@ def repeated_spans(docs: DataFrame, depth: int, bucket_bytes: int = 8 << 20) ->
     buckets = max(2 * partitions(spark), size // bucket_bytes)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         unpack, held, contents = zstandard.ZstdDecompressor().decompress, {n: [] for n in FIELDS}, []
         for batch in batches:
             for line in batch.to_pylist():

@@ -8,6 +8,8 @@ puts the ids together, so Python handles a word once per batch.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import gc
 import re
 from collections.abc import Callable
@@ -30,7 +32,7 @@ class WordEncoder:
     is emptied when it holds ``limit`` pieces, which bounds memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_200_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 600_000):
         self.encode, self.limit = encode, limit
         self.known: dict[str, bytes] = {}
 
@@ -72,23 +74,27 @@ _ENCODERS: dict[object, WordEncoder] = {}
 
 
 def worker_encoder(
-    key: object, build: Callable[[], Callable[[list[str]], list[bytes]]], limit: int = 1_200_000
+    key: object, build: Callable[[], Callable[[list[str]], list[bytes]]], limit: int = 600_000
 ) -> WordEncoder:
     """This Python worker's encoder for ``key``, kept between tasks; ``limit`` as in WordEncoder."""
     if key not in _ENCODERS:
-        _ENCODERS.clear()
+        free_encoders()
         _ENCODERS[key] = WordEncoder(build(), limit)
     return _ENCODERS[key]
 
 
 def free_encoders() -> None:
-    """Give up this worker's encoder. Spark hands workers from stage to stage, so steps that
-    encode nothing call this first and have the memory to themselves.
+    """Give up this worker's encoder and return freed memory to the system.
+
+    Spark hands workers from stage to stage. Steps that encode nothing call this first, so
+    that they have the memory to themselves.
     """
     if _ENCODERS:
         _ENCODERS.clear()
         gc.collect()
-        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError):  # only some C libraries keep freed memory
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def encoded_words(tokenizer, words: list[str]) -> list[bytes]:
