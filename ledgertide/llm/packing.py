@@ -80,20 +80,28 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0, id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    tokenizer_json: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    id: str = "doc_id",
+    text: str = "text",
+    known_words: int = 600_000,
 ) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
     Each text is encoded and ended with ``end_id``; only those above ``capacity`` are cut.
+    Workers keep the ids of ``known_words`` words and encode texts of 7 bytes for each at a time:
+    fewer take less memory and more time, with the same result.
     """
     spark = docs.sparkSession
     ship_package(spark)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = library_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, end = library_encoder(tokenizer_json, known_words), np.array([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for whole in batches:
-            for batch in in_parts(whole, "text"):
+            for batch in in_parts(whole, "text", 7 * known_words):
                 rows = []
                 for row, ids in enumerate(encoder.ids(batch["text"])):
                     ids += end

@@ -106,7 +106,7 @@ def encoded_words(tokenizer, words: list[str]) -> list[bytes]:
     return [blob[start:stop] for start, stop in zip(cuts, cuts[1:])]
 
 
-def library_encoder(tokenizer_json: str) -> WordEncoder:
+def library_encoder(tokenizer_json: str, limit: int = 600_000) -> WordEncoder:
     """An encoder of the tokenizers library for the JSON text of a byte-level tokenizer.
 
     Strings of special tokens count as ordinary text and no special tokens are added. New
@@ -128,4 +128,4 @@ def library_encoder(tokenizer_json: str) -> WordEncoder:
 
         return encode
 
-    return worker_encoder(hash(tokenizer_json), build)
+    return worker_encoder((hash(tokenizer_json), limit), build, limit)
