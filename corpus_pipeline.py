@@ -34,8 +34,11 @@ def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_json(spark, "word_bpe_49k.json"), capacity=2048)
+    """Where each piece of each document goes in sequences of 2048 tokens.
+
+    Executors that have run the stages before have less memory left, so workers keep fewer words.
+    """
+    return packing.pack_documents(docs, tokenizer_json(spark, "word_bpe_49k.json"), capacity=2048, known_words=150_000)
 
 
 STAGES = [
