@@ -79,25 +79,24 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", fa
 
 
 def drop_exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with all its columns and one row per normalised text."""
-    # Rows to drop by (id, text), and the rare ids that repeat their own text.
-    marks = stored(
-        exact_duplicates(docs, id, text)
-        .groupBy("doc_id", "text_sha256")
-        .agg(F.max("kept").alias("stays"), F.count("*").alias("copies"))
-        .where("not stays or copies > 1"),
-        "exact-dedup-marks",
-    )
+    """``docs`` with all its columns and one row per normalised text.
+
+    Where an id has one row, the id alone says whether it goes, so the texts meet a table of
+    bare ids, small enough to broadcast for long. Ids with rows that stay and rows that go are
+    rare; theirs are told apart by text.
+    """
+    verdicts = exact_duplicates(docs, id, text)
+    ids = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("some"), F.bool_and("kept").alias("all"))
+    ids = stored(ids.where("not all").select(F.col("doc_id").alias("gone"), "some"), "exact-dedup-ids")
+    dropped, mixed = ids.where("not some"), ids.where("some")
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    keyed = with_key(docs.select(whole.alias("row"), F.col(text).alias("text")), "text")
-    same = (keyed["row"][id].eqNullSafe(marks["doc_id"])) & (keyed["key.text_sha256"] == marks["text_sha256"])
-    single = keyed.join(marks, same, "left_anti").select("row.*")
-    if marks.where("stays").isEmpty():  # no id repeats its text, so the texts need no second pass
-        return single
-    repeated = (
-        keyed.join(marks.where("stays"), same, "left_semi")
-        .select("row", F.col("row")[id].alias("id"), F.col("key.text_sha256").alias("sha"))
-        .dropDuplicates(["id", "sha"])
-        .select("row.*")
-    )
-    return single.unionByName(repeated)
+    rows = docs.select(whole.alias("row"), F.col(id).alias("id"))
+    left = rows.join(dropped, F.col("id").eqNullSafe(F.col("gone")), "left_anti")
+    if mixed.isEmpty():  # no id has rows of both kinds, so no text is looked at again
+        return left.select("row.*")
+    single = left.join(mixed, F.col("id").eqNullSafe(F.col("gone")), "left_anti").select("row.*")
+    stay = verdicts.where("kept").join(mixed, F.col("doc_id").eqNullSafe(F.col("gone")), "left_semi")
+    keyed = with_key(docs.select(whole.alias("row"), F.col(id).alias("id"), F.col(text).alias("text")), "text")
+    keyed = keyed.select("row", "id", F.col("key.text_sha256").alias("sha"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256"))
+    return single.unionByName(keyed.join(stay, same, "left_semi").dropDuplicates(["id", "sha"]).select("row.*"))
