@@ -686,6 +686,19 @@ def stale_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.stale_rows(decoded_feed(spark, base_dir), CAPTURE_LIST)
 
 
+def share_tree_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit shared out under each top-level settlement record, through all levels below it."""
+    folder = run_dir(spark, "share_tree_totals")
+    current = settle_profit_current(spark, base_dir).select("id", "parent_id", "amount")
+    current.write.parquet(f"{folder}/current")
+    return audits.share_trees(spark.read.parquet(f"{folder}/current"), f"{folder}/rounds")
+
+
+def field_drift_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and their JSON types in the row images of every captured table."""
+    return audits.field_profile(read_feed(spark, f"{base_dir.rstrip('/')}/change_feed.parquet"))
+
+
 def rejects_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined lines of the four sync jobs per table and reason, written as a table.
 

@@ -569,6 +569,48 @@ JDBC_QUERY_SCAN_SQL = "SELECT id, order_type, company_id, brand_id FROM virtual_
 TABLE_DISCOVERY_SQL = """SELECT table_schema, table_name FROM source_catalog
 WHERE table_schema || '.' || table_name IN ('shop.settle_profit', 'ledger.acct_profit', 'shop.settle_profit_hist')"""
 
+# Walks up from every record, keeping the path, until there is no parent or it is on the path.
+SHARE_TREE_TOTALS_SQL = _with(f"""links AS (
+  SELECT c.id, c.amount, p.id AS parent FROM (SELECT * FROM settle_latest WHERE _op <> 'd') c
+  LEFT JOIN (SELECT id FROM settle_latest WHERE _op <> 'd') p ON c.parent_id = p.id AND NOT {_blank('c.parent_id')}
+),
+walk AS (
+  SELECT id, parent, [id] AS path FROM links
+  UNION ALL
+  SELECT w.id, l.parent, list_append(w.path, l.id) FROM walk w JOIN links l ON w.parent = l.id
+  WHERE NOT list_contains(w.path, w.parent)
+),
+ends AS (
+  SELECT id, parent IS NOT NULL AS looped, len(path) AS level,
+    CASE WHEN parent IS NULL THEN path[-1] ELSE list_min(path[list_position(path, parent):]) END AS root_id
+  FROM walk WHERE parent IS NULL OR list_contains(path, parent)
+)""", """SELECT root_id, looped, count(*) AS records,
+  CAST(CASE WHEN NOT looped THEN max(level) END AS INTEGER) AS levels, CAST(sum(coalesce(amount, 0)) AS BIGINT) AS amount
+FROM ends JOIN links USING (id) GROUP BY root_id, looped""").replace("WITH", "WITH RECURSIVE", 1)
+
+_DECLARED = ", ".join(f"('{db}', '{table}', '{name}')" for db, table, schema in (
+    ("shop", "settle_profit", SETTLE_PROFIT), ("ledger", "acct_profit", ACCT_PROFIT)) for name in schema.fieldNames())
+FIELD_DRIFT_AUDIT_SQL = _with(f"""images AS (
+  SELECT source_db, source_table, feed_offset, CASE WHEN has_after THEN j->'$.after' ELSE j->'$.before' END AS image
+  FROM env WHERE has_source AND (has_after OR has_before)
+),
+fields AS (SELECT source_db, source_table, feed_offset, image, unnest(json_keys(image)) AS field FROM images),
+known AS (
+  SELECT DISTINCT source_db, source_table, field FROM fields
+  UNION
+  SELECT * FROM (VALUES {_DECLARED}) d(source_db, source_table, field)
+  WHERE EXISTS (SELECT 1 FROM images i WHERE i.source_db = d.source_db AND i.source_table = d.source_table)
+),
+typed AS (
+  SELECT i.source_db, i.source_table, k.field, i.feed_offset, i.image->('$."' || k.field || '"') AS v
+  FROM images i JOIN known k ON i.source_db IS NOT DISTINCT FROM k.source_db AND i.source_table IS NOT DISTINCT FROM k.source_table
+)""", f"""SELECT source_db, source_table, field, CASE
+    WHEN v IS NULL THEN 'missing' WHEN json_type(v) = 'VARCHAR' THEN 'string'
+    WHEN json_type(v) IN ('BOOLEAN', 'OBJECT', 'ARRAY', 'NULL') THEN lower(json_type(v))
+    WHEN regexp_full_match(CAST(v AS VARCHAR), '{INT_RE}') THEN 'integer' ELSE 'number' END AS value_type,
+  count(*) AS lines, min(feed_offset) AS first_offset, max(feed_offset) AS last_offset
+FROM typed GROUP BY ALL""")
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name; stream forms share the SQL of their batch job."""
@@ -651,6 +693,8 @@ def oracle_queries() -> dict[str, str]:
         "order_payout_audit": ORDER_PAYOUT_AUDIT_SQL,
         "double_count_audit": DOUBLE_COUNT_AUDIT_SQL,
         "stale_row_audit": STALE_ROW_AUDIT_SQL,
+        "share_tree_totals": SHARE_TREE_TOTALS_SQL,
+        "field_drift_audit": FIELD_DRIFT_AUDIT_SQL,
         "target_change_output": TARGET_CHANGE_OUTPUT_SQL,
         "divided_target": SINK_FAN_IN_SQL,
         "journal_delivery": SINK_FAN_IN_SQL,

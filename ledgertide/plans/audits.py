@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.text import is_not_blank
-from ledgertide.schemas import POSITION
+from ledgertide.operators.trees import roots
+from ledgertide.schemas import CAPTURED, POSITION
 from ledgertide.sources.changelog import IMAGE_SQL, reject_reason
-from ledgertide.sources.feed import capture_filter
+from ledgertide.sources.feed import capture_filter, decode_feed, qualified_name
 
 
 def _cash(paid: str) -> Column:
@@ -91,3 +92,62 @@ def payee_statement(target: DataFrame) -> DataFrame:
     return placed.join(days, ["_payee", "_day"]).select(
         "user_id", (F.col("_n") + F.col("_entry")).alias("entry_no"), "id", "profit_time", "amount",
         (F.col("_sum") + F.col("_balance")).alias("balance"))
+
+
+def share_trees(settlements: DataFrame, folder: str) -> DataFrame:
+    """Profit shared out under each top-level settlement record, or under each loop of records.
+
+    A parent that is blank or that no record has as id is no parent. Rounds are written below
+    ``folder``, a new one.
+    """
+    amounts = settlements.select("id", "parent_id", F.coalesce("amount", F.lit(0)).cast("long").alias("amount"))
+    parents = amounts.select(F.col("id").alias("parent_id"))
+    named = amounts.filter(is_not_blank(F.col("parent_id"))).join(parents, "parent_id").select("id", "parent_id")
+    links = amounts.select("id").join(named, "id", "left")
+    return roots(links, folder).join(amounts.select("id", "amount"), "id").groupBy("root_id", "looped").agg(
+        F.count(F.lit(1)).alias("records"), F.max("level").alias("levels"), F.sum("amount").alias("amount"))
+
+
+def field_profile(feed: DataFrame) -> DataFrame:
+    """The JSON types of every field in the row images of each captured table.
+
+    A field that another image of the table has, or that the jobs declare for it, counts as
+    'missing' where an image lacks it. Images are reduced per type and per set of field names
+    in one pass; missing fields then come from the few sets. A name repeated in one image
+    counts once, by its first value.
+    """
+    lenient = {"allowUnquotedControlChars": "true"}
+    lines = decode_feed(feed.withColumn("line", F.col("value"))).filter("has_after OR has_before")
+    lines = lines.filter(F.col("line_error").isNull() | F.col("line_error").isin("bad_op", "no_image"))
+
+    def image(of: str) -> Column:
+        parsed = F.from_json("line", f"before map<string,{of}>, after map<string,{of}>", lenient)
+        return F.coalesce(parsed["after"], parsed["before"])
+
+    def value_type(name: Column) -> Column:
+        kind = F.schema_of_variant(F.col("image")[name])
+        # A variant drops the zeros of 1.0 and rounds very long integers; the text tells them apart.
+        whole = image("string")[name].rlike(r"\A-?[0-9]+\z")
+        return (F.when(kind == "STRING", "string").when(kind == "BIGINT", "integer").when(kind == "BOOLEAN", "boolean")
+                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+                .when(kind.isNull() | (kind == "VOID"), "null").when(whole, "integer").otherwise("number"))
+
+    table = ["source_db", "source_table"]
+    images = lines.select(*table, "feed_offset", "line", F.explode(F.array(image("variant"))).alias("image"))
+    images = images.select("*", F.array_distinct(F.map_keys("image")).alias("names"))
+    none = F.lit(None).cast("string")
+    typed = F.transform("names", lambda n: F.struct(n.alias("field"), value_type(n).alias("value_type"), F.lit(None).cast("array<string>").alias("names")))
+    own_set = F.array(F.struct(none.alias("field"), none.alias("value_type"), F.array_sort("names").alias("names")))
+    sizes = [F.sum("lines").alias("lines"), F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")]
+    counts = images.select(*table, "feed_offset", F.inline(F.concat(typed, own_set))).groupBy(*table, "field", "value_type", "names").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("feed_offset").alias("first_offset"), F.max("feed_offset").alias("last_offset"))
+    found = counts.filter("names IS NULL").drop("names")
+    sets = counts.filter("names IS NOT NULL").drop("field", "value_type")
+    declared = F.lit(None).cast("array<string>")
+    for name, schema in CAPTURED.items():
+        declared = F.when(qualified_name() == name, F.array(*map(F.lit, schema.fieldNames()))).otherwise(declared)
+    known = found.select(*table, "field").union(sets.select(*table, F.explode(declared))).distinct()
+    known = known.select(F.struct(*table).alias("_table"), "field")
+    missing = sets.withColumn("_table", F.struct(*table)).join(known, "_table").filter(~F.array_contains("names", F.col("field")))
+    missing = missing.groupBy(*table, "field").agg(*sizes).withColumn("value_type", F.lit("missing"))
+    return found.unionByName(missing)

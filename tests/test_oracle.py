@@ -72,6 +72,8 @@ JOBS = {
     "order_payout_audit": jobs.order_payout_audit,
     "double_count_audit": jobs.double_count_audit,
     "stale_row_audit": jobs.stale_row_audit,
+    "share_tree_totals": jobs.share_tree_totals,
+    "field_drift_audit": jobs.field_drift_audit,
     "payee_statement": jobs.payee_statement,
     "divided_target": jobs.divided_target,
     "settlement_mirror_stored": jobs.settlement_mirror_stored,
