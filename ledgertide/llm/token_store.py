@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgertide.llm.batches import in_parts
@@ -28,7 +28,7 @@ from ledgertide.llm.wordwise import library_encoder
 from ledgertide.session import ship_package
 
 BLOCK = (
-    "shard int, block int, dictionary_hash string, doc_ids array<long>, n_tokens array<long>, "
+    "shard int, block int, first_id long, last_id long, dictionary_hash string, doc_ids array<long>, n_tokens array<long>, "
     "offsets array<long>, frames binary"
 )
 BLOCK_BYTES = 4 << 20
@@ -102,10 +102,13 @@ def write_token_store(
                     number = number + 1 if own[start] == shard else 0
                     shard = own[start]
                     sizes = pc.binary_length(rows["frame"]).to_numpy()
+                    ends = pc.min_max(rows["doc_id"])
                     yield pa.record_batch(
                         {
                             "shard": pa.array([shard], pa.int32()),
                             "block": pa.array([number], pa.int32()),
+                            "first_id": pa.array([ends["min"].as_py()], pa.int64()),
+                            "last_id": pa.array([ends["max"].as_py()], pa.int64()),
                             "dictionary_hash": [digest],
                             "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
                             "n_tokens": pa.array([rows["n_tokens"].to_pylist()], pa.list_(pa.int64())),
@@ -123,13 +126,52 @@ def write_token_store(
     )
 
 
+def stored_dictionaries(spark: SparkSession, path: str) -> dict[str, bytes]:
+    """A store's dictionaries by their hash."""
+    return {row.hash: bytes(row.content) for row in spark.read.parquet(f"{path}/dictionary").collect()}
+
+
+def decompressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdDecompressor]:
+    return {
+        key: zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
+        for key, content in dictionaries.items()
+    }
+
+
+def document_frames(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
+    """The compressed ids of one document: ``doc_id``, ``n_tokens``, ``dictionary_hash``, ``frame``.
+
+    The id range of each block is tested in the Parquet scan, so other blocks are not read, and
+    the frame is cut out of its block by offset.
+    """
+    blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks").where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
+
+    def place(offset: Column, i: Column) -> Column:
+        stop = F.coalesce(F.get("offsets", i + 1), F.octet_length("frames").cast("long"))
+        return F.struct(
+            F.get("doc_ids", i).alias("doc_id"), F.get("n_tokens", i).alias("n_tokens"),
+            (offset + 1).cast("int").alias("at"), (stop - offset).cast("int").alias("size"),
+        )
+
+    own = F.filter(F.transform("offsets", place), lambda x: x["doc_id"] == doc_id)
+    found = blocks.select("dictionary_hash", "frames", F.inline(own))
+    return found.select("doc_id", "n_tokens", "dictionary_hash", F.substring("frames", F.col("at"), F.col("size")).alias("frame"))
+
+
+def read_document(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:
+    """The ids of one document, through its block and offset; one array for each row with that id."""
+    readers = decompressors(stored_dictionaries(spark, path))
+    rows = document_frames(spark, path, doc_id).collect()
+    return [np.frombuffer(readers[r.dictionary_hash].decompress(bytes(r.frame)), "<u4") for r in rows]
+
+
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Every document of a store: ``doc_id``, ``start`` (ids before it), ``n_tokens``, ``ids``.
 
     ``ids`` are little-endian unsigned 32-bit integers.
     """
     ship_package(spark)
-    dictionaries = {row.hash: bytes(row.content) for row in spark.read.parquet(f"{path}/dictionary").collect()}
+    dictionaries = stored_dictionaries(spark, path)
     blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
     sizes = blocks.select("shard", "block", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
     # One row per shard, so this order over all of them stays small.
@@ -142,10 +184,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     )
 
     def decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        readers = {
-            key: zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
-            for key, content in dictionaries.items()
-        }
+        readers = decompressors(dictionaries)
         for batch in batches:
             for row in batch.to_pylist():
                 frames, offsets = row["frames"], [*row["offsets"], len(row["frames"])]

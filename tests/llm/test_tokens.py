@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from ledgertide.llm.packing import pack_documents, plan_sequences
 from ledgertide.llm.queries import tokenizer_json
-from ledgertide.llm.token_store import excerpt, read_token_store, write_token_store
+from ledgertide.llm.token_store import document_frames, excerpt, read_document, read_token_store, write_token_store
 
 
 def library(folder, name):
@@ -57,6 +57,21 @@ def test_long_pieces_share_a_sequence_in_pairs():
     assert plan_sequences({}, 10) == []
 
 
+def test_one_document_is_read_through_its_block(spark, docs, rows, tokenizers_dir, scratch, capsys):
+    encode = library(tokenizers_dir, "byte_bpe_50k.json")
+    write_token_store(docs, tokenizer_json(spark, "byte_bpe_50k.json"), f"{scratch}/store")
+    for doc_id in (1, 7, 202, 306):
+        got = sorted(ids.tolist() for ids in read_document(spark, f"{scratch}/store", doc_id))
+        assert got == sorted(encode(t) for i, t in rows if i == doc_id)
+    assert read_document(spark, f"{scratch}/store", 10**9) == []
+    blocks = spark.read.parquet(f"{scratch}/store/blocks")
+    assert blocks.count() > 1 == blocks.where("first_id <= 306 and last_id >= 306").count()
+    capsys.readouterr()
+    document_frames(spark, f"{scratch}/store", 306).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(first_id,306)" in plan and "GreaterThanOrEqual(last_id,306)" in plan
+
+
 def test_excerpts_come_from_all_parts_of_long_texts():
     texts = [np.arange(n, n + 20_000, dtype="<u4") for n in range(200)]
     starts = [int(np.frombuffer(excerpt(ids.tobytes()), "<u4")[0] - ids[0]) for ids in texts]
