@@ -55,6 +55,29 @@ def url_tokens(url: str) -> Column:
     return F.array_sort(F.array_distinct(F.concat(tagged("host:", host, r"\."), tagged("path:", path, "/"), tagged("key:", keys, "&"))))
 
 
+def merged_tokens(labelled: DataFrame, support: float) -> DataFrame:
+    """Each frequent token of ``labelled`` and the ``item`` it is mined as.
+
+    Tokens that always occur together make one item, named by the first of them; mined apart,
+    n such tokens would give 2**n rules that all say the same. Rarer tokens are in no rule.
+    At most (tokens of a URL / support) tokens are frequent, whatever the number of URLs.
+    """
+    row = F.xxhash64("tokens").cast("decimal(38,0)")
+    seen = labelled.select(row.alias("row"), F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), F.sum("row").alias("rows")
+    )
+    seen = seen.where(F.col("n") >= support * labelled.count())
+    return seen.groupBy("n", "rows").agg(F.sort_array(F.collect_list("token")).alias("own")).select(
+        F.explode("own").alias("token"), F.col("own")[0].alias("item")
+    )
+
+
+def as_items(sets: DataFrame, merged: DataFrame) -> DataFrame:
+    """Distinct ``tokens`` arrays with the ``items`` that their tokens stand for."""
+    met = sets.select("tokens", F.explode("tokens").alias("token")).join(merged, "token")
+    return met.groupBy("tokens").agg(F.array_sort(F.collect_set("item")).alias("items"))
+
+
 def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.6) -> DataFrame:
     """Rules ``tokens -> verdict`` from ``tokens`` and ``verdict``, each with its index token.
 
@@ -80,7 +103,7 @@ def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float =
     return posted.groupBy("tokens", "verdict", "confidence", "support").agg(F.min_by("token", F.struct("count", "token")).alias("token"))
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url", support: float = 0.005) -> DataFrame:
     """``pages`` with a struct column ``judged``: ``host, path, rule, verdict``.
 
     A column of that name is replaced.
@@ -94,12 +117,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url")
     fallback = BLOCK if totals.get(BLOCK, 0) > totals.get(ALLOW, 0) else ALLOW
     verdict = F.lit(fallback)
     if totals:
+        merged = stored(merged_tokens(labelled, support), "url-items")
+        known = labelled.join(as_items(labelled.select("tokens").distinct(), merged), "tokens", "left")
+        known = known.select(F.coalesce("items", F.array().cast("array<string>")).alias("tokens"), "verdict")
         # URLs that share all tokens share their verdict, so each token set is matched once.
-        sets = parsed.where("written is null").select("tokens").distinct()
-        met = sets.select("tokens", F.explode("tokens").alias("token")).join(
-            mine_rules(labelled).withColumnRenamed("tokens", "needed"), "token"
+        sets = as_items(parsed.where("written is null").select("tokens").distinct(), merged)
+        met = sets.select("tokens", "items", F.explode("items").alias("token")).join(
+            mine_rules(known, support).withColumnRenamed("tokens", "needed"), "token"
         )
-        fitting = met.where(F.size(F.array_except("needed", "tokens")) == 0)
+        fitting = met.where(F.size(F.array_except("needed", "items")) == 0)
         best = fitting.groupBy("tokens").agg(F.max_by("verdict", F.struct("confidence", "support", "needed", "verdict")).alias("mined"))
         parsed = parsed.join(stored(best, "url-verdicts"), "tokens", "left")
         verdict = F.coalesce("mined", F.lit(fallback))

@@ -39,3 +39,13 @@ def test_no_labels_and_no_rows(spark):
     pages = spark.createDataFrame([(1, "http://a.net/x"), (1, None)], "page_id int, url string")
     assert {r.judged.verdict for r in judge_urls(pages, URL_RULES).collect()} == {"allow"}
     assert judge_urls(pages.where("false"), URL_RULES).count() == 0
+
+
+def test_query_keys_that_always_come_together_count_as_one(spark):
+    keys = "&".join(f"k{chr(97 + i)}=1" for i in range(25))
+    urls = [f"http://h.com/{lang}/{i}{f'?{keys}' * (lang == 'de')}" for i in range(100) for lang in ("fr", "de")]
+    # Nothing is written about .net, and one of the keys is enough to tell.
+    urls += ["http://x.net/?kc=1", f"http://x.net/?{keys}", "http://x.net/fr/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r.page_id: r.judged.verdict for r in judge_urls(pages, URL_RULES).collect()}
+    assert [got[i] for i in range(200, 203)] == ["block", "block", "allow"]
