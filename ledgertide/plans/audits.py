@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,41 +109,60 @@ def share_trees(settlements: DataFrame, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.max("level").alias("levels"), F.sum("amount").alias("amount"))
 
 
-def field_profile(feed: DataFrame) -> DataFrame:
-    """The JSON types of every field in the row images of each captured table.
+# JSON types by the head of a variant's type name; all other names are of numbers.
+VALUE_TYPES = {"STRING": "string", "BIGINT": "integer", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
 
-    A field that another image of the table has, or that the jobs declare for it, counts as
-    'missing' where an image lacks it. Images are reduced per type and per set of field names
-    in one pass; missing fields then come from the few sets. A name repeated in one image
-    counts once, by its first value.
+
+def image_shapes(feed: DataFrame) -> DataFrame:
+    """How many row images of each captured table have the same fields with the same JSON types.
+
+    ``fields`` holds the names, sorted, with their types. Every line gives one row to group,
+    however many fields it has. A name repeated in one image counts once, by its first value.
     """
     lenient = {"allowUnquotedControlChars": "true"}
-    lines = decode_feed(feed.withColumn("line", F.col("value"))).filter("has_after OR has_before")
-    lines = lines.filter(F.col("line_error").isNull() | F.col("line_error").isin("bad_op", "no_image"))
+    lines = decode_feed(feed.withColumn("line", F.col("value")), ["id"])
+    usable = (F.col("has_after") | F.col("has_before")) & (
+        F.col("line_error").isNull() | F.col("line_error").isin("bad_op", "no_image"))
+    names = F.create_map(*[F.lit(x) for pair in VALUE_TYPES.items() for x in pair])
 
     def image(of: str) -> Column:
         parsed = F.from_json("line", f"before map<string,{of}>, after map<string,{of}>", lenient)
-        return F.coalesce(parsed["after"], parsed["before"])
+        return F.transform(F.array(parsed), lambda p: F.coalesce(p["after"], p["before"]))[0]
+
+    def typed(values: Column) -> Column:
+        def field(name: Column) -> Column:
+            head = F.regexp_extract(F.coalesce(F.schema_of_variant(values[name]), F.lit("VOID")), "^[A-Z]+", 0)
+            return F.struct(name.alias("field"), F.coalesce(names[head], F.lit("number")).alias("value_type"))
+        return F.transform(F.array_sort(F.array_distinct(F.map_keys(values))), field)
 
-    def value_type(name: Column) -> Column:
-        kind = F.schema_of_variant(F.col("image")[name])
+    def told_apart(fields: Column) -> Column:
         # A variant drops the zeros of 1.0 and rounds very long integers; the text tells them apart.
-        whole = image("string")[name].rlike(r"\A-?[0-9]+\z")
-        return (F.when(kind == "STRING", "string").when(kind == "BIGINT", "integer").when(kind == "BOOLEAN", "boolean")
-                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
-                .when(kind.isNull() | (kind == "VOID"), "null").when(whole, "integer").otherwise("number"))
+        texts = F.when(F.exists(fields, lambda f: f["value_type"] == "number"), image("string"))
+        return F.transform(F.array(texts), lambda text: F.transform(fields, lambda f: F.struct(
+            f["field"].alias("field"),
+            F.when((f["value_type"] == "number") & text[f["field"]].rlike(r"\A-?[0-9]+\z"), "integer")
+            .otherwise(f["value_type"]).alias("value_type"))))[0]
+
+    # Lambda arguments are computed once, so each line is parsed once for all of its fields.
+    shape = F.transform(F.transform(F.array(image("variant")), typed), told_apart)
+    return lines.select("source_db", "source_table", "feed_offset", F.explode(F.when(usable, shape)).alias("fields")).groupBy(
+        "source_db", "source_table", "fields").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("feed_offset").alias("first_offset"), F.max("feed_offset").alias("last_offset"))
 
+
+def field_profile(feed: DataFrame) -> DataFrame:
+    """The JSON types of every field in the row images of each captured table.
+
+    A field that another image of the table has, or that the jobs declare for it, counts as
+    'missing' where an image lacks it. The feed is read once: its few shapes of images are kept,
+    and types and missing fields both come from them.
+    """
     table = ["source_db", "source_table"]
-    images = lines.select(*table, "feed_offset", "line", F.explode(F.array(image("variant"))).alias("image"))
-    images = images.select("*", F.array_distinct(F.map_keys("image")).alias("names"))
-    none = F.lit(None).cast("string")
-    typed = F.transform("names", lambda n: F.struct(n.alias("field"), value_type(n).alias("value_type"), F.lit(None).cast("array<string>").alias("names")))
-    own_set = F.array(F.struct(none.alias("field"), none.alias("value_type"), F.array_sort("names").alias("names")))
     sizes = [F.sum("lines").alias("lines"), F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")]
-    counts = images.select(*table, "feed_offset", F.inline(F.concat(typed, own_set))).groupBy(*table, "field", "value_type", "names").agg(
-        F.count(F.lit(1)).alias("lines"), F.min("feed_offset").alias("first_offset"), F.max("feed_offset").alias("last_offset"))
-    found = counts.filter("names IS NULL").drop("names")
-    sets = counts.filter("names IS NOT NULL").drop("field", "value_type")
+    shapes = image_shapes(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = ["lines", "first_offset", "last_offset"]
+    found = shapes.select(*table, *counts, F.inline("fields")).groupBy(*table, "field", "value_type").agg(*sizes)
+    sets = shapes.groupBy(*table, F.col("fields.field").alias("names")).agg(*sizes)
     declared = F.lit(None).cast("array<string>")
     for name, schema in CAPTURED.items():
         declared = F.when(qualified_name() == name, F.array(*map(F.lit, schema.fieldNames()))).otherwise(declared)

@@ -46,3 +46,10 @@ def test_types_and_missing_fields(spark):
     assert small == want
     assert got["settle_profit", "rate", "missing"] == got["settle_profit", "extra", "integer"] == (1, 4, 4)
     assert len([k for k in got if k[0] == "settle_profit"]) == len(json.loads(lines[4])["after"]) + 1
+
+
+def test_profile_reads_the_feed_once(spark):
+    lines = [envelope("x", "t", "c", after={"a": 1}, pos=1)]
+    leaves = field_profile(feed(spark, lines))._jdf.queryExecution().optimizedPlan().collectLeaves()
+    found = {leaves.apply(i).nodeName() for i in range(leaves.size())}
+    assert {name.split()[0] for name in found} == {"InMemoryRelation"}
