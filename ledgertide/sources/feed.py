@@ -78,15 +78,16 @@ def decode_feed(feed: DataFrame, row_fields: list[str] | None = None) -> DataFra
     # one more element too.
     content = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]")))
     longer = F.json_array_length(F.concat(F.lit("["), "value", F.lit(",0]")))
-    # A corrupt marker alone is not enough: a valid object whose image is not an
-    # object also sets it. Only then is the (rare) object test evaluated.
-    strict = {k: v for k, v in options.items() if k.startswith("allow")}
+    # A corrupt marker alone is not enough: a valid object whose image is not an object also
+    # sets it. Its one value is known to be well-formed by then, save for single quotes, which
+    # the array tests let pass: none may stand outside of strings.
+    unquoted = F.regexp_replace(F.regexp_replace("value", r"(?s)\\.", ""), '"[^"]*"', "")
     is_object = (
         F.when(e.isNull(), False)
         .when(F.coalesce(content, F.lit(0)) != 1, False)
         .when(F.col("value").rlike(r"\}\s*\]") & (F.coalesce(longer, F.lit(0)) != 2), False)
         .when(e[CORRUPT].isNull(), True)
-        .otherwise(F.from_json("value", "map<string,string>", strict).isNotNull())
+        .otherwise(unquoted.rlike(r"\A\s*\{") & ~unquoted.contains("'"))
     )
     src = e["source"]
     op = e["op"]
