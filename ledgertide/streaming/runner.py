@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgertide.operators.sinks import KeyedTarget
 from ledgertide.session import path_exists
 from ledgertide.plans.settlement import FlowResult
-from ledgertide.sources.feed import decode_feed, spread_for_parse
+from ledgertide.sources.feed import decode_feed
 
 FEED_SCHEMA = T.StructType([
     T.StructField("feed_offset", T.LongType()),
@@ -70,12 +70,22 @@ class Route(NamedTuple):
     flow_name: str | None = None
 
 
+def dealt_lines(batch: DataFrame) -> DataFrame:
+    """The lines of a micro-batch, dealt evenly over all cores by their offset.
+
+    A micro-batch often lies in a few files of one row group each. Spark cuts these into many
+    splits, of which only one per row group has lines, so few cores would parse them all.
+    """
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(max(cores, batch.rdd.getNumPartitions()), "feed_offset")
+
+
 def apply_routes(batch: DataFrame, batch_id: int, routes: list[Route]) -> None:
     """Run every route's flow over one micro-batch of feed lines and write its results.
 
     The decoded batch is persisted so that all flows together parse each line once.
     """
-    decoded = decode_feed(spread_for_parse(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode_feed(dealt_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     kept = [decoded]
     try:
         for route in routes:

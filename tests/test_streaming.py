@@ -154,3 +154,25 @@ def test_kafka_records_become_feed_lines(spark):
     assert sorted(r.feed_offset for r in fed.collect()) == [7, (1 << 47) + 7]
     rows = settlement.live(settlement.settlement_replace(decode_feed(fed)).rows).collect()
     assert [(r.id, r.amount) for r in rows] == [("k", 1)]
+
+
+def test_lines_of_one_row_group_are_parsed_by_many_tasks(spark, scratch):
+    # Made-up lines in one file of one row group, which Spark cuts into splits that are mostly empty.
+    lines = [envelope("shop", "settle_profit", "c", after=settle_row(str(i), 9, 5), pos=i) for i in range(200)]
+    feed(spark, lines).coalesce(1).write.parquet(f"{scratch}/landing")
+    tasks = []
+
+    def flow(decoded):
+        tasks.append(decoded.select(F.spark_partition_id()).distinct().count())
+        return settlement.settlement_replace(decoded)
+
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(split, "512")
+    try:
+        target = KeyedTarget(spark, f"{scratch}/target")
+        apply_batch(spark.read.parquet(f"{scratch}/landing"), 0, flow, target, f"{scratch}/rejects")
+    finally:
+        spark.conf.set(split, before)
+    assert tasks[0] > 1
+    assert target.stored().count() == 200
