@@ -3,12 +3,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from ledgertide.llm.packing import pack_documents, plan_sequences
 from ledgertide.llm.queries import tokenizer_json
 from ledgertide.llm.token_store import document_frames, excerpt, read_document, read_token_store, write_token_store
+from ledgertide.llm.wordwise import WordEncoder, library_encoder
 
 
 def library(folder, name):
@@ -78,3 +80,27 @@ def test_excerpts_come_from_all_parts_of_long_texts():
     assert min(starts) < 4_000 and max(starts) > 12_000
     assert {len(excerpt(ids.tobytes())) for ids in texts} == {16 << 10}
     assert excerpt(texts[0][:10].tobytes()) == texts[0][:10].tobytes() and excerpt(b"") == b""
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows():
+    seen = []
+
+    def encode(new):
+        seen.extend(new)
+        return [word.encode("utf-32-le") for word in new]
+
+    texts = ["one two, two. two\nTwo; (two)", "", " two!", None]
+    ids = WordEncoder(encode).ids(pa.array(texts))
+    assert [own.decode("utf-32-le") for own in ids] == [text or "" for text in texts]
+    assert [word for word in seen if word.startswith(" two")] == [" two"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_have_the_ids_of_the_whole_text(tokenizers_dir, name):
+    # Made up for this test: signs, white space and control characters in all orders.
+    signs = ["a", "é", "\u0130", "\u0301", "7", "'s", ",", "(", " ", "\n", "\t", "\0", "\x1e", "\u4e2d", "<|endoftext|>"]
+    texts = [a + b + c + d for a in signs for b in signs for c in signs for d in (" the", ".", "")]
+    with open(os.path.join(tokenizers_dir, name)) as file:
+        own = library_encoder(file.read()).ids(pa.array(texts))
+    whole = library(tokenizers_dir, name)
+    assert [[*np.frombuffer(ids, "<u4").tolist(), 0] for ids in own] == [whole(text) for text in texts]
