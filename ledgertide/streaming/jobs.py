@@ -9,6 +9,7 @@ that several streams share, each under a ``flow_name`` of its own.
 
 from __future__ import annotations
 
+import zlib
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.codes import ACCOUNT, SETTLEMENT, AccountCodes, SettlementCodes
-from ledgertide.operators.lookups import LookupSides, lookup_sides, pruned_sides, sized_many
+from ledgertide.operators.lookups import LookupSides, pruned_sides, sized_many
 from ledgertide.operators.sinks import KeyedTarget
 from ledgertide.session import path_exists
 from ledgertide.plans import account, settlement
@@ -85,6 +86,17 @@ def account_replace_stream(spark: SparkSession, feed: DataFrame, folder: str,
     return _start(spark, feed, folder, replace_with_fresh_dimensions(read_dimensions, codes, corrected), trigger)
 
 
+def stored_sides(snapshot: Dims, folder: str, codes: AccountCodes = ACCOUNT) -> LookupSides:
+    """The lookup sides of dimensions that never change, written once to ``folder``.
+
+    Micro-batches and restarts read the few rows and columns that lookups need, and do not
+    filter, deduplicate and group whole dimensions again. Other ``codes`` get sides of their own.
+    """
+    own = zlib.crc32(repr(codes).encode())
+    kept = snapshot_dimensions(pruned_sides(*snapshot, codes)._asdict(), f"{folder.rstrip('/')}/lookups-{own:08x}")
+    return LookupSides(*sized_many([kept[name] for name in LookupSides._fields]))
+
+
 def account_mirror_stream(spark: SparkSession, feed: DataFrame, folder: str, dims: Dims,
                           trigger: dict | None = None, codes: AccountCodes = ACCOUNT,
                           corrected: bool = False, target: KeyedTarget | None = None,
@@ -93,8 +105,7 @@ def account_mirror_stream(spark: SparkSession, feed: DataFrame, folder: str, dim
     vo, po, bp = dims
     snap = snapshot_dimensions(
         {"virtual_order": vo, "pay_order": po, "brand_partner": bp}, f"{folder.rstrip('/')}/dimensions")
-    # The snapshot never changes, so its lookup sides are measured once, here.
-    sides = lookup_sides(snap["virtual_order"], snap["pay_order"], snap["brand_partner"], codes)
+    sides = stored_sides((snap["virtual_order"], snap["pay_order"], snap["brand_partner"]), folder, codes)
 
     def flow(decoded: DataFrame):
         return account.account_mirror(decoded, snap["virtual_order"], snap["pay_order"],

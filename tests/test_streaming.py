@@ -176,3 +176,14 @@ def test_lines_of_one_row_group_are_parsed_by_many_tasks(spark, scratch):
         spark.conf.set(split, before)
     assert tasks[0] > 1
     assert target.stored().count() == 200
+
+
+def test_restarted_lookups_read_what_was_prepared_once(spark, scratch):
+    vo = spark.createDataFrame(VO, "id STRING, order_type INT, company_id STRING, brand_id STRING")
+    po = spark.createDataFrame(PO * 2, "id STRING, pay_cate INT")
+    bp = spark.createDataFrame(BP, "id STRING, company_id STRING, brand_owner_id STRING")
+    first = sj.stored_sides((vo, po, bp), scratch)
+    again = sj.stored_sides((vo.limit(0), po.limit(0), bp.limit(0)), scratch)
+    for side, same, rows in zip(first, again, (4, 1, 2), strict=True):
+        assert _state(side) == _state(same) and side.count() == rows
+        assert all("/lookups-" in file for file in same.inputFiles())
